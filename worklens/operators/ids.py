@@ -20,11 +20,15 @@ def next_id(table: DataFrame, id_col: str) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def assign_ids(df: DataFrame, order_col: str, start: int, id_col: str, ranges: int | None = None) -> DataFrame:
-    """Number rows ``start, start+1, ...`` in ascending ``order_col`` order.
+def assign_ids(df: DataFrame, order: str | list[str], start: int, id_col: str, ranges: int | None = None) -> DataFrame:
+    """Number rows ``start, start+1, ...`` in ascending order of ``order``.
 
-    ``order_col`` must be unique and non-null (a request ``seq``, a key).
+    ``order`` is a column or a list of columns that together are unique and
+    non-null (a request ``seq``, a key); ranges are cut on the first column,
+    whose type must be numeric.
     """
+    cols = [order] if isinstance(order, str) else list(order)
+    order_col = cols[0]
     spark = df.sparkSession
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -48,6 +52,6 @@ def assign_ids(df: DataFrame, order_col: str, start: int, id_col: str, ranges: i
     for b, off in offsets.items():
         offset_expr = F.when(F.col("_bucket") == b, F.lit(off)).otherwise(offset_expr)
     numbered = bucketed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
+        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*cols))
     )
     return numbered.withColumn(id_col, (offset_expr + F.col("_rn") - 1).cast("long")).drop("_bucket", "_rn")

@@ -110,7 +110,7 @@ def daily_auto_checkout(t, day: dt.date) -> DataFrame:
 
 DAILY_AUTO_CHECKOUT_SQL = """
 SELECT attendance_id, user_id, date, clock_in,
-       COALESCE(clock_out, CAST(DATE '{day}' AS TIMESTAMP) + INTERVAL '23:59:59' HOUR TO SECOND) AS clock_out,
+       COALESCE(clock_out, CAST(DATE '{day}' AS TIMESTAMP) + INTERVAL '23 hours 59 minutes 59 seconds') AS clock_out,
        clock_out IS NULL AS changed
 FROM attendance WHERE date = DATE '{day}'
 """

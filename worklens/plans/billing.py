@@ -97,7 +97,9 @@ def monthly_billing_run(t, period: str) -> DataFrame:
 
 MONTHLY_BILLING_RUN_SQL = """
 WITH usage AS (""" + TENANT_USAGE_SQL + """)
-SELECT t.tenant_id, '{period}' AS billing_period,
+SELECT CAST((SELECT COALESCE(MAX(id), -1) FROM billing_summary) + ROW_NUMBER() OVER (ORDER BY t.tenant_id) AS BIGINT)
+         AS bill_id,
+       t.tenant_id, '{period}' AS billing_period,
        CAST(CASE t.plan WHEN 'free' THEN 0 WHEN 'pro' THEN 999 WHEN 'ultra' THEN 2499
                         WHEN 'enterprise' THEN 4999 ELSE 0 END AS DECIMAL(18,2)) AS base_charge,
        CAST(0.5 * u.total_tasks + 10 * u.active_users AS DECIMAL(18,2)) AS usage_charge,

@@ -191,6 +191,9 @@ def projects_after_updates(t, outcomes: DataFrame) -> DataFrame:
 def admit_teams(t, requests: DataFrame) -> DataFrame:
     """Create teams from admin requests (seq, tenant_id, actor_id, team_name, manager_id).
 
+    A request is identified by (seq, tenant_id, manager_id), so a resubmitted
+    request may share its seq with another manager's.
+
     Reasons, in order: missing_field (blank name or no manager);
     manager_busy (a stored team of the tenant, or a request accepted earlier,
     has that manager); foreign_manager (the manager is not a user of the
@@ -211,9 +214,9 @@ def admit_teams(t, requests: DataFrame) -> DataFrame:
          "manager_busy"),
         (F.col("_foreign"), "foreign_manager"))
     out = req.withColumn("reason", reason)
-    numbered = assign_ids(out.filter(F.col("reason").isNull()).select("seq"), "seq", next_id(t.teams, "team_id"),
-                          "new_team_id")
-    return (out.join(numbered, "seq", "left")
+    numbered = assign_ids(out.filter(F.col("reason").isNull()).select("seq", "tenant_id", "manager_id"),
+                          ["seq", "tenant_id", "manager_id"], next_id(t.teams, "team_id"), "new_team_id")
+    return (out.join(numbered, ["seq", "tenant_id", "manager_id"], "left")
             .select("seq", "tenant_id", "manager_id", "team_name", "reason", "new_team_id"))
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from worklens.plans.attendance import fold_punches
 from worklens.plans.changes import COUNTERS, audit_from_changes, notifications_from_changes, summary_from_changes
@@ -23,11 +24,12 @@ from worklens.sources.schemas import schema_of
 
 def _read_batches(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
     """Rows of a batch-partitioned sink, optionally only batches < ``before``."""
+    with_batch = StructType([*schema.fields, StructField("batch", LongType())])
     try:
-        df = spark.read.schema(schema.add("batch", "long")).parquet(folder)
+        df = spark.read.schema(with_batch).parquet(folder)
     except Exception as err:  # an empty sink has no folder yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema.add("batch", "long"))
+            return spark.createDataFrame([], with_batch)
         raise
     return df.filter(F.col("batch") < before) if before is not None else df
 
@@ -50,7 +52,6 @@ def _stream(spark: SparkSession, source: str, schema, max_files: int | None):
 
 
 def _summary_schema():
-    from pyspark.sql.types import StructType
     return StructType.fromDDL("tenant_id long, " + ", ".join(f"{c} long" for c in COUNTERS))
 
 
@@ -201,5 +202,4 @@ def _fold_day_rows(days: DataFrame) -> DataFrame:
 
 
 def schema_of_ddl(ddl: str):
-    from pyspark.sql.types import StructType
     return StructType.fromDDL(ddl)
