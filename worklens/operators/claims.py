@@ -50,7 +50,8 @@ def resolve_claims(requests: DataFrame, room: DataFrame, claim_reason: str, quot
     ``quota_reason`` or ``claim_reason`` in that order of precedence.
     """
     reqs = (requests.select("seq", "tenant_id", "pre_reason", "claim", "stored_conflict")
-            .join(room.select("tenant_id", F.greatest(F.col("room"), F.lit(0)).alias("room")), "tenant_id", "left"))
+            .join(room.select("tenant_id", F.when(F.col("room").isNotNull(), F.greatest(F.col("room"), F.lit(0)))
+                              .alias("room")), "tenant_id", "left"))
     reqs = cut_lineage(reqs)
     live = reqs.filter(F.col("pre_reason").isNull())
     top_room = live.agg(F.max("room").alias("m")).first()["m"]

@@ -93,12 +93,12 @@ def stream_activity(spark: SparkSession, source: str, state: str, t: Tables,
 
     Per micro-batch, changes are de-duplicated against everything already
     logged, turned into audit rows and notifications (joined to the static
-    teams and memberships) and written to two batch-partitioned sinks.
+    teams, memberships and users of ``t``) and written to two
+    batch-partitioned sinks.
     Returns the contents of both sinks.
     """
     log_dir, audit_dir, notes_dir = f"{state}/log", f"{state}/audit", f"{state}/notifications"
     change_schema = schema_of("changes")
-    teams, members = t.teams, t.team_members
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
@@ -108,8 +108,7 @@ def stream_activity(spark: SparkSession, source: str, state: str, t: Tables,
         _write_batch(new, log_dir, batch_id)
         fresh = bs.read.schema(change_schema).parquet(f"{log_dir}/batch={batch_id}")
         _write_batch(audit_from_changes(fresh), audit_dir, batch_id)
-        _write_batch(notifications_from_changes(Tables.of(bs, teams=teams, team_members=members), fresh),
-                     notes_dir, batch_id)
+        _write_batch(notifications_from_changes(t, fresh), notes_dir, batch_id)
 
     query = (_stream(spark, source, change_schema, max_files).writeStream
              .foreachBatch(apply).option("checkpointLocation", f"{state}/checkpoint")
