@@ -11,26 +11,29 @@ from pyspark.sql.types import StructType
 from worklens.sources.schemas import DEFAULTS, LEGACY_NAMES, OPERATIONAL_TABLES, TABLE_DDL, schema_of
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, fill_nulls: bool = False) -> DataFrame:
     """Shape a raw frame into the table's fixed schema.
 
-    Older column names are renamed, columns are cast to their fixed types,
-    absent columns get their default (or NULL) and unknown columns are
-    dropped. A select of casts keeps column pruning and filter pushdown intact.
+    Older column names are renamed (or fill the current column where both
+    exist), columns are cast to their fixed types, absent columns get their
+    default (or NULL) and unknown columns are dropped. With ``fill_nulls``
+    NULLs of defaulted columns also get the default, for formats that cannot
+    tell an absent field from a null one. A select of casts keeps column
+    pruning and filter pushdown intact.
     """
     schema = schema_of(table)
-    renames = {old: new for old, new in LEGACY_NAMES.get(table, {}).items()
-               if old in df.columns and new not in df.columns}
-    if renames:
-        df = df.withColumnsRenamed(renames)
+    legacy = {old: new for old, new in LEGACY_NAMES.get(table, {}).items() if old in df.columns}
     defaults = DEFAULTS.get(table, {})
-    present = set(df.columns)
+    present = set(df.columns) | set(legacy.values())
     cols: list[Column] = []
     for field in schema.fields:
         if field.name in present:
-            col = F.col(field.name)
-            if df.schema[field.name].dataType != field.dataType:
-                col = col.cast(field.dataType)
+            olds = [F.col(old) for old, new in legacy.items() if new == field.name]
+            col = F.coalesce(F.col(field.name), *olds) if olds and field.name in df.columns else \
+                (olds[0] if olds else F.col(field.name))
+            col = col.cast(field.dataType)
+            if fill_nulls and field.name in defaults:
+                col = F.coalesce(col, F.lit(defaults[field.name]).cast(field.dataType))
         elif field.name in defaults:
             col = F.lit(defaults[field.name]).cast(field.dataType)
         else:
@@ -59,7 +62,7 @@ def load_table(spark: SparkSession, table: str, path: str, fmt: str = "parquet",
     """Read one table from Parquet, ORC, CSV or JSON into its fixed schema."""
     if table not in TABLE_DDL:
         raise KeyError(f"unknown table {table!r}")
-    return conform(_read_with_legacy(spark, table, path, fmt, options), table)
+    return conform(_read_with_legacy(spark, table, path, fmt, options), table, fill_nulls=fmt in ("json", "csv"))
 
 
 class Tables:
