@@ -94,12 +94,12 @@ def tenant_summary(spark, data_dir):
 
 def admin_insights_export(spark, data_dir):
     """Build the per-tenant insights documents, write them as JSON under the
-    working folder and return them."""
+    working folder and return the documents as written."""
     t = _t(spark, data_dir)
     docs = export.admin_insights(t, changes.summary_from_changes(t.changes))
     path = f"{work_dir(spark)}/insights-{uuid.uuid4().hex}"
     export.export_insights(docs, path)
-    return docs
+    return spark.read.schema(docs.schema).json(path)
 
 
 def load_and_validate(spark, data_dir): return check_constraints(_t(spark, data_dir))

@@ -62,7 +62,9 @@ def resolve_claims(requests: DataFrame, room: DataFrame, claim_reason: str, quot
         return (claimable.join(first, "claim").filter(F.col("seq") > F.col("_first")).select("seq")
                 .withColumn("_blocked", F.lit(True)))
 
+    contested = claimable.groupBy("claim").agg(F.count("*").alias("_n")).filter(F.col("_n") > 1)
     blocked = cut_lineage(blocks(claimable))
+    settled = contested.limit(1).count() == 0
     while True:
         free = (live.join(blocked, "seq", "left")
                 .filter(F.col("_blocked").isNull() & ~F.coalesce(F.col("stored_conflict"), F.lit(False))))
@@ -74,6 +76,9 @@ def resolve_claims(requests: DataFrame, room: DataFrame, claim_reason: str, quot
         else:
             admitted_limited = limited.limit(0)
         admitted = cut_lineage(unlimited.unionByName(admitted_limited))
+        if settled:
+            # No key is claimed twice, so no request can block another.
+            break
         new_blocked = cut_lineage(blocks(admitted))
         changed = (new_blocked.join(blocked, "seq", "left_anti").count()
                    + blocked.join(new_blocked, "seq", "left_anti").count())

@@ -61,7 +61,7 @@ def _deltas(ch: DataFrame) -> DataFrame:
     floors = {"total_projects": p_del, "active_projects": p_del}
     for name in ["total_tasks", *STATUS_COUNTER.values()]:
         floors[name] = t_del
-    return ch.select("tenant_id", "seq",
+    return ch.select("tenant_id", "seq", "change_id",
                      *[cols[c].cast("long").alias(f"d_{c}") for c in COUNTERS],
                      *[F.coalesce(floors[c], F.lit(False)).alias(f"f_{c}") for c in COUNTERS])
 
@@ -80,11 +80,16 @@ def summary_from_changes(changes: DataFrame, chunk: int = 1 << 16) -> DataFrame:
     (tenant, range) computes its own sums and minimum, and a second window
     over the few ranges of each tenant carries the offsets across ranges.
     """
-    ch = distinct_changes(changes)
-    first = (ch.filter(F.col("op") == "insert").groupBy("tenant_id")
+    # Replayed deliveries are identical copies, so the first insert per tenant
+    # can be found before they are dropped, and the drop itself rides on the
+    # (tenant, range) shuffle the running sums need anyway.
+    first = (changes.filter(F.col("op") == "insert").groupBy("tenant_id")
              .agg(F.min("seq").alias("_first")))
-    live = ch.join(first, "tenant_id").filter(F.col("seq") >= F.col("_first"))
-    d = _deltas(live).withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
+    live = changes.join(first, "tenant_id").filter(F.col("seq") >= F.col("_first"))
+    d = (_deltas(live)
+         .withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
+         .repartition("tenant_id", "_chunk")
+         .dropDuplicates(["tenant_id", "_chunk", "change_id"]))
     w1 = (Window.partitionBy("tenant_id", "_chunk").orderBy("seq")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.select("tenant_id", "_chunk", *[F.col(f"d_{c}") for c in COUNTERS],

@@ -47,13 +47,30 @@ def _duplicates(df: DataFrame, table: str, column: str, key: list[Column]) -> Da
                     "row_key"))
 
 
+def _row_rules(df: DataFrame, table: str) -> DataFrame | None:
+    """Not-null and domain rules of one table in a single pass: each row
+    yields an array of its violations, which is exploded."""
+    checks = [F.when(F.col(col).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(col).alias("column")))
+              for col in NOT_NULL.get(table, [])]
+    checks += [F.when(F.col(col).isNotNull() & ~F.col(col).isin(values),
+                      F.struct(F.lit("enum").alias("rule"), F.lit(col).alias("column")))
+               for (tab, col), values in DOMAINS.items() if tab == table]
+    if not checks:
+        return None
+    found = F.filter(F.array(*checks), lambda v: v.isNotNull())
+    return (df.select(row_key(table).alias("row_key"), F.explode(found).alias("v"))
+            .select(F.lit(table).alias("table"), F.col("v.rule").alias("rule"), F.col("v.column").alias("column"),
+                    "row_key"))
+
+
 def check_constraints(t, tables: list[str] | None = None) -> DataFrame:
     """Every violated rule in the given tables (all operational ones by default)."""
     parts: list[DataFrame] = []
     for table in tables or VALIDATED:
         df = t.get(table)
-        for col in NOT_NULL.get(table, []):
-            parts.append(_violations(df, table, "not_null", col, F.col(col).isNull()))
+        rows = _row_rules(df, table)
+        if rows is not None:
+            parts.append(rows)
         if table == "team_members":
             parts.append(_duplicates(df, table, "team_id:employee_id", [F.col("team_id"), F.col("employee_id")]))
         else:
@@ -61,9 +78,6 @@ def check_constraints(t, tables: list[str] | None = None) -> DataFrame:
             parts.append(_duplicates(df, table, first, [F.col(first)]))
         for column, key in EXTRA_UNIQUE.get(table, []):
             parts.append(_duplicates(df, table, column, key()))
-        for (tab, col), values in DOMAINS.items():
-            if tab == table:
-                parts.append(_violations(df, table, "enum", col, F.col(col).isNotNull() & ~F.col(col).isin(values)))
         for (tab, col), (parent, pkey) in REFERENCES.items():
             if tab != table or parent not in TABLE_DDL:
                 continue
