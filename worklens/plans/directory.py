@@ -182,11 +182,12 @@ def colleague_open_tasks(t, pairs: DataFrame) -> DataFrame:
     """For (viewer_id, colleague_id) pairs, the colleague's unfinished tasks.
 
     A pair counts only when the colleague belongs to the viewer's own team
-    (the lowest team_id the viewer is in).
+    (the lowest team_id the viewer is in); a pair listed twice counts once.
     """
     own = own_team(t).withColumnRenamed("employee_id", "viewer_id")
     members = t.team_members.select(F.col("team_id").alias("own_team"), F.col("employee_id").alias("colleague_id"))
-    counted = pairs.select("viewer_id", "colleague_id").join(own, "viewer_id").join(members, ["own_team", "colleague_id"])
+    counted = (pairs.select("viewer_id", "colleague_id").distinct()
+               .join(own, "viewer_id").join(members, ["own_team", "colleague_id"]))
     open_tasks = (t.tasks.filter((F.col("status") != "completed") & F.col("assigned_to").isNotNull())
                   .select(F.col("assigned_to").alias("colleague_id"), "task_id", "name", "status", "priority",
                           "deadline", "project_id"))
