@@ -238,6 +238,17 @@ FROM tenants
 """
 
 
+EXPIRY_ALERTS_SQL = """
+WITH c AS (""" + SUBSCRIPTION_EXPIRY_CHECK_SQL + """)
+SELECT tenant_id,
+       CASE WHEN expired THEN 'expired' WHEN days_left IS NOT NULL AND days_left <= 3 THEN 'urgent'
+            WHEN days_left IS NOT NULL AND days_left <= 7 THEN 'warning' END AS level,
+       days_left
+FROM c
+WHERE expired OR (days_left IS NOT NULL AND days_left <= 7)
+"""
+
+
 def subscription_overview(t) -> DataFrame:
     """Per tenant: displayed plan, period end, status and plan limits.
 

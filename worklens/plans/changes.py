@@ -203,6 +203,36 @@ def notifications_from_changes(t, changes: DataFrame) -> DataFrame:
             .select("change_id", "user_id", "type", title.alias("title"), "message", "data", "created_at"))
 
 
+NOTIFICATIONS_FROM_CHANGES_SQL = """
+WITH ch AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY change_id ORDER BY seq) AS rn FROM changes)
+            WHERE rn = 1),
+own AS (SELECT employee_id, MIN(team_id) AS team_id FROM team_members GROUP BY employee_id)
+SELECT change_id, tm.manager_id AS user_id, 'new_project' AS type, 'New Project Assigned' AS title,
+       'Your team "' || tm.team_name || '" has been assigned to a new project: "' || after.name || '".' AS message,
+       '{{"project_id":' || after.project_id || '}}' AS data, ts AS created_at
+FROM ch JOIN teams tm ON tm.team_id = after.team_id
+WHERE entity = 'project' AND op = 'insert' AND after.team_id IS NOT NULL AND tm.manager_id IS NOT NULL
+UNION ALL
+SELECT change_id, after.assigned_to, 'task_assigned', 'New Task Assigned',
+       'You have been assigned: "' || after.name || '".',
+       '{{"task_id":' || after.task_id || ',"project_id":' || after.project_id || '}}', ts
+FROM ch WHERE entity = 'task' AND op = 'insert' AND after.assigned_to IS NOT NULL
+UNION ALL
+SELECT change_id, after.assigned_to, 'new_task', 'New Task Assigned',
+       'You have been assigned a new task: "' || after.name || '".', '{{"task_id":' || after.task_id || '}}', ts
+FROM ch WHERE entity = 'task' AND op = 'update' AND after.assigned_to IS NOT NULL
+  AND after.assigned_to IS DISTINCT FROM before.assigned_to
+UNION ALL
+SELECT ch.change_id, tm.manager_id, 'task_completed', 'Task Completed',
+       COALESCE(u.first_name || ' ' || u.last_name, 'A team member') || ' completed "' || ch.after.name || '".',
+       '{{"task_id":' || ch.after.task_id || '}}', ch.ts
+FROM ch JOIN own ON own.employee_id = ch.after.assigned_to JOIN teams tm ON tm.team_id = own.team_id
+LEFT JOIN users u ON u.user_id = ch.after.assigned_to
+WHERE ch.entity = 'task' AND ch.op = 'update' AND ch.after.status = 'completed'
+  AND ch.before.status IS DISTINCT FROM 'completed' AND ch.after.assigned_to IS NOT NULL AND tm.manager_id IS NOT NULL
+"""
+
+
 def notification_rows(notes: DataFrame, first_id: int) -> DataFrame:
     """Derived notifications in the stored table's shape, unread, with fresh ids."""
     keyed = notes.withColumn("_k", F.col("change_id") * 4 + F.when(F.col("type") == "new_project", 0)

@@ -134,6 +134,46 @@ FROM m
 """
 
 
+LATEST_METRICS_SQL = """
+WITH m AS (""" + TENANT_METRICS_SQL + """)
+SELECT tenant_id, arg_max(period, (created_at, period)) AS period,
+       arg_max(total_tasks, (created_at, period)) AS total_tasks,
+       arg_max(active_users, (created_at, period)) AS active_users, MAX(created_at) AS created_at
+FROM m GROUP BY tenant_id
+"""
+
+METRICS_BILLING_RUN_SQL = """
+WITH m AS (""" + TENANT_METRICS_SQL + """),
+latest AS (SELECT tenant_id, arg_max(total_tasks, period) AS tasks, arg_max(active_users, period) AS au
+           FROM m GROUP BY tenant_id),
+x AS (SELECT t.tenant_id, t.plan, COALESCE(l.tasks, 0) AS tasks, COALESCE(l.au, 0) AS au
+      FROM tenants t LEFT JOIN latest l USING (tenant_id)
+      WHERE t.tenant_id NOT IN (SELECT tenant_id FROM billing_summary WHERE billing_period = '{period}'))
+SELECT CAST((SELECT COALESCE(MAX(id), -1) FROM billing_summary) + ROW_NUMBER() OVER (ORDER BY tenant_id) AS BIGINT)
+         AS bill_id,
+       tenant_id, '{period}' AS billing_period,
+       CAST(CASE plan WHEN 'pro' THEN 999 WHEN 'ultra' THEN 2499 WHEN 'enterprise' THEN 4999 ELSE 0 END
+            AS DECIMAL(18,2)) AS base_charge,
+       CAST(0.5 * tasks + 10 * au AS DECIMAL(18,2)) AS usage_charge, CAST(0 AS DECIMAL(8,2)) AS storage_gb,
+       CAST(tasks AS BIGINT) AS api_calls_used,
+       CAST(CASE plan WHEN 'pro' THEN 999 WHEN 'ultra' THEN 2499 WHEN 'enterprise' THEN 4999 ELSE 0 END
+            + 0.5 * tasks + 10 * au AS DECIMAL(18,2)) AS total_due,
+       'pending' AS status
+FROM x
+"""
+
+MONTH_END_CLOSE_SQL = """
+WITH r AS (""" + MONTHLY_REPORTS_SQL + """),
+m AS (""" + TENANT_METRICS_SQL + """)
+SELECT t.tenant_id, m.period AS month, m.total_tasks, m.active_users, m.tasks_completed, r.completion_rate,
+       t.tenant_id NOT IN (SELECT tenant_id FROM billing_summary WHERE billing_period = m.period) AS billed,
+       CASE WHEN t.tenant_id NOT IN (SELECT tenant_id FROM billing_summary WHERE billing_period = m.period)
+            THEN CAST(CASE t.plan WHEN 'pro' THEN 999 WHEN 'ultra' THEN 2499 WHEN 'enterprise' THEN 4999 ELSE 0 END
+                      + 0.5 * m.total_tasks + 10 * m.active_users AS DECIMAL(18,2)) END AS total_due
+FROM tenants t JOIN m USING (tenant_id) JOIN r ON r.tenant_id = m.tenant_id AND r.month = m.period
+"""
+
+
 def user_performance(t) -> DataFrame:
     """Per assignee and month of completion: tasks completed and the mean days
     from creation to completion (fractional, unrounded)."""
