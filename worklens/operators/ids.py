@@ -2,10 +2,10 @@
 
 A global ``row_number()`` runs on one task and ``monotonically_increasing_id``
 depends on partitioning, so neither gives stable, dense ids at scale. Here the
-rows are cut into key ranges at approximate quantiles of the order key; each
-range is numbered by its own window partition and shifted by the sizes of the
-ranges before it. Only the range bounds and per-range counts (one number per
-range) reach the driver.
+order key's span is cut into equal ranges; each range is numbered by its own
+window partition and shifted by the sizes of the ranges before it. The
+per-range sizes (at most ``ranges`` rows) are the only thing collected, and
+the offsets go back as a broadcast table of that bounded size.
 """
 
 from __future__ import annotations
@@ -25,33 +25,27 @@ def assign_ids(df: DataFrame, order: str | list[str], start: int, id_col: str, r
 
     ``order`` is a column or a list of columns that together are unique and
     non-null (a request ``seq``, a key); ranges are cut on the first column,
-    whose type must be numeric.
+    which must be integral.
     """
     cols = [order] if isinstance(order, str) else list(order)
-    order_col = cols[0]
+    key = F.col(cols[0])
     spark = df.sparkSession
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranges = max(1, ranges)
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if probs else []
-    if bounds:
-        bound_arr = F.array(*[F.lit(b).cast("double") for b in bounds])
-        bucket = F.size(F.filter(bound_arr, lambda b: b < F.col(order_col).cast("double")))
-    else:
-        bucket = F.lit(0)
-    bucketed = df.withColumn("_bucket", bucket)
-    sizes = {r["_bucket"]: r["n"] for r in bucketed.groupBy("_bucket").agg(F.count("*").alias("n")).collect()}
-    offsets, running = {}, start
-    for b in sorted(sizes):
-        offsets[b] = running
-        running += sizes[b]
-    if not offsets:
+    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count("*").alias("n")).first()
+    if not stats["n"]:
         return df.withColumn(id_col, F.lit(None).cast("long"))
-    offset_expr = F.lit(None).cast("long")
-    for b, off in offsets.items():
-        offset_expr = F.when(F.col("_bucket") == b, F.lit(off)).otherwise(offset_expr)
-    numbered = bucketed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*cols))
-    )
-    return numbered.withColumn(id_col, (offset_expr + F.col("_rn") - 1).cast("long")).drop("_bucket", "_rn")
+    lo, hi = int(stats["lo"]), int(stats["hi"])
+    parts = max(1, min(ranges, int(stats["n"])))
+    width = max(1, -(-(hi - lo + 1) // parts))
+    bucketed = df.withColumn("_range", F.floor((key - F.lit(lo)) / F.lit(width)).cast("long"))
+    sizes = sorted((r["_range"], r["n"]) for r in bucketed.groupBy("_range").agg(F.count("*").alias("n")).collect())
+    offsets, running = [], start
+    for rng, size in sizes:
+        offsets.append((rng, running))
+        running += size
+    offset_table = spark.createDataFrame(offsets, "_range long, _offset long")
+    numbered = (bucketed.join(F.broadcast(offset_table), "_range")
+                .withColumn("_rn", F.row_number().over(Window.partitionBy("_range").orderBy(*cols))))
+    return (numbered.withColumn(id_col, (F.col("_offset") + F.col("_rn") - 1).cast("long"))
+            .drop("_range", "_offset", "_rn"))
