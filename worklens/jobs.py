@@ -10,14 +10,16 @@ session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from worklens.operators.ids import assign_ids, next_id
+from worklens.operators.snapshots import commit, commit_partition, run_folder
 from worklens.plans import attendance, billing, changes, directory, export, feeds, metrics, reports
-from worklens.session import work_dir
 from worklens.sources.loader import load_tables
-from worklens.sources.validate import check_constraints
+from worklens.sources.validate import check_constraints, write_validated
 
 # Default run parameters of the scheduled jobs.
 BILLING_PERIOD = "2025-01"
@@ -32,21 +34,61 @@ def _t(spark: SparkSession, data_dir: str):
     return load_tables(spark, data_dir)
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def _bills_appended(t, created_at: dt.datetime):
+    """Builds the next billing_summary snapshot from written new bills."""
+    return lambda bills: t.billing_summary.unionByName(billing.bills_as_rows(bills, created_at))
+
+
 def tenant_usage(spark, data_dir): return billing.tenant_usage(_t(spark, data_dir))
-def monthly_billing_run(spark, data_dir): return billing.monthly_billing_run(_t(spark, data_dir), BILLING_PERIOD)
+
+
+def monthly_billing_run(spark, data_dir):
+    """Bill every tenant not yet billed for the period; the new bills and the
+    billing_summary snapshot with them appended go to a new run folder."""
+    t = _t(spark, data_dir)
+    return commit(run_folder(spark, "monthly_billing_run"), "bills", billing.monthly_billing_run(t, BILLING_PERIOD),
+                  {"billing_summary": _bills_appended(t, _now())})
 
 
 def metrics_billing_run(spark, data_dir):
+    """The invoice run priced from each tenant's latest monthly snapshot."""
     t = _t(spark, data_dir)
-    return billing.metrics_billing_run(t, metrics.tenant_metrics(t, *METRIC_MONTHS), BILLING_PERIOD)
+    bills = billing.metrics_billing_run(t, metrics.tenant_metrics(t, *METRIC_MONTHS), BILLING_PERIOD)
+    return commit(run_folder(spark, "metrics_billing_run"), "bills", bills,
+                  {"billing_summary": _bills_appended(t, _now())})
 
 
 def billing_history(spark, data_dir): return billing.billing_history(_t(spark, data_dir), 12)
-def backfill_trials(spark, data_dir): return billing.backfill_trials(_t(spark, data_dir), RUN_DATE)
+
+
+def backfill_trials(spark, data_dir):
+    """Trials for tenants without an end date, and the tenants snapshot."""
+    t = _t(spark, data_dir)
+    cols = ["subscription_status", "subscription_start", "subscription_end"]
+
+    def tenants(result):
+        return (t.tenants.drop(*cols).join(result.select("tenant_id", *cols), "tenant_id")
+                .select(*t.tenants.columns))
+    return commit(run_folder(spark, "backfill_trials"), "backfill", billing.backfill_trials(t, RUN_DATE),
+                  {"tenants": tenants})
 
 
 def subscription_expiry_check(spark, data_dir):
-    return billing.subscription_expiry_check(_t(spark, data_dir), CHECK_TIME, "UTC")
+    """Subscription state at the check time; newly expired statuses are
+    written back in a new tenants snapshot."""
+    t = _t(spark, data_dir)
+
+    def tenants(check):
+        expired = billing.expired_status_patches(check).withColumnRenamed("subscription_status", "_new")
+        return (t.tenants.join(expired, "tenant_id", "left")
+                .withColumn("subscription_status", F.coalesce("_new", "subscription_status"))
+                .select(*t.tenants.columns))
+    return commit(run_folder(spark, "subscription_expiry_check"), "check",
+                  billing.subscription_expiry_check(t, CHECK_TIME, "UTC"), {"tenants": tenants})
 
 
 def expiry_alerts(spark, data_dir):
@@ -77,14 +119,44 @@ def team_attendance_roster(spark, data_dir):
 
 
 def work_hours(spark, data_dir): return attendance.work_hours(_t(spark, data_dir))
-def daily_auto_checkout(spark, data_dir): return attendance.daily_auto_checkout(_t(spark, data_dir), ROSTER_DAY)
-def apply_change_feed(spark, data_dir): return changes.summary_from_changes(_t(spark, data_dir).changes)
-def audit_from_changes(spark, data_dir): return changes.audit_from_changes(_t(spark, data_dir).changes)
+
+
+def daily_auto_checkout(spark, data_dir):
+    """Close the day's open rows; only that date's partition is rewritten."""
+    t = _t(spark, data_dir)
+    folder = run_folder(spark, "daily_auto_checkout")
+    out = commit(folder, "checked_out", attendance.daily_auto_checkout(t, ROSTER_DAY))
+    day_rows = (t.attendance.filter(F.col("date") == F.lit(ROSTER_DAY)).drop("clock_out")
+                .join(out.select("attendance_id", "clock_out"), "attendance_id").select(*t.attendance.columns))
+    commit_partition(day_rows, folder, "attendance", "date", ROSTER_DAY.isoformat())
+    return out
+
+
+def apply_change_feed(spark, data_dir):
+    """Counters from the feed, published as a new summary snapshot."""
+    return commit(run_folder(spark, "apply_change_feed"), "analytics_summary",
+                  changes.summary_from_changes(_t(spark, data_dir).changes))
+
+
+def audit_from_changes(spark, data_dir):
+    """Audit rows from the feed, and the same rows with fresh ids to append
+    to the activity log."""
+    t = _t(spark, data_dir)
+
+    def logged(audit):
+        return assign_ids(audit, "change_id", next_id(t.activity_logs, "id"), "id").select(
+            "id", "tenant_id", "action", "entity_type", "entity_id", "actor_id", "created_at")
+    return commit(run_folder(spark, "audit_from_changes"), "audit", changes.audit_from_changes(t.changes),
+                  {"activity_logs_added": logged})
 
 
 def notifications_from_changes(spark, data_dir):
+    """Notifications from the feed, and the same unread with fresh ids to
+    append to notifications."""
     t = _t(spark, data_dir)
-    return changes.notifications_from_changes(t, t.changes)
+    return commit(run_folder(spark, "notifications_from_changes"), "derived",
+                  changes.notifications_from_changes(t, t.changes),
+                  {"notifications_added": lambda n: changes.notification_rows(n, next_id(t.notifications, "id"))})
 
 
 def tenant_summary(spark, data_dir):
@@ -93,16 +165,22 @@ def tenant_summary(spark, data_dir):
 
 
 def admin_insights_export(spark, data_dir):
-    """Build the per-tenant insights documents, write them as JSON under the
-    working folder and return the documents as written."""
+    """Build the per-tenant insights documents, write them as JSON (one
+    document per tenant) and return the documents as written."""
     t = _t(spark, data_dir)
     docs = export.admin_insights(t, changes.summary_from_changes(t.changes))
-    path = f"{work_dir(spark)}/insights-{uuid.uuid4().hex}"
+    path = f"{run_folder(spark, 'admin_insights_export')}/insights"
     export.export_insights(docs, path)
     return spark.read.schema(docs.schema).json(path)
 
 
-def load_and_validate(spark, data_dir): return check_constraints(_t(spark, data_dir))
+def load_and_validate(spark, data_dir):
+    """Violations of every rule; clean and quarantined rows of each table
+    are written beside them."""
+    t = _t(spark, data_dir)
+    folder = run_folder(spark, "load_and_validate")
+    write_validated(t, check_constraints(t), folder)
+    return spark.read.parquet(f"{folder}/violations")
 def team_completion(spark, data_dir): return reports.team_completion(_t(spark, data_dir))
 def top_employees(spark, data_dir): return reports.top_employees(_t(spark, data_dir), 5)
 def attendance_history(spark, data_dir): return feeds.attendance_history(_t(spark, data_dir), 7)
@@ -121,8 +199,26 @@ def monthly_reports(spark, data_dir):
 
 
 def user_performance(spark, data_dir): return metrics.user_performance(_t(spark, data_dir))
-def month_end_close(spark, data_dir): return metrics.month_end_close(_t(spark, data_dir), CLOSE_MONTH)["summary"]
-def owner_organisations_report(spark, data_dir): return reports.owner_organisations_report(_t(spark, data_dir))
+def month_end_close(spark, data_dir):
+    """Close the month: metrics snapshot, monthly report and new bills
+    (appended to billing_summary), all from one snapshot of the inputs."""
+    t = _t(spark, data_dir)
+    plan = metrics.month_end_close(t, CLOSE_MONTH)
+    created = _now()
+    return commit(run_folder(spark, "month_end_close"), "summary", plan["summary"], {
+        "tenant_metrics": lambda _: plan["metrics"],
+        "monthly_reports": lambda _: plan["report"],
+        "billing_summary": lambda _: _bills_appended(t, created)(plan["bills"])})
+
+
+def owner_organisations_report(spark, data_dir):
+    """The owner's overview, with the member and project directories of the
+    same snapshot written beside it."""
+    t = _t(spark, data_dir)
+    return commit(run_folder(spark, "owner_organisations_report"), "organisations",
+                  reports.owner_organisations_report(t), {
+                      "member_directory": lambda _: directory.member_directory(t),
+                      "project_directory": lambda _: directory.project_directory(t)})
 
 
 def platform_kpis(spark, data_dir):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import full_name
-from worklens.operators.ids import assign_ids
+from worklens.operators.ids import assign_ids, next_id
 
 COUNTERS = ["total_projects", "active_projects", "total_tasks", "completed_tasks", "pending_tasks",
             "inprogress_tasks"]
@@ -242,6 +242,23 @@ def notification_rows(notes: DataFrame, first_id: int) -> DataFrame:
             .select("id", "user_id", "type", "title", "message", "data", F.lit(False).alias("is_read"), "created_at"))
 
 
+FEED_IMAGE = ("struct<project_id:bigint,task_id:bigint,team_id:bigint,name:string,status:string,"
+              "assigned_by:bigint,assigned_to:bigint>")
+
+
+def feed_rows(t, partial: DataFrame, order_key: str, ts) -> DataFrame:
+    """Complete change rows (entity, op, tenant_id, actor_id, before, after)
+    for appending to the feed: fresh change ids and seq values after the
+    stored ones, in ``order_key`` order, stamped with ``ts``."""
+    first_id, first_seq = next_id(t.changes, "change_id"), next_id(t.changes, "seq")
+    numbered = assign_ids(partial, order_key, first_id, "change_id")
+    stamp = F.lit(ts).cast("timestamp")
+    return numbered.select(
+        "change_id", (F.col("change_id") - F.lit(first_id) + F.lit(first_seq)).alias("seq"), stamp.alias("ts"),
+        stamp.alias("arrived_at"), "entity", "op", "tenant_id", F.col("actor_id").cast("bigint").alias("actor_id"),
+        F.col("before").cast(FEED_IMAGE).alias("before"), F.col("after").cast(FEED_IMAGE).alias("after"))
+
+
 def delete_projects_cascade(t, requests: DataFrame) -> dict[str, DataFrame]:
     """Delete requested projects of the requester's tenant and their tasks.
 
@@ -273,5 +290,7 @@ def delete_projects_cascade(t, requests: DataFrame) -> dict[str, DataFrame]:
                  "assigned_by", "assigned_to").cast(image).alias("before"))
     changes = (task_changes.unionByName(project_changes)
                .select("entity", F.lit("delete").alias("op"), "tenant_id", F.lit(None).cast("bigint").alias("actor_id"),
-                       "before", F.lit(None).cast(image).alias("after")))
+                       "before", F.lit(None).cast(image).alias("after"),
+                       (F.coalesce(F.col("before.task_id"), F.col("before.project_id")) * 2
+                        + F.when(F.col("entity") == "project", 1).otherwise(0)).alias("_order")))
     return {"deleted": deleted, "projects": projects, "tasks": tasks, "changes": changes}

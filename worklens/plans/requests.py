@@ -366,7 +366,7 @@ def assignment_notifications(t, outcomes: DataFrame) -> DataFrame:
     """new_task notifications for accepted reassignments that changed the assignee."""
     names = t.tasks.select("task_id", "name")
     return (outcomes.filter(F.col("changed")).join(names, "task_id").select(
-        F.col("assigned_to").alias("user_id"), F.lit("new_task").alias("type"), F.lit("New Task Assigned").alias("title"),
+        "seq", F.col("assigned_to").alias("user_id"), F.lit("new_task").alias("type"), F.lit("New Task Assigned").alias("title"),
         F.concat(F.lit('You have been assigned a new task: "'), F.col("name"), F.lit('".')).alias("message"),
         F.to_json(F.struct("task_id")).alias("data"), F.lit(False).alias("is_read"),
         F.col("ts").alias("created_at")))
@@ -446,7 +446,8 @@ def task_change_images(t, before: DataFrame, after: DataFrame) -> DataFrame:
                      | ~F.col("before.assigned_to").eqNullSafe(F.col("after.assigned_to"))))
     tenants = t.projects.select(F.col("project_id").alias("_pid"), "tenant_id")
     return (pairs.join(tenants, F.col("after.project_id") == F.col("_pid"), "left")
-            .select(F.lit("task").alias("entity"), F.lit("update").alias("op"), "tenant_id", "before", "after"))
+            .select(F.lit("task").alias("entity"), F.lit("update").alias("op"), "tenant_id", "before", "after",
+                    F.col("task_id").alias("_order")))
 
 
 # ---------------------------------------------------------------- people

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -32,12 +34,16 @@ def build_session(master: str | None = None, app: str = "worklens", conf: dict |
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, snapshots and streaming state.
 
-    This is the cluster's ``spark.checkpoint.dir``; a job never invents a
-    machine-local folder. Raises when the session names none.
+    This is the cluster's ``spark.checkpoint.dir``. On a cluster a job never
+    invents a machine-local folder and raises when the session names none;
+    a local-mode session (a developer machine or a test) without one gets a
+    fresh temporary folder, set as its checkpoint folder.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="worklens-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return path.rstrip("/")
