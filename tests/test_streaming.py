@@ -67,3 +67,19 @@ def test_attendance_stream_closes_days(spark, scratch):
     assert out[(5, dt.date(2024, 12, 3))]["status"] == "present"
     emitted = spark.read.parquet(os.path.join(state, "attendance"))
     assert emitted.filter(F.col("date") == dt.date(2024, 12, 3)).count() == 0
+
+
+def test_summary_stream_random_arrivals_small_ranges(spark, scratch):
+    import random
+
+    from test_change_feed import random_feed
+    rng = random.Random(7)
+    rows = random_feed(rng, 80)
+    rng.shuffle(rows)
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    got = None
+    for i in range(0, len(rows), 25):
+        spark.createDataFrame(rows[i:i + 25], FEED).write.mode("append").parquet(landing)
+        got = feeds.stream_summary(spark, landing, state, chunk=5)
+    want = changes.summary_from_changes(spark.createDataFrame(rows, FEED), chunk=5)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))

@@ -66,48 +66,75 @@ def _deltas(ch: DataFrame) -> DataFrame:
                      *[F.coalesce(floors[c], F.lit(False)).alias(f"f_{c}") for c in COUNTERS])
 
 
-def summary_from_changes(changes: DataFrame, chunk: int = 1 << 16) -> DataFrame:
-    """Per-tenant project and task counters maintained as the database triggers do.
+DEFAULT_CHUNK = 1 << 16
 
-    A tenant gets its row at its first insert; earlier updates and deletes of
-    that tenant change nothing. Deletes floor counters at 0, status changes do
-    not, so a plain sum is wrong once a counter drifts below 0. With ``S`` the
-    running sum of deltas, a counter ends at ``S_last - min(0, min S over
-    flooring steps)``.
 
-    The running sums are a two-level scan so no tenant's whole history sorts
-    on one task: changes are cut into ``seq`` ranges of ``chunk`` values; each
-    (tenant, range) computes its own sums and minimum, and a second window
-    over the few ranges of each tenant carries the offsets across ranges.
+def first_inserts(changes: DataFrame) -> DataFrame:
+    """The seq of each tenant's first insert: where its counters start."""
+    return changes.filter(F.col("op") == "insert").groupBy("tenant_id").agg(F.min("seq").alias("first_seq"))
+
+
+def chunk_of(seq: Column, chunk: int) -> Column:
+    return F.floor(seq / F.lit(chunk)).cast("long")
+
+
+def range_sums(changes: DataFrame, firsts: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Partial sums of the counters per (tenant, seq range).
+
+    For each range: ``D_x``, the sum of counter x's deltas, and ``m_x``, the
+    lowest running sum within the range at a step that floors x (NULL if no
+    step floors it). Changes before the tenant's first insert are left out.
+    Replayed deliveries are identical copies within one range, so dropping
+    them rides on the (tenant, range) shuffle the running sums need anyway.
     """
-    # Replayed deliveries are identical copies, so the first insert per tenant
-    # can be found before they are dropped, and the drop itself rides on the
-    # (tenant, range) shuffle the running sums need anyway.
-    first = (changes.filter(F.col("op") == "insert").groupBy("tenant_id")
-             .agg(F.min("seq").alias("_first")))
-    live = changes.join(first, "tenant_id").filter(F.col("seq") >= F.col("_first"))
-    d = (_deltas(live)
-         .withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
+    live = (changes.join(firsts, "tenant_id").filter(F.col("seq") >= F.col("first_seq")))
+    d = (_deltas(live).withColumn("_chunk", chunk_of(F.col("seq"), chunk))
          .repartition("tenant_id", "_chunk")
          .dropDuplicates(["tenant_id", "_chunk", "change_id"]))
     w1 = (Window.partitionBy("tenant_id", "_chunk").orderBy("seq")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.select("tenant_id", "_chunk", *[F.col(f"d_{c}") for c in COUNTERS],
                  *[F.when(F.col(f"f_{c}"), F.sum(f"d_{c}").over(w1)).alias(f"m_{c}") for c in COUNTERS])
-    per_chunk = d.groupBy("tenant_id", "_chunk").agg(
-        *[F.sum(f"d_{c}").alias(f"D_{c}") for c in COUNTERS],
-        *[F.min(f"m_{c}").alias(f"m_{c}") for c in COUNTERS])
-    w2 = (Window.partitionBy("tenant_id").orderBy("_chunk")
-          .rowsBetween(Window.unboundedPreceding, -1))
-    per_chunk = per_chunk.select(
+    return d.groupBy("tenant_id", "_chunk").agg(
+        *[F.sum(f"d_{c}").cast("long").alias(f"D_{c}") for c in COUNTERS],
+        *[F.min(f"m_{c}").cast("long").alias(f"m_{c}") for c in COUNTERS])
+
+
+def combine_ranges(sums: DataFrame) -> DataFrame:
+    """Counters per tenant from its range sums, carried across ranges in order.
+
+    With ``S`` the running sum of deltas, a counter ends at
+    ``S_last - min(0, min S over flooring steps)``; a range's lowest running
+    sum is its own minimum plus the sums of the ranges before it. The window
+    here holds one row per range, never one per change.
+    """
+    w2 = Window.partitionBy("tenant_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select(
         "tenant_id", *[F.col(f"D_{c}") for c in COUNTERS],
         *[(F.coalesce(F.sum(f"D_{c}").over(w2), F.lit(0)) + F.col(f"m_{c}")).alias(f"g_{c}") for c in COUNTERS])
-    out = per_chunk.groupBy("tenant_id").agg(
+    out = carried.groupBy("tenant_id").agg(
         *[(F.sum(f"D_{c}") - F.least(F.lit(0), F.coalesce(F.min(f"g_{c}"), F.lit(0)))).cast("long").alias(c)
           for c in COUNTERS])
     return out.select("tenant_id", *COUNTERS)
 
 
+def summary_from_changes(changes: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Per-tenant project and task counters maintained as the database triggers do.
+
+    A tenant gets its row at its first insert; earlier updates and deletes of
+    that tenant change nothing. Deletes floor counters at 0, status changes do
+    not, so a plain sum is wrong once a counter drifts below 0.
+
+    The running sums are a two-level scan so no tenant's whole history sorts
+    on one task: changes are cut into ``seq`` ranges of ``chunk`` values; each
+    (tenant, range) computes its own sums and minimum (``range_sums``), and a
+    second window over the ranges of each tenant carries the offsets across
+    ranges (``combine_ranges``). Replayed deliveries (same change_id) count
+    once; the first insert per tenant is unaffected by them.
+    """
+    return combine_ranges(range_sums(changes, first_inserts(changes), chunk))
+
+
 def audit_from_changes(changes: DataFrame) -> DataFrame:
     """Activity-log rows: creations of projects and tasks, task completions.
 

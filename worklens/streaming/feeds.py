@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from worklens.plans.attendance import fold_punches
-from worklens.plans.changes import COUNTERS, audit_from_changes, notifications_from_changes, summary_from_changes
+from worklens.plans.changes import (
+    COUNTERS, DEFAULT_CHUNK, audit_from_changes, chunk_of, combine_ranges, first_inserts, notifications_from_changes,
+    range_sums,
+)
 from worklens.sources.loader import Tables
 from worklens.sources.schemas import schema_of
 
@@ -55,32 +58,88 @@ def _summary_schema():
     return StructType.fromDDL("tenant_id long, " + ", ".join(f"{c} long" for c in COUNTERS))
 
 
-def stream_summary(spark: SparkSession, source: str, state: str, max_files: int | None = None) -> DataFrame:
+def _log_schema() -> StructType:
+    return StructType([*schema_of("changes").fields, StructField("seq_range", LongType())])
+
+
+def _sums_schema() -> StructType:
+    return StructType([StructField("tenant_id", LongType()), StructField("_chunk", LongType()),
+                       *[StructField(f"D_{c}", LongType()) for c in COUNTERS],
+                       *[StructField(f"m_{c}", LongType()) for c in COUNTERS]])
+
+
+def stream_summary(spark: SparkSession, source: str, state: str, max_files: int | None = None,
+                   chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Keep the per-tenant counters current from a change-feed landing folder.
 
-    Per micro-batch: drop changes already logged (same change_id, within the
-    batch or in earlier batches), log the new ones, recompute the counters of
-    the tenants they touch from those tenants' logged history (so late
-    changes still apply in ``seq`` order), and publish a full snapshot for
-    the batch. Returns the latest published snapshot.
+    The counters are kept as partial sums per (tenant, seq range), the same
+    pieces ``summary_from_changes`` combines. Per micro-batch:
+
+    1. changes already logged (same change_id) are dropped, reading only the
+       log partitions of the seq ranges the batch touches, and the rest are
+       logged, partitioned by seq range;
+    2. tenants whose first insert moved earlier (or first appears) are found;
+    3. the partial sums of every touched (tenant, range) are recomputed from
+       the log of those ranges only; for a tenant whose first insert moved,
+       the ranges between the old and the new first insert are touched too;
+    4. the counters of the touched tenants are recombined from their partial
+       sums (one row per range) and a full snapshot is published.
+
+    So a batch costs in proportion to the ranges it touches, not to the whole
+    history of a tenant, and late changes still apply in seq order. All state
+    is written under folders named by the batch id, so a replayed batch
+    replaces its own output. Returns the latest published snapshot.
     """
     log_dir, out_dir = f"{state}/log", f"{state}/summary"
-    change_schema = schema_of("changes")
+    firsts_dir, index_dir, sums_dir = f"{state}/firsts", f"{state}/ranges", f"{state}/sums"
+    firsts_schema = StructType([StructField("tenant_id", LongType()), StructField("first_seq", LongType())])
+    index_schema = StructType([StructField("tenant_id", LongType()), StructField("seq_range", LongType())])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
-        earlier = _read_batches(bs, log_dir, change_schema, before=batch_id)
-        new = (batch.dropDuplicates(["change_id"])
-               .join(earlier.select("change_id"), "change_id", "left_anti"))
-        _write_batch(new, log_dir, batch_id)
-        log = _read_batches(bs, log_dir, change_schema).filter(F.col("batch") <= batch_id).drop("batch")
-        touched = bs.read.parquet(f"{log_dir}/batch={batch_id}").select("tenant_id").distinct()
-        fresh = summary_from_changes(log.join(touched, "tenant_id", "left_semi"))
+        incoming = batch.dropDuplicates(["change_id"]).withColumn("seq_range", chunk_of(F.col("seq"), chunk))
+        ranges = [r["seq_range"] for r in incoming.select("seq_range").distinct().collect()]
+        earlier = (_read_batches(bs, log_dir, _log_schema(), before=batch_id)
+                   .filter(F.col("seq_range").isin(ranges)).select("change_id"))
+        (incoming.join(earlier, "change_id", "left_anti").write.mode("overwrite")
+         .partitionBy("seq_range").parquet(f"{log_dir}/batch={batch_id}"))
+        new = bs.read.schema(_log_schema()).parquet(f"{log_dir}/batch={batch_id}")
+
+        known = (_read_batches(bs, firsts_dir, firsts_schema, before=batch_id)
+                 .groupBy("tenant_id").agg(F.min("first_seq").alias("old_first")))
+        moved = (first_inserts(new).join(known, "tenant_id", "left")
+                 .filter(F.col("old_first").isNull() | (F.col("first_seq") < F.col("old_first"))))
+        _write_batch(moved.select("tenant_id", "first_seq"), firsts_dir, batch_id)
+        moved = bs.read.schema(firsts_schema).parquet(f"{firsts_dir}/batch={batch_id}").join(known, "tenant_id", "left")
+
+        seen = _read_batches(bs, index_dir, index_schema, before=batch_id).drop("batch")
+        _write_batch(new.select("tenant_id", "seq_range").distinct().join(seen, ["tenant_id", "seq_range"], "left_anti"),
+                     index_dir, batch_id)
+        index = _read_batches(bs, index_dir, index_schema).filter(F.col("batch") <= batch_id).drop("batch")
+        reopened = (index.join(moved, "tenant_id")
+                    .filter((F.col("seq_range") >= chunk_of(F.col("first_seq"), chunk))
+                            & (F.col("old_first").isNull() | (F.col("seq_range") <= chunk_of(F.col("old_first"), chunk))))
+                    .select("tenant_id", "seq_range"))
+        pairs = new.select("tenant_id", "seq_range").unionByName(reopened).distinct()
+        pair_ranges = [r["seq_range"] for r in pairs.select("seq_range").distinct().collect()]
+
+        firsts = (_read_batches(bs, firsts_dir, firsts_schema).filter(F.col("batch") <= batch_id)
+                  .groupBy("tenant_id").agg(F.min("first_seq").alias("first_seq")))
+        log = (_read_batches(bs, log_dir, _log_schema()).filter(F.col("batch") <= batch_id)
+               .filter(F.col("seq_range").isin(pair_ranges)).join(pairs, ["tenant_id", "seq_range"], "left_semi")
+               .drop("batch", "seq_range"))
+        _write_batch(range_sums(log, firsts, chunk), sums_dir, batch_id)
+
+        touched = pairs.select("tenant_id").distinct()
+        latest_sums = (_read_batches(bs, sums_dir, _sums_schema()).filter(F.col("batch") <= batch_id)
+                       .join(touched, "tenant_id", "left_semi"))
+        newest = latest_sums.groupBy("tenant_id", "_chunk").agg(F.max("batch").alias("batch"))
+        current = latest_sums.join(newest, ["tenant_id", "_chunk", "batch"], "left_semi").drop("batch")
+        fresh = combine_ranges(current)
         prev = _latest(_read_batches(bs, out_dir, _summary_schema(), before=batch_id)).drop("batch")
-        snapshot = prev.join(touched, "tenant_id", "left_anti").unionByName(fresh)
-        _write_batch(snapshot, out_dir, batch_id)
+        _write_batch(prev.join(touched, "tenant_id", "left_anti").unionByName(fresh), out_dir, batch_id)
 
-    query = (_stream(spark, source, change_schema, max_files).writeStream
+    query = (_stream(spark, source, schema_of("changes"), max_files).writeStream
              .foreachBatch(apply).option("checkpointLocation", f"{state}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
