@@ -66,7 +66,20 @@ def _deltas(ch: DataFrame) -> DataFrame:
                      *[F.coalesce(floors[c], F.lit(False)).alias(f"f_{c}") for c in COUNTERS])
 
 
-DEFAULT_CHUNK = 1 << 16
+ROWS_PER_RANGE = 1 << 16
+
+
+def range_width(changes: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> int:
+    """A seq range width holding about ``rows_per_range`` changes.
+
+    Sequence values may be sparse (say, derived from time), so the width
+    comes from the span and count of the data: one small aggregate.
+    """
+    st = changes.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n")).first()
+    if not st["n"]:
+        return 1
+    span = int(st["hi"]) - int(st["lo"]) + 1
+    return max(1, span * rows_per_range // int(st["n"]))
 
 
 def first_inserts(changes: DataFrame) -> DataFrame:
@@ -74,11 +87,12 @@ def first_inserts(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("op") == "insert").groupBy("tenant_id").agg(F.min("seq").alias("first_seq"))
 
 
-def chunk_of(seq: Column, chunk: int) -> Column:
-    return F.floor(seq / F.lit(chunk)).cast("long")
+def chunk_of(seq: str, width: int) -> Column:
+    """The seq range of a change: integral division, so ranges follow seq order."""
+    return F.expr(f"{seq} div {int(width)}").cast("long")
 
 
-def range_sums(changes: DataFrame, firsts: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def range_sums(changes: DataFrame, firsts: DataFrame, chunk: int) -> DataFrame:
     """Partial sums of the counters per (tenant, seq range).
 
     For each range: ``D_x``, the sum of counter x's deltas, and ``m_x``, the
@@ -88,7 +102,7 @@ def range_sums(changes: DataFrame, firsts: DataFrame, chunk: int = DEFAULT_CHUNK
     them rides on the (tenant, range) shuffle the running sums need anyway.
     """
     live = (changes.join(firsts, "tenant_id").filter(F.col("seq") >= F.col("first_seq")))
-    d = (_deltas(live).withColumn("_chunk", chunk_of(F.col("seq"), chunk))
+    d = (_deltas(live).withColumn("_chunk", chunk_of("seq", chunk))
          .repartition("tenant_id", "_chunk")
          .dropDuplicates(["tenant_id", "_chunk", "change_id"]))
     w1 = (Window.partitionBy("tenant_id", "_chunk").orderBy("seq")
@@ -118,7 +132,7 @@ def combine_ranges(sums: DataFrame) -> DataFrame:
     return out.select("tenant_id", *COUNTERS)
 
 
-def summary_from_changes(changes: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def summary_from_changes(changes: DataFrame, chunk: int | None = None) -> DataFrame:
     """Per-tenant project and task counters maintained as the database triggers do.
 
     A tenant gets its row at its first insert; earlier updates and deletes of
@@ -126,13 +140,15 @@ def summary_from_changes(changes: DataFrame, chunk: int = DEFAULT_CHUNK) -> Data
     not, so a plain sum is wrong once a counter drifts below 0.
 
     The running sums are a two-level scan so no tenant's whole history sorts
-    on one task: changes are cut into ``seq`` ranges of ``chunk`` values; each
+    on one task: changes are cut into ``seq`` ranges ``chunk`` wide (by
+    default sized from the data to hold about 65,000 changes each); each
     (tenant, range) computes its own sums and minimum (``range_sums``), and a
     second window over the ranges of each tenant carries the offsets across
     ranges (``combine_ranges``). Replayed deliveries (same change_id) count
     once; the first insert per tenant is unaffected by them.
     """
-    return combine_ranges(range_sums(changes, first_inserts(changes), chunk))
+    width = chunk if chunk is not None else range_width(changes)
+    return combine_ranges(range_sums(changes, first_inserts(changes), width))
 
 
 def audit_from_changes(changes: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from worklens.plans.attendance import fold_punches
 from worklens.plans.changes import (
-    COUNTERS, DEFAULT_CHUNK, audit_from_changes, chunk_of, combine_ranges, first_inserts, notifications_from_changes,
-    range_sums,
+    COUNTERS, audit_from_changes, chunk_of, combine_ranges, first_inserts, notifications_from_changes, range_sums,
+    range_width,
 )
 from worklens.sources.loader import Tables
 from worklens.sources.schemas import schema_of
@@ -69,7 +69,7 @@ def _sums_schema() -> StructType:
 
 
 def stream_summary(spark: SparkSession, source: str, state: str, max_files: int | None = None,
-                   chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                   chunk: int | None = None) -> DataFrame:
     """Keep the per-tenant counters current from a change-feed landing folder.
 
     The counters are kept as partial sums per (tenant, seq range), the same
@@ -88,20 +88,35 @@ def stream_summary(spark: SparkSession, source: str, state: str, max_files: int
     So a batch costs in proportion to the ranges it touches, not to the whole
     history of a tenant, and late changes still apply in seq order. All state
     is written under folders named by the batch id, so a replayed batch
-    replaces its own output. Returns the latest published snapshot.
+    replaces its own output. The seq range width (``chunk``, else sized from
+    the first micro-batch) is kept in the state and reused by every later
+    run. Returns the latest published snapshot.
     """
     log_dir, out_dir = f"{state}/log", f"{state}/summary"
     firsts_dir, index_dir, sums_dir = f"{state}/firsts", f"{state}/ranges", f"{state}/sums"
     firsts_schema = StructType([StructField("tenant_id", LongType()), StructField("first_seq", LongType())])
     index_schema = StructType([StructField("tenant_id", LongType()), StructField("seq_range", LongType())])
 
+    config_dir = f"{state}/config"
+
+    def width_of(bs: SparkSession, batch: DataFrame) -> int:
+        try:
+            return int(bs.read.parquet(config_dir).first()["width"])
+        except Exception as err:  # the first batch writes it
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+        width = chunk if chunk is not None else range_width(batch)
+        bs.createDataFrame([(width,)], "width long").write.mode("overwrite").parquet(config_dir)
+        return width
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
-        incoming = batch.dropDuplicates(["change_id"]).withColumn("seq_range", chunk_of(F.col("seq"), chunk))
+        chunk = width_of(bs, batch)
+        incoming = batch.dropDuplicates(["change_id"]).withColumn("seq_range", chunk_of("seq", chunk))
         ranges = [r["seq_range"] for r in incoming.select("seq_range").distinct().collect()]
         earlier = (_read_batches(bs, log_dir, _log_schema(), before=batch_id)
                    .filter(F.col("seq_range").isin(ranges)).select("change_id"))
-        (incoming.join(earlier, "change_id", "left_anti").write.mode("overwrite")
+        (incoming.join(earlier, "change_id", "left_anti").repartition("seq_range").write.mode("overwrite")
          .partitionBy("seq_range").parquet(f"{log_dir}/batch={batch_id}"))
         new = bs.read.schema(_log_schema()).parquet(f"{log_dir}/batch={batch_id}")
 
@@ -117,8 +132,8 @@ def stream_summary(spark: SparkSession, source: str, state: str, max_files: int
                      index_dir, batch_id)
         index = _read_batches(bs, index_dir, index_schema).filter(F.col("batch") <= batch_id).drop("batch")
         reopened = (index.join(moved, "tenant_id")
-                    .filter((F.col("seq_range") >= chunk_of(F.col("first_seq"), chunk))
-                            & (F.col("old_first").isNull() | (F.col("seq_range") <= chunk_of(F.col("old_first"), chunk))))
+                    .filter((F.col("seq_range") >= chunk_of("first_seq", chunk))
+                            & (F.col("old_first").isNull() | (F.col("seq_range") <= chunk_of("old_first", chunk))))
                     .select("tenant_id", "seq_range"))
         pairs = new.select("tenant_id", "seq_range").unionByName(reopened).distinct()
         pair_ranges = [r["seq_range"] for r in pairs.select("seq_range").distinct().collect()]
