@@ -65,7 +65,10 @@ def test_validation_of_odd_snapshot_is_written(spark, data_root, scratch):
     written = spark.read.parquet(os.path.join(out, "violations"))
     assert written.count() == violations.count()
     total = t.tasks.count()
-    clean = spark.read.parquet(os.path.join(out, "clean", "tasks")).count()
-    bad = spark.read.parquet(os.path.join(out, "quarantine", "tasks")).count()
+    split = spark.read.parquet(os.path.join(out, "tables", "tasks"))
+    clean = split.filter(F.col("quarantined").cast("string") == "false").count()
+    bad = split.filter(F.col("quarantined").cast("string") == "true").count()
     assert clean + bad == total
+    flagged = violations.filter(F.col("table") == "tasks").select("row_key").distinct().count()
+    assert bad >= flagged
     assert violations.filter(F.col("rule").isNull()).count() == 0

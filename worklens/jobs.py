@@ -178,9 +178,7 @@ def load_and_validate(spark, data_dir):
     """Violations of every rule; clean and quarantined rows of each table
     are written beside them."""
     t = _t(spark, data_dir)
-    folder = run_folder(spark, "load_and_validate")
-    write_validated(t, check_constraints(t), folder)
-    return spark.read.parquet(f"{folder}/violations")
+    return write_validated(t, check_constraints(t), run_folder(spark, "load_and_validate"))
 def team_completion(spark, data_dir): return reports.team_completion(_t(spark, data_dir))
 def top_employees(spark, data_dir): return reports.top_employees(_t(spark, data_dir), 5)
 def attendance_history(spark, data_dir): return feeds.attendance_history(_t(spark, data_dir), 7)

@@ -97,11 +97,18 @@ def split_clean(t, violations: DataFrame, table: str) -> tuple[DataFrame, DataFr
     return clean, quarantine
 
 
-def write_validated(t, violations: DataFrame, out: str, tables: list[str] | None = None) -> None:
-    """Write each table's clean rows to ``out/clean/<table>`` and its
-    violating rows to ``out/quarantine/<table>``, plus the violation list."""
-    for table in tables or VALIDATED:
-        clean, bad = split_clean(t, violations, table)
-        clean.write.mode("errorifexists").parquet(f"{out}/clean/{table}")
-        bad.write.mode("errorifexists").parquet(f"{out}/quarantine/{table}")
+def write_validated(t, violations: DataFrame, out: str, tables: list[str] | None = None) -> DataFrame:
+    """Write the violation list to ``out/violations``, then each table split
+    in one pass into ``out/tables/<table>/quarantined=false`` (clean rows)
+    and ``quarantined=true`` (rows breaking a rule). The split reads the
+    written violations, so the checks run once. Returns the written
+    violations."""
     violations.write.mode("errorifexists").parquet(f"{out}/violations")
+    written = violations.sparkSession.read.parquet(f"{out}/violations")
+    for table in tables or VALIDATED:
+        bad = (written.filter(F.col("table") == table).select(F.col("row_key").alias("_row_key")).distinct()
+               .withColumn("quarantined", F.lit(True)))
+        (t.get(table).withColumn("_row_key", row_key(table)).join(bad, "_row_key", "left")
+         .withColumn("quarantined", F.coalesce(F.col("quarantined"), F.lit(False))).drop("_row_key")
+         .write.mode("errorifexists").partitionBy("quarantined").parquet(f"{out}/tables/{table}"))
+    return written
