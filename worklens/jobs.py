@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pyspark.sql import functions as F
 
@@ -43,7 +43,8 @@ def _bills_appended(t, created_at: dt.datetime):
     return lambda bills: t.billing_summary.unionByName(billing.bills_as_rows(bills, created_at))
 
 
-def tenant_usage(spark, data_dir): return billing.tenant_usage(_t(spark, data_dir))
+def tenant_usage(spark, data_dir):
+    return billing.tenant_usage(_t(spark, data_dir))
 
 
 def monthly_billing_run(spark, data_dir):
@@ -62,7 +63,8 @@ def metrics_billing_run(spark, data_dir):
                   {"billing_summary": _bills_appended(t, _now())})
 
 
-def billing_history(spark, data_dir): return billing.billing_history(_t(spark, data_dir), 12)
+def billing_history(spark, data_dir):
+    return billing.billing_history(_t(spark, data_dir), 12)
 
 
 def backfill_trials(spark, data_dir):
@@ -95,19 +97,56 @@ def expiry_alerts(spark, data_dir):
     return billing.expiry_alerts(billing.subscription_expiry_check(_t(spark, data_dir), CHECK_TIME, "UTC"))
 
 
-def subscription_overview(spark, data_dir): return billing.subscription_overview(_t(spark, data_dir))
-def employee_directory(spark, data_dir): return directory.employee_directory(_t(spark, data_dir))
-def member_directory(spark, data_dir): return directory.member_directory(_t(spark, data_dir))
-def user_profiles(spark, data_dir): return directory.user_profiles(_t(spark, data_dir))
-def messages_with_replies(spark, data_dir): return directory.messages_with_replies(_t(spark, data_dir))
-def visible_tasks(spark, data_dir): return directory.visible_tasks(_t(spark, data_dir))
-def search_organisations(spark, data_dir): return directory.search_organisations(_t(spark, data_dir), "pro", "LAB")
-def attendance_today(spark, data_dir): return directory.attendance_today(_t(spark, data_dir), ROSTER_DAY)
-def unassigned_tasks(spark, data_dir): return directory.unassigned_tasks(_t(spark, data_dir))
-def project_directory(spark, data_dir): return directory.project_directory(_t(spark, data_dir))
-def tenant_tasks(spark, data_dir): return directory.tenant_tasks(_t(spark, data_dir))
-def manager_tasks(spark, data_dir): return directory.manager_tasks(_t(spark, data_dir), priority="high")
-def employee_tasks(spark, data_dir): return directory.employee_tasks(_t(spark, data_dir))
+def subscription_overview(spark, data_dir):
+    return billing.subscription_overview(_t(spark, data_dir))
+
+
+def employee_directory(spark, data_dir):
+    return directory.employee_directory(_t(spark, data_dir))
+
+
+def member_directory(spark, data_dir):
+    return directory.member_directory(_t(spark, data_dir))
+
+
+def user_profiles(spark, data_dir):
+    return directory.user_profiles(_t(spark, data_dir))
+
+
+def messages_with_replies(spark, data_dir):
+    return directory.messages_with_replies(_t(spark, data_dir))
+
+
+def visible_tasks(spark, data_dir):
+    return directory.visible_tasks(_t(spark, data_dir))
+
+
+def search_organisations(spark, data_dir):
+    return directory.search_organisations(_t(spark, data_dir), "pro", "LAB")
+
+
+def attendance_today(spark, data_dir):
+    return directory.attendance_today(_t(spark, data_dir), ROSTER_DAY)
+
+
+def unassigned_tasks(spark, data_dir):
+    return directory.unassigned_tasks(_t(spark, data_dir))
+
+
+def project_directory(spark, data_dir):
+    return directory.project_directory(_t(spark, data_dir))
+
+
+def tenant_tasks(spark, data_dir):
+    return directory.tenant_tasks(_t(spark, data_dir))
+
+
+def manager_tasks(spark, data_dir):
+    return directory.manager_tasks(_t(spark, data_dir), priority="high")
+
+
+def employee_tasks(spark, data_dir):
+    return directory.employee_tasks(_t(spark, data_dir))
 
 
 def org_attendance_roster(spark, data_dir):
@@ -118,7 +157,8 @@ def team_attendance_roster(spark, data_dir):
     return attendance.team_attendance_roster(_t(spark, data_dir), "7days", ROSTER_DAY)
 
 
-def work_hours(spark, data_dir): return attendance.work_hours(_t(spark, data_dir))
+def work_hours(spark, data_dir):
+    return attendance.work_hours(_t(spark, data_dir))
 
 
 def daily_auto_checkout(spark, data_dir):
@@ -179,12 +219,30 @@ def load_and_validate(spark, data_dir):
     are written beside them."""
     t = _t(spark, data_dir)
     return write_validated(t, check_constraints(t), run_folder(spark, "load_and_validate"))
-def team_completion(spark, data_dir): return reports.team_completion(_t(spark, data_dir))
-def top_employees(spark, data_dir): return reports.top_employees(_t(spark, data_dir), 5)
-def attendance_history(spark, data_dir): return feeds.attendance_history(_t(spark, data_dir), 7)
-def notification_feed(spark, data_dir): return feeds.notification_feed(_t(spark, data_dir), 50)
-def chat_feed(spark, data_dir): return feeds.chat_feed(_t(spark, data_dir), 50)
-def tenant_metrics(spark, data_dir): return metrics.tenant_metrics(_t(spark, data_dir), *METRIC_MONTHS)
+
+
+def team_completion(spark, data_dir):
+    return reports.team_completion(_t(spark, data_dir))
+
+
+def top_employees(spark, data_dir):
+    return reports.top_employees(_t(spark, data_dir), 5)
+
+
+def attendance_history(spark, data_dir):
+    return feeds.attendance_history(_t(spark, data_dir), 7)
+
+
+def notification_feed(spark, data_dir):
+    return feeds.notification_feed(_t(spark, data_dir), 50)
+
+
+def chat_feed(spark, data_dir):
+    return feeds.chat_feed(_t(spark, data_dir), 50)
+
+
+def tenant_metrics(spark, data_dir):
+    return metrics.tenant_metrics(_t(spark, data_dir), *METRIC_MONTHS)
 
 
 def latest_metrics(spark, data_dir):
@@ -196,7 +254,10 @@ def monthly_reports(spark, data_dir):
     return metrics.monthly_reports(t, metrics.tenant_metrics(t, *METRIC_MONTHS))
 
 
-def user_performance(spark, data_dir): return metrics.user_performance(_t(spark, data_dir))
+def user_performance(spark, data_dir):
+    return metrics.user_performance(_t(spark, data_dir))
+
+
 def month_end_close(spark, data_dir):
     """Close the month: metrics snapshot, monthly report and new bills
     (appended to billing_summary), all from one snapshot of the inputs."""
@@ -224,7 +285,8 @@ def platform_kpis(spark, data_dir):
     return reports.platform_kpis(t, reports.owner_organisations_report(t))
 
 
-def plan_distribution(spark, data_dir): return reports.plan_distribution(_t(spark, data_dir))
+def plan_distribution(spark, data_dir):
+    return reports.plan_distribution(_t(spark, data_dir))
 
 
 def organisation_details(spark, data_dir):
@@ -232,11 +294,25 @@ def organisation_details(spark, data_dir):
     return reports.organisation_details(t, reports.owner_organisations_report(t))
 
 
-def project_progress(spark, data_dir): return reports.project_progress(_t(spark, data_dir))
-def manager_project_progress(spark, data_dir): return reports.manager_project_progress(_t(spark, data_dir))
-def team_sizes(spark, data_dir): return reports.team_sizes(_t(spark, data_dir))
-def project_status_counts(spark, data_dir): return reports.project_status_counts(_t(spark, data_dir))
-def task_status_counts(spark, data_dir): return reports.task_status_counts(_t(spark, data_dir))
-def team_workload(spark, data_dir): return reports.team_workload(_t(spark, data_dir))
+def project_progress(spark, data_dir):
+    return reports.project_progress(_t(spark, data_dir))
+
+
+def manager_project_progress(spark, data_dir):
+    return reports.manager_project_progress(_t(spark, data_dir))
+
+
+def team_sizes(spark, data_dir):
+    return reports.team_sizes(_t(spark, data_dir))
+
+
+def project_status_counts(spark, data_dir):
+    return reports.project_status_counts(_t(spark, data_dir))
+
+
+def task_status_counts(spark, data_dir):
+    return reports.task_status_counts(_t(spark, data_dir))
 
 
+def team_workload(spark, data_dir):
+    return reports.team_workload(_t(spark, data_dir))

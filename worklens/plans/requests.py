@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import (
@@ -24,7 +24,9 @@ from worklens.functions.columns import (
 from worklens.functions.rates import PROJECT_LIMIT, USER_LIMIT, quota
 from worklens.operators.claims import resolve_claims
 from worklens.operators.ids import assign_ids, next_id
+from worklens.operators.writes import insert_ignore, update_rows
 from worklens.plans.directory import own_team
+from worklens.plans.feeds import chat_feed
 
 ROLE_IDS = {"admin": ADMIN, "manager": MANAGER, "employee": EMPLOYEE}
 
@@ -177,7 +179,6 @@ def update_projects(t, requests: DataFrame) -> DataFrame:
 
 def projects_after_updates(t, outcomes: DataFrame) -> DataFrame:
     """projects with the last accepted update per project applied."""
-    from worklens.operators.writes import update_rows
     accepted = outcomes.filter(F.col("reason").isNull())
     patched = update_rows(t.projects, accepted.select("project_id", "seq", *PROJECT_FIELDS),
                           ["project_id"], PROJECT_FIELDS)
@@ -349,7 +350,6 @@ def assign_tasks(t, requests: DataFrame) -> DataFrame:
         (~F.col("_u_tenant").eqNullSafe(F.col("tenant_id")), "bad_assignee"))
     out = req.withColumn("reason", reason)
     accepted = out.filter(F.col("reason").isNull()).select("task_id", "seq", "user_id", "_stored_to")
-    from pyspark.sql import Window
     w = Window.partitionBy("task_id").orderBy("seq")
     prev = accepted.withColumn("_before", F.coalesce(F.lag("user_id").over(w), F.col("_stored_to"))) \
         .withColumn("_prev_set", F.lag("seq").over(w).isNotNull())
@@ -425,7 +425,6 @@ def apply_task_status(t, requests: DataFrame) -> DataFrame:
 
 def tasks_after_status(t, outcomes: DataFrame, ts: dt.datetime) -> DataFrame:
     """tasks with the last accepted status update per task applied."""
-    from worklens.operators.writes import update_rows
     fields = ["status", "completion_pct", "completed_at"]
     accepted = outcomes.filter(F.col("reason").isNull()).select("task_id", "seq", *fields)
     return update_rows(t.tasks, accepted, ["task_id"], fields, touched="updated_at", touched_value=ts)
@@ -721,7 +720,6 @@ def messages_after_deletes(t, outcomes: DataFrame) -> DataFrame:
 def hides_after_deletes(hidden: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Hide rows (message_id, user_id, deleted_at) with new ones added; an
     existing row keeps its time."""
-    from worklens.operators.writes import insert_ignore
     new = outcomes.filter(F.col("effect") == "hidden").select(
         "message_id", F.col("actor_id").alias("user_id"), F.col("ts").alias("deleted_at"))
     return insert_ignore(hidden, new, ["message_id", "user_id"], [F.col("deleted_at")])
@@ -734,14 +732,12 @@ def mark_messages_read(t, opens: DataFrame, reads: DataFrame | None = None, k: i
     chat feed, first k) that someone else sent. One receipt per (message,
     user) with the earliest opening time; stored receipts keep their time.
     """
-    from worklens.plans.feeds import chat_feed
     feed = chat_feed(t, k).select("team_id", F.col("viewer_id").alias("user_id"), "message_id", "sender_id")
     new = (opens.select("team_id", "user_id", "ts").join(feed, ["team_id", "user_id"])
            .filter(F.col("sender_id") != F.col("user_id"))
            .groupBy("message_id", "user_id").agg(F.min("ts").alias("read_at")))
     if reads is None:
         return new
-    from worklens.operators.writes import insert_ignore
     return insert_ignore(reads.select("message_id", "user_id", "read_at"), new, ["message_id", "user_id"])
 
 
