@@ -162,3 +162,30 @@ def test_notifications(spark):
     assert out[(4, "new_task")]["user_id"] == 5
     assert out[(5, "task_completed")]["user_id"] == 90
     assert out[(5, "task_completed")]["message"] == 'Ana Lee completed "Ship".'
+
+
+def test_delete_teams_and_tasks_cascade(spark):
+    t = tables(
+        spark,
+        teams=("team_id long, tenant_id long, team_name string, manager_id long", [(7, 1, "A", 9), (8, 1, "B", 9)]),
+        team_members=("team_id long, employee_id long", [(7, 5), (8, 5)]),
+        team_messages=("message_id long, team_id long, sender_id long, message string, reply_to_id long",
+                       [(1, 7, 5, "x", None), (2, 8, 5, "y", 1), (3, 8, 5, "z", 2)]),
+        projects=("project_id long, tenant_id long, name string, team_id long", [(10, 1, "P", 7), (11, 1, "Q", 8)]),
+        tasks=("task_id long, project_id long, assigned_by long, assigned_to long, name string, status string",
+               [(100, 10, 9, 5, "a", "pending"), (101, 11, 4, 5, "b", "completed")]),
+    )
+    reqs = spark.createDataFrame([(1, 1, 7), (2, 2, 8)], "seq long, tenant_id long, team_id long")
+    out = changes.delete_teams_cascade(t, reqs)
+    assert [r["team_id"] for r in out["deleted"].collect()] == [7]
+    assert sorted(r["team_id"] for r in out["teams"].collect()) == [8]
+    assert [r["team_id"] for r in out["team_members"].collect()] == [8]
+    assert {r["message_id"]: r["reply_to_id"] for r in out["team_messages"].collect()} == {2: None, 3: 2}
+    assert {r["project_id"]: r["team_id"] for r in out["projects"].collect()} == {10: None, 11: 8}
+    dels = spark.createDataFrame([(1, 1, 9, 100), (2, 1, 9, 101), (3, 2, 9, 100)],
+                                 "seq long, tenant_id long, actor_id long, task_id long")
+    res = changes.delete_tasks(t, dels)
+    assert {r["seq"]: r["reason"] for r in res["outcomes"].collect()} == {1: None, 2: "not_owner", 3: "not_found"}
+    assert [r["task_id"] for r in res["tasks"].collect()] == [101]
+    feed = res["changes"].collect()
+    assert len(feed) == 1 and feed[0]["before"]["status"] == "pending" and feed[0]["op"] == "delete"

@@ -337,3 +337,51 @@ def delete_projects_cascade(t, requests: DataFrame) -> dict[str, DataFrame]:
                        (F.coalesce(F.col("before.task_id"), F.col("before.project_id")) * 2
                         + F.when(F.col("entity") == "project", 1).otherwise(0)).alias("_order")))
     return {"deleted": deleted, "projects": projects, "tasks": tasks, "changes": changes}
+
+
+def delete_teams_cascade(t, requests: DataFrame) -> dict[str, DataFrame]:
+    """Delete requested teams (seq, tenant_id, team_id) of the requester's tenant.
+
+    Memberships and chat messages of a deleted team go with it (and replies
+    elsewhere that quoted those messages lose their pointer); projects of the
+    team stay, with no team. Returns ``deleted`` (team_id, tenant_id) and the
+    new ``teams``, ``team_members``, ``team_messages`` and ``projects``.
+    """
+    doomed = (t.teams.join(requests.select("team_id", "tenant_id").distinct(), ["team_id", "tenant_id"], "left_semi")
+              .select("team_id", "tenant_id"))
+    ids = doomed.select("team_id")
+    gone_msgs = t.team_messages.join(ids, "team_id", "left_semi").select(F.col("message_id").alias("reply_to_id")) \
+        .withColumn("_gone", F.lit(True))
+    messages = (t.team_messages.join(ids, "team_id", "left_anti").join(gone_msgs, "reply_to_id", "left")
+                .withColumn("reply_to_id", F.when(F.col("_gone").isNull(), F.col("reply_to_id")))
+                .select(*t.team_messages.columns))
+    projects = (t.projects.join(ids.withColumn("_gone", F.lit(True)), "team_id", "left")
+                .withColumn("team_id", F.when(F.col("_gone").isNull(), F.col("team_id")))
+                .select(*t.projects.columns))
+    return {"deleted": doomed, "teams": t.teams.join(ids, "team_id", "left_anti"),
+            "team_members": t.team_members.join(ids, "team_id", "left_anti"),
+            "team_messages": messages, "projects": projects}
+
+
+def delete_tasks(t, requests: DataFrame) -> dict[str, DataFrame]:
+    """Delete tasks (seq, tenant_id, actor_id, task_id) their own assigner asks
+    to delete, within the assigner's tenant.
+
+    Returns ``outcomes`` (seq, task_id, reason: not_found or not_owner),
+    the new ``tasks`` and the delete ``changes`` (without ids) for the feed.
+    """
+    ctx = (t.tasks.select("task_id", "project_id", "assigned_by", "assigned_to", "name", "status")
+           .join(t.projects.select("project_id", F.col("tenant_id").alias("_p_tenant")), "project_id", "left"))
+    req = requests.join(ctx, "task_id", "left")
+    reason = (F.when(~F.col("_p_tenant").eqNullSafe(F.col("tenant_id")), F.lit("not_found"))
+              .when(~F.col("assigned_by").eqNullSafe(F.col("actor_id")), F.lit("not_owner")))
+    outcomes = req.select("seq", "task_id", reason.alias("reason"))
+    gone = req.filter(reason.isNull()).select("task_id", "project_id", "assigned_by", "assigned_to", "name", "status",
+                                              "tenant_id", "actor_id").dropDuplicates(["task_id"])
+    feed = gone.select(
+        F.lit("task").alias("entity"), F.lit("delete").alias("op"), "tenant_id", "actor_id",
+        F.struct("project_id", "task_id", F.lit(None).cast("bigint").alias("team_id"), "name", "status",
+                 "assigned_by", "assigned_to").cast(FEED_IMAGE).alias("before"),
+        F.lit(None).cast(FEED_IMAGE).alias("after"), F.col("task_id").alias("_order"))
+    return {"outcomes": outcomes, "tasks": t.tasks.join(gone.select("task_id"), "task_id", "left_anti"),
+            "changes": feed}
