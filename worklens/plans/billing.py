@@ -227,12 +227,12 @@ def expiry_alerts(check: DataFrame) -> DataFrame:
 
 SUBSCRIPTION_EXPIRY_CHECK_SQL = """
 SELECT tenant_id, plan, subscription_end,
-       CASE WHEN subscription_end IS NOT NULL AND TIMESTAMPTZ '{as_of}' > CAST(subscription_end AS TIMESTAMPTZ)
+       CASE WHEN subscription_end IS NOT NULL AND TIMESTAMPTZ '{as_of}' > timezone('UTC', CAST(subscription_end AS TIMESTAMP))
             THEN 'expired' ELSE subscription_status END AS status,
-       (CASE WHEN subscription_end IS NOT NULL AND TIMESTAMPTZ '{as_of}' > CAST(subscription_end AS TIMESTAMPTZ)
+       (CASE WHEN subscription_end IS NOT NULL AND TIMESTAMPTZ '{as_of}' > timezone('UTC', CAST(subscription_end AS TIMESTAMP))
             THEN 'expired' ELSE subscription_status END) = 'expired' AS expired,
        CASE WHEN subscription_end IS NULL THEN NULL
-            ELSE CAST(GREATEST(CEIL((epoch_us(CAST(subscription_end AS TIMESTAMPTZ)) - epoch_us(TIMESTAMPTZ '{as_of}'))
+            ELSE CAST(GREATEST(CEIL((epoch_us(timezone('UTC', CAST(subscription_end AS TIMESTAMP))) - epoch_us(TIMESTAMPTZ '{as_of}'))
                                     / 86400000000.0), 0) AS BIGINT) END AS days_left
 FROM tenants
 """

@@ -87,13 +87,13 @@ WITH months AS (SELECT strftime(d, '%Y-%m') AS period, d + INTERVAL 1 MONTH AS m
      k AS (SELECT p.tenant_id, k.created_at, k.completed_at FROM tasks k JOIN projects p USING (project_id))
 SELECT t.tenant_id, m.period,
        CAST((SELECT COUNT(*) FROM k WHERE k.tenant_id = t.tenant_id
-             AND k.created_at < CAST(m.month_end AS TIMESTAMPTZ)) AS BIGINT) AS total_tasks,
+             AND k.created_at < timezone('UTC', CAST(m.month_end AS TIMESTAMP))) AS BIGINT) AS total_tasks,
        CAST((SELECT COUNT(*) FROM projects p WHERE p.tenant_id = t.tenant_id
-             AND p.created_at < CAST(m.month_end AS TIMESTAMPTZ)) AS BIGINT) AS total_projects,
+             AND p.created_at < timezone('UTC', CAST(m.month_end AS TIMESTAMP))) AS BIGINT) AS total_projects,
        CAST((SELECT COUNT(*) FROM users u WHERE u.tenant_id = t.tenant_id AND u.is_active) AS BIGINT) AS active_users,
        CAST((SELECT COUNT(*) FROM k WHERE k.tenant_id = t.tenant_id
              AND strftime(k.completed_at AT TIME ZONE 'UTC', '%Y-%m') = m.period) AS BIGINT) AS tasks_completed,
-       CAST(m.month_end AS TIMESTAMPTZ) AS created_at
+       timezone('UTC', CAST(m.month_end AS TIMESTAMP)) AS created_at
 FROM tenants t, months m
 """
 
