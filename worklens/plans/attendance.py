@@ -101,7 +101,8 @@ def daily_auto_checkout(t, day: dt.date) -> DataFrame:
     Rows lacking a clock-out get the close of day even without a clock-in;
     other days are not touched. Running it again changes nothing.
     """
-    close = F.lit(dt.datetime.combine(day, _CLOSE_OF_DAY)).cast("timestamp_ntz")
+    close = F.make_timestamp_ntz(F.lit(day.year), F.lit(day.month), F.lit(day.day), F.lit(_CLOSE_OF_DAY.hour),
+                                 F.lit(_CLOSE_OF_DAY.minute), F.lit(_CLOSE_OF_DAY.second))
     rows = t.attendance.filter(F.col("date") == F.lit(day))
     return rows.select("attendance_id", "user_id", "date", "clock_in",
                        F.coalesce(F.col("clock_out"), close).alias("clock_out"),
