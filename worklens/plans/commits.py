@@ -154,3 +154,109 @@ def profile_updates(t, reqs: DataFrame, folder: str, ts: dt.datetime) -> DataFra
         ok = out.filter(F.col("reason").isNull()).select("user_id", "seq", *fields)
         return update_rows(t.users, ok, ["user_id"], fields, touched="updated_at", touched_value=ts)
     return commit(folder, "outcomes", requests.update_profiles(t, reqs), {"users": users})
+
+
+def registered_tenants(t, reqs: DataFrame, folder: str) -> DataFrame:
+    """Sign-up outcomes; new tenants, their admins and zeroed summary rows."""
+    def tenants(out: DataFrame) -> DataFrame:
+        return out.filter(F.col("reason").isNull()).select(
+            F.col("new_tenant_id").alias("tenant_id"), F.col("org_name").alias("name"), "plan",
+            F.lit(True).alias("is_active"), F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
+            F.lit("trial").alias("subscription_status"))
+
+    def admins(out: DataFrame) -> DataFrame:
+        return out.filter(F.col("reason").isNull()).select(
+            F.col("new_user_id").alias("user_id"), F.col("new_tenant_id").alias("tenant_id"),
+            F.lit(1).cast("long").alias("role_id"), "first_name", "last_name", F.col("admin_email").alias("email"),
+            F.lit(True).alias("is_active"), F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
+            F.lit(False).alias("two_factor_enabled"), F.lit(False).alias("notification_email"),
+            F.lit(False).alias("notification_sms"), F.lit("system").alias("theme_preference"))
+
+    def summary(out: DataFrame) -> DataFrame:
+        return out.filter(F.col("reason").isNull()).select(
+            F.col("new_tenant_id").alias("tenant_id"), *[F.lit(0).cast("long").alias(c) for c in changes.COUNTERS])
+
+    return commit(folder, "outcomes", requests.register_tenants(t, reqs),
+                  {"tenants_added": tenants, "users_added": admins, "analytics_summary_added": summary})
+
+
+def admitted_projects(t, reqs: DataFrame, folder: str) -> DataFrame:
+    """Project admission outcomes, the new project rows and their insert
+    changes for the feed."""
+    def feed(out: DataFrame) -> DataFrame:
+        ok = out.filter(F.col("reason").isNull())
+        partial = ok.select(
+            F.lit("project").alias("entity"), F.lit("insert").alias("op"), "tenant_id",
+            F.lit(None).cast("bigint").alias("actor_id"), F.lit(None).cast(changes.FEED_IMAGE).alias("before"),
+            F.struct(F.col("new_project_id").alias("project_id"), F.lit(None).cast("bigint").alias("task_id"),
+                     "team_id", "name", "status", F.lit(None).cast("bigint").alias("assigned_by"),
+                     F.lit(None).cast("bigint").alias("assigned_to")).alias("after"),
+            F.col("new_project_id").alias("_order"))
+        return changes.feed_rows(t, partial, "_order", dt.datetime.now(dt.timezone.utc))
+
+    return commit(folder, "outcomes", requests.admit_projects(t, reqs),
+                  {"projects_added": requests.new_project_rows, "changes_added": feed})
+
+
+def project_updates(t, reqs: DataFrame, folder: str) -> DataFrame:
+    """Project update outcomes and the projects snapshot."""
+    return commit(folder, "outcomes", requests.update_projects(t, reqs),
+                  {"projects": lambda out: requests.projects_after_updates(t, out)})
+
+
+def admitted_tasks(t, reqs: DataFrame, folder: str) -> DataFrame:
+    """Task admission outcomes, the new task rows and task_assigned
+    notifications for tasks created with an assignee."""
+    def notes(out: DataFrame) -> DataFrame:
+        return assign_ids(requests.new_task_notifications(out), "seq", next_id(t.notifications, "id"), "id").drop("seq")
+
+    return commit(folder, "outcomes", requests.admit_tasks(t, reqs),
+                  {"tasks_added": requests.new_task_rows, "notifications_added": notes})
+
+
+def task_edits(t, reqs: DataFrame, folder: str, ts: dt.datetime) -> DataFrame:
+    """Task edit outcomes and the tasks snapshot (completion left as it was)."""
+    fields = ["name", "description", "priority", "deadline", "status", "completed_at"]
+
+    def tasks(out: DataFrame) -> DataFrame:
+        ok = out.filter(F.col("reason").isNull()).select("task_id", "seq", *fields)
+        return update_rows(t.tasks, ok, ["task_id"], fields, touched="updated_at", touched_value=ts)
+    return commit(folder, "outcomes", requests.edit_tasks(t, reqs), {"tasks": tasks})
+
+
+def plan_changes(t, reqs: DataFrame, folder: str) -> DataFrame:
+    """Plan change outcomes, the tenants snapshot and the issued bills
+    appended to billing_summary."""
+    def bills(out: DataFrame) -> DataFrame:
+        issued = out.filter(F.col("bill_id").isNotNull())
+        return t.billing_summary.unionByName(issued.select(
+            F.col("bill_id").alias("id"), "tenant_id", "billing_period",
+            F.col("total_due").cast("decimal(10,2)").alias("base_charge"),
+            F.lit(0).cast("decimal(10,2)").alias("usage_charge"), F.lit(0).cast("decimal(8,2)").alias("storage_gb"),
+            F.lit(0).cast("long").alias("api_calls_used"), F.col("total_due").cast("decimal(10,2)").alias("total_due"),
+            F.lit("pending").alias("status"), F.col("period_start").alias("created_at"), "period_start", "period_end"))
+    return commit(folder, "outcomes", billing.change_plans(t, reqs), {
+        "tenants": lambda out: billing.plans_after_changes(t, out), "billing_summary": bills})
+
+
+def erasures(t, reqs: DataFrame, folder: str) -> DataFrame:
+    """Erase outcomes and every table the erasure changes."""
+    plan = requests.erase_users(t, reqs)
+    return commit(folder, "outcomes", plan["outcomes"],
+                  {name: (lambda _, df=df: df) for name, df in plan.items() if name != "outcomes"})
+
+
+def answers(questions: DataFrame, reqs: DataFrame, folder: str) -> DataFrame:
+    """Reply outcomes and the questions table with accepted replies."""
+    return commit(folder, "outcomes", requests.answer_questions(questions, reqs),
+                  {"queries": lambda out: requests.questions_after_answers(questions, out)})
+
+
+def contact_updates(t, reqs: DataFrame, folder: str, ts: dt.datetime) -> DataFrame:
+    """Contact edit outcomes and the users snapshot."""
+    fields = ["secondary_email", "phone", "two_factor_enabled"]
+
+    def users(out: DataFrame) -> DataFrame:
+        ok = out.filter(F.col("reason").isNull()).select("user_id", "seq", *fields)
+        return update_rows(t.users, ok, ["user_id"], fields, touched="updated_at", touched_value=ts)
+    return commit(folder, "outcomes", requests.update_contacts(t, reqs), {"users": users})

@@ -321,9 +321,10 @@ def new_task_rows(admitted: DataFrame) -> DataFrame:
 
 
 def new_task_notifications(admitted: DataFrame) -> DataFrame:
-    """task_assigned notifications for accepted tasks created with an assignee."""
+    """task_assigned notifications for accepted tasks created with an
+    assignee, keyed by the request's seq."""
     return admitted.filter(F.col("reason").isNull() & F.col("assigned_to").isNotNull()).select(
-        F.col("assigned_to").alias("user_id"), F.lit("task_assigned").alias("type"),
+        "seq", F.col("assigned_to").alias("user_id"), F.lit("task_assigned").alias("type"),
         F.lit("New Task Assigned").alias("title"),
         F.concat(F.lit('You have been assigned: "'), F.col("name"), F.lit('".')).alias("message"),
         F.to_json(F.struct(F.col("new_task_id").alias("task_id"), F.col("project_id"))).alias("data"),
