@@ -71,3 +71,58 @@ def test_auto_checkout_rewrites_one_partition(spark, data_root):
 
 def test_run_folders_are_fresh(spark):
     assert run_folder(spark, "x") != run_folder(spark, "x")
+
+
+def test_sign_ups_create_tenant_admin_and_summary(spark, scratch):
+    t = tables(spark,
+               tenants=("tenant_id long, name string, plan string", [(1, "Old", "pro")]),
+               users=("user_id long, tenant_id long, role_id long, first_name string, last_name string, email string, "
+                      "secondary_email string", [(5, 1, 1, "A", "B", "taken@x.test", "alt@x.test")]))
+    ddl = ("seq long, ts timestamp, org_name string, plan string, admin_name string, admin_email string, "
+           "secondary_email string, phone string")
+    rows = [(1, ts(2025, 1, 1), " New Org ", None, "Ana Lee", "ana@x.test", None, "+91 98765 43210"),
+            (2, ts(2025, 1, 1), "Dup", "pro", "Bo", "TAKEN@x.test", None, None),
+            (3, ts(2025, 1, 1), "Alt", "pro", "Cy", "cy@x.test", "alt@x.test", None),
+            (4, ts(2025, 1, 1), "Phone", "pro", "Di", "di@x.test", None, "n/a"),
+            (5, ts(2025, 1, 1), "Late", "pro", "Ed", "ana@x.test", None, None)]
+    folder = os.path.join(scratch, "run")
+    out = {r["seq"]: r for r in commits.registered_tenants(t, spark.createDataFrame(rows, ddl), folder).collect()}
+    assert {k: v["reason"] for k, v in out.items()} == {
+        1: None, 2: "email_taken", 3: "secondary_taken", 4: "bad_phone", 5: "email_taken"}
+    tenant = spark.read.parquet(f"{folder}/tenants_added.parquet").first()
+    admin = spark.read.parquet(f"{folder}/users_added.parquet").first()
+    summary = spark.read.parquet(f"{folder}/analytics_summary_added.parquet").first()
+    assert (tenant["tenant_id"], tenant["name"], tenant["plan"]) == (2, "New Org", "free")
+    assert (admin["user_id"], admin["tenant_id"], admin["role_id"], admin["first_name"]) == (6, 2, 1, "Ana")
+    assert summary["tenant_id"] == 2 and summary["total_tasks"] == 0
+
+
+def test_plan_change_bills_are_appended(spark, scratch):
+    t = tables(spark,
+               billing_summary=("id long, tenant_id long, billing_period string", [(5, 2, "2025-01")]),
+               tenants=("tenant_id long, name string, plan string", [(1, "T", "free")]),
+               users=("user_id long, tenant_id long, role_id long, first_name string, last_name string, email string",
+                      [(10, 1, 1, "A", "B", "a@x")]))
+    reqs = spark.createDataFrame([(1, ts(2025, 1, 31), 1, 10, "ultra", "annual")],
+                                 "seq long, ts timestamp, tenant_id long, actor_id long, plan string, billing_cycle string")
+    folder = os.path.join(scratch, "run")
+    commits.plan_changes(t, reqs, folder)
+    bills = {r["id"]: r for r in spark.read.parquet(f"{folder}/billing_summary.parquet").collect()}
+    assert sorted(bills) == [5, 6] and float(bills[6]["total_due"]) == 5099.0 and bills[6]["status"] == "pending"
+    assert spark.read.parquet(f"{folder}/tenants.parquet").first()["plan"] == "ultra"
+
+
+def test_admitted_projects_emit_insert_changes(spark, scratch):
+    t = tables(spark,
+               tenants=("tenant_id long, name string, plan string", [(1, "T", "enterprise")]),
+               users=("user_id long, tenant_id long, role_id long, first_name string, last_name string, email string",
+                      [(10, 1, 1, "A", "B", "a@x")]),
+               changes=("change_id long, seq long, entity string, op string, tenant_id long", [(40, 900, "task", "insert", 1)]))
+    ddl = ("seq long, ts timestamp, tenant_id long, actor_id long, name string, description string, type string, "
+           "priority string, est_end_date date, team_id long")
+    reqs = spark.createDataFrame([(1, ts(2025, 1, 1), 1, 10, "Apollo", None, None, None, None, None)], ddl)
+    folder = os.path.join(scratch, "run")
+    commits.admitted_projects(t, reqs, folder)
+    feed = spark.read.parquet(f"{folder}/changes_added.parquet").first()
+    assert (feed["change_id"], feed["seq"], feed["entity"], feed["op"]) == (41, 901, "project", "insert")
+    assert feed["after"]["status"] == "active" and feed["after"]["name"] == "Apollo"
