@@ -98,15 +98,19 @@ def stream_summary(spark: SparkSession, source: str, state: str, max_files: int
     index_schema = StructType([StructField("tenant_id", LongType()), StructField("seq_range", LongType())])
 
     config_dir = f"{state}/config"
+    known_width: list[int] = []
 
     def width_of(bs: SparkSession, batch: DataFrame) -> int:
+        if known_width:
+            return known_width[0]
         try:
-            return int(bs.read.parquet(config_dir).first()["width"])
+            width = int(bs.read.parquet(config_dir).first()["width"])
         except Exception as err:  # the first batch writes it
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
-        width = chunk if chunk is not None else range_width(batch)
-        bs.createDataFrame([(width,)], "width long").write.mode("overwrite").parquet(config_dir)
+            width = chunk if chunk is not None else range_width(batch)
+            bs.createDataFrame([(width,)], "width long").write.mode("overwrite").parquet(config_dir)
+        known_width.append(width)
         return width
 
     def apply(batch: DataFrame, batch_id: int) -> None:
