@@ -1,5 +1,7 @@
 """Attendance: punch folding against a serial model, hours, check-out, leave."""
 
+# Names, e-mail addresses, phone numbers and messages in this module are made up for the test.
+
 import datetime as dt
 import random
 

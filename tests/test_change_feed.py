@@ -5,6 +5,8 @@ feeds, with a tiny seq range per chunk so the two-level running sum crosses
 many chunk boundaries.
 """
 
+# Names, e-mail addresses, phone numbers and messages in this module are made up for the test.
+
 import json
 import random
 

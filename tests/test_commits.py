@@ -1,5 +1,7 @@
 """Jobs that commit new snapshots: the written tables are consistent."""
 
+# Names, e-mail addresses, phone numbers and messages in this module are made up for the test.
+
 import datetime as dt
 import os
 

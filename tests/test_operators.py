@@ -1,5 +1,7 @@
 """Generic operators: fresh ids, top-k, snapshot merges, batch claims."""
 
+# Names, e-mail addresses, phone numbers and messages in this module are made up for the test.
+
 from pyspark.sql import functions as F
 
 from worklens.operators.ids import assign_ids, next_id

@@ -1,6 +1,8 @@
 """Report semantics on small invented tenants: empty groups, exact rounding,
 no fan-out, nested lists."""
 
+# Names, e-mail addresses, phone numbers and messages in this module are made up for the test.
+
 import datetime as dt
 
 from helpers import tables, ts

@@ -1,6 +1,8 @@
 """Rule-checked bulk changes: every rejection reason, and the batch result
 equal to applying the requests one at a time."""
 
+# Names, e-mail addresses, phone numbers and messages in this module are made up for the test.
+
 import datetime as dt
 import random
 

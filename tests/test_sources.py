@@ -1,5 +1,7 @@
 """Loading into fixed schemas and constraint checks."""
 
+# Names, e-mail addresses, phone numbers and messages in this module are made up for the test.
+
 import json
 import os
 

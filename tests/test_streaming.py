@@ -1,5 +1,7 @@
 """Streams equal their batch twins across restarts, replays and late rows."""
 
+# Names, e-mail addresses, phone numbers and messages in this module are made up for the test.
+
 import datetime as dt
 import os
 
