@@ -44,3 +44,10 @@ def test_upsert_add_and_update_rows(spark):
     got = {r["k"]: (r["name"], r["touched"]) for r in
            update_rows(stored, patches, ["k"], ["name"], touched="touched", touched_value=1).collect()}
     assert got == {1: (None, 1), 2: ("b", 0)}
+
+
+def test_cluster_conf_scales_partitions():
+    from worklens.session import cluster_conf
+    small, big = cluster_conf(1 << 20, 8), cluster_conf(100 << 40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600

@@ -5,6 +5,6 @@ change-feed driven counters for every tenant at once, written with the
 DataFrame API, Spark SQL and Structured Streaming.
 """
 
-from worklens.session import build_session, work_dir
+from worklens.session import build_session, cluster_conf, work_dir
 
-__all__ = ["build_session", "work_dir"]
+__all__ = ["build_session", "cluster_conf", "work_dir"]

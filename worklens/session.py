@@ -31,6 +31,23 @@ def build_session(master: str | None = None, app: str = "worklens", conf: dict |
     return builder.getOrCreate()
 
 
+def cluster_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle settings sized to the input for a cluster run.
+
+    The initial shuffle partition count gives each partition about
+    ``target_partition_bytes`` of input (at least two per core), and AQE
+    coalesces partitions that turn out small and splits skewed ones (a large
+    tenant) at run time.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 << 20)),
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, snapshots and streaming state.
 
