@@ -63,8 +63,11 @@ def resolve_claims(requests: DataFrame, room: DataFrame, claim_reason: str, quot
                 .withColumn("_blocked", F.lit(True)))
 
     contested = claimable.groupBy("claim").agg(F.count("*").alias("_n")).filter(F.col("_n") > 1)
-    blocked = cut_lineage(blocks(claimable))
     settled = contested.limit(1).count() == 0
+    if settled:
+        blocked = reqs.sparkSession.createDataFrame([], "seq long, _blocked boolean")
+    else:
+        blocked = cut_lineage(blocks(claimable))
     while True:
         free = (live.join(blocked, "seq", "left")
                 .filter(F.col("_blocked").isNull() & ~F.coalesce(F.col("stored_conflict"), F.lit(False))))
