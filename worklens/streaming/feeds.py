@@ -68,6 +68,43 @@ def _sums_schema() -> StructType:
                        *[StructField(f"m_{c}", LongType()) for c in COUNTERS]])
 
 
+def _range_width_state(state: str, chunk: int | None):
+    """The seq range width of a stream: given, or sized from its first
+    micro-batch and kept in ``state/config`` for every later run."""
+    config_dir = f"{state}/config"
+    known: list[int] = []
+
+    def width_of(bs: SparkSession, batch: DataFrame) -> int:
+        if known:
+            return known[0]
+        try:
+            width = int(bs.read.parquet(config_dir).first()["width"])
+        except Exception as err:  # the first batch writes it
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            width = chunk if chunk is not None else range_width(batch)
+            bs.createDataFrame([(width,)], "width long").write.mode("overwrite").parquet(config_dir)
+        known.append(width)
+        return width
+
+    return width_of
+
+
+def _log_new_changes(bs: SparkSession, batch: DataFrame, log_dir: str, batch_id: int, width: int) -> DataFrame:
+    """Log the batch's changes not logged before and return them as written.
+
+    A replayed delivery carries the same seq as the original, so only the log
+    partitions of the seq ranges present in the batch are read to find them.
+    """
+    incoming = batch.dropDuplicates(["change_id"]).withColumn("seq_range", chunk_of("seq", width))
+    ranges = [r["seq_range"] for r in incoming.select("seq_range").distinct().collect()]
+    earlier = (_read_batches(bs, log_dir, _log_schema(), before=batch_id)
+               .filter(F.col("seq_range").isin(ranges)).select("change_id"))
+    (incoming.join(earlier, "change_id", "left_anti").repartition("seq_range").write.mode("overwrite")
+     .partitionBy("seq_range").parquet(f"{log_dir}/batch={batch_id}"))
+    return bs.read.schema(_log_schema()).parquet(f"{log_dir}/batch={batch_id}")
+
+
 def stream_summary(spark: SparkSession, source: str, state: str, max_files: int | None = None,
                    chunk: int | None = None) -> DataFrame:
     """Keep the per-tenant counters current from a change-feed landing folder.
@@ -97,32 +134,12 @@ def stream_summary(spark: SparkSession, source: str, state: str, max_files: int
     firsts_schema = StructType([StructField("tenant_id", LongType()), StructField("first_seq", LongType())])
     index_schema = StructType([StructField("tenant_id", LongType()), StructField("seq_range", LongType())])
 
-    config_dir = f"{state}/config"
-    known_width: list[int] = []
-
-    def width_of(bs: SparkSession, batch: DataFrame) -> int:
-        if known_width:
-            return known_width[0]
-        try:
-            width = int(bs.read.parquet(config_dir).first()["width"])
-        except Exception as err:  # the first batch writes it
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            width = chunk if chunk is not None else range_width(batch)
-            bs.createDataFrame([(width,)], "width long").write.mode("overwrite").parquet(config_dir)
-        known_width.append(width)
-        return width
+    width_of = _range_width_state(state, chunk)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
         chunk = width_of(bs, batch)
-        incoming = batch.dropDuplicates(["change_id"]).withColumn("seq_range", chunk_of("seq", chunk))
-        ranges = [r["seq_range"] for r in incoming.select("seq_range").distinct().collect()]
-        earlier = (_read_batches(bs, log_dir, _log_schema(), before=batch_id)
-                   .filter(F.col("seq_range").isin(ranges)).select("change_id"))
-        (incoming.join(earlier, "change_id", "left_anti").repartition("seq_range").write.mode("overwrite")
-         .partitionBy("seq_range").parquet(f"{log_dir}/batch={batch_id}"))
-        new = bs.read.schema(_log_schema()).parquet(f"{log_dir}/batch={batch_id}")
+        new = _log_new_changes(bs, batch, log_dir, batch_id, chunk)
 
         known = (_read_batches(bs, firsts_dir, firsts_schema, before=batch_id)
                  .groupBy("tenant_id").agg(F.min("first_seq").alias("old_first")))
@@ -169,22 +186,19 @@ def stream_activity(spark: SparkSession, source: str, state: str, t: Tables,
                     max_files: int | None = None) -> dict[str, DataFrame]:
     """Append audit rows and notifications as the change feed streams in.
 
-    Per micro-batch, changes are de-duplicated against everything already
-    logged, turned into audit rows and notifications (joined to the static
-    teams, memberships and users of ``t``) and written to two
-    batch-partitioned sinks.
+    Per micro-batch, changes are de-duplicated against the log (reading only
+    the seq ranges the batch touches), turned into audit rows and
+    notifications (joined to the static teams, memberships and users of
+    ``t``) and written to two batch-partitioned sinks.
     Returns the contents of both sinks.
     """
     log_dir, audit_dir, notes_dir = f"{state}/log", f"{state}/audit", f"{state}/notifications"
     change_schema = schema_of("changes")
+    width_of = _range_width_state(state, None)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
-        earlier = _read_batches(bs, log_dir, change_schema, before=batch_id)
-        new = (batch.dropDuplicates(["change_id"])
-               .join(earlier.select("change_id"), "change_id", "left_anti"))
-        _write_batch(new, log_dir, batch_id)
-        fresh = bs.read.schema(change_schema).parquet(f"{log_dir}/batch={batch_id}")
+        fresh = _log_new_changes(bs, batch, log_dir, batch_id, width_of(bs, batch)).drop("seq_range")
         _write_batch(audit_from_changes(fresh), audit_dir, batch_id)
         _write_batch(notifications_from_changes(t, fresh), notes_dir, batch_id)
 
