@@ -44,6 +44,7 @@ def _bills_appended(t, created_at: dt.datetime):
 
 
 def tenant_usage(spark, data_dir):
+    """All-time task count and active users per tenant: the inputs of usage billing."""
     return billing.tenant_usage(_t(spark, data_dir))
 
 
@@ -64,6 +65,7 @@ def metrics_billing_run(spark, data_dir):
 
 
 def billing_history(spark, data_dir):
+    """Each tenant's twelve most recent bills, newest period first."""
     return billing.billing_history(_t(spark, data_dir), 12)
 
 
@@ -94,70 +96,87 @@ def subscription_expiry_check(spark, data_dir):
 
 
 def expiry_alerts(spark, data_dir):
+    """Tenants needing a subscription banner: expired, or ending within three or seven days."""
     return billing.expiry_alerts(billing.subscription_expiry_check(_t(spark, data_dir), CHECK_TIME, "UTC"))
 
 
 def subscription_overview(spark, data_dir):
+    """Per tenant: displayed plan, subscription period, status and plan limits."""
     return billing.subscription_overview(_t(spark, data_dir))
 
 
 def employee_directory(spark, data_dir):
+    """Each tenant's people of every role with their teams, one row per membership."""
     return directory.employee_directory(_t(spark, data_dir))
 
 
 def member_directory(spark, data_dir):
+    """All users of all tenants with name, e-mail and role."""
     return directory.member_directory(_t(spark, data_dir))
 
 
 def user_profiles(spark, data_dir):
+    """Each user's profile with role, organisation name and plan."""
     return directory.user_profiles(_t(spark, data_dir))
 
 
 def messages_with_replies(spark, data_dir):
+    """Chat messages with sender names and quoted parents, deleted text masked."""
     return directory.messages_with_replies(_t(spark, data_dir))
 
 
 def visible_tasks(spark, data_dir):
+    """Which tasks each user may see in their task list, by role."""
     return directory.visible_tasks(_t(spark, data_dir))
 
 
 def search_organisations(spark, data_dir):
+    """Organisations on the pro plan whose name contains 'lab', any case."""
     return directory.search_organisations(_t(spark, data_dir), "pro", "LAB")
 
 
 def attendance_today(spark, data_dir):
+    """Each attendance row of the roster day."""
     return directory.attendance_today(_t(spark, data_dir), ROSTER_DAY)
 
 
 def unassigned_tasks(spark, data_dir):
+    """Per assigner, the tasks without an assignee, with project names."""
     return directory.unassigned_tasks(_t(spark, data_dir))
 
 
 def project_directory(spark, data_dir):
+    """All projects across tenants with their headline columns."""
     return directory.project_directory(_t(spark, data_dir))
 
 
 def tenant_tasks(spark, data_dir):
+    """All tasks of each tenant with their project names."""
     return directory.tenant_tasks(_t(spark, data_dir))
 
 
 def manager_tasks(spark, data_dir):
+    """Per assigner, their high-priority tasks with project and assignee names."""
     return directory.manager_tasks(_t(spark, data_dir), priority="high")
 
 
 def employee_tasks(spark, data_dir):
+    """Per assignee, their tasks with project name and the assigner's name."""
     return directory.employee_tasks(_t(spark, data_dir))
 
 
 def org_attendance_roster(spark, data_dir):
+    """Every user with role and team against attendance in the last seven days."""
     return attendance.org_attendance_roster(_t(spark, data_dir), "7days", ROSTER_DAY)
 
 
 def team_attendance_roster(spark, data_dir):
+    """Per team, every member against attendance in the last seven days."""
     return attendance.team_attendance_roster(_t(spark, data_dir), "7days", ROSTER_DAY)
 
 
 def work_hours(spark, data_dir):
+    """Hours worked on each attendance row."""
     return attendance.work_hours(_t(spark, data_dir))
 
 
@@ -200,6 +219,7 @@ def notifications_from_changes(spark, data_dir):
 
 
 def tenant_summary(spark, data_dir):
+    """Summary counters rebuilt from the tables, flagged where the feed-kept ones drifted."""
     t = _t(spark, data_dir)
     return reports.tenant_summary(t, changes.summary_from_changes(t.changes))
 
@@ -222,39 +242,48 @@ def load_and_validate(spark, data_dir):
 
 
 def team_completion(spark, data_dir):
+    """Per team, each employee member's task counts and completion percentage."""
     return reports.team_completion(_t(spark, data_dir))
 
 
 def top_employees(spark, data_dir):
+    """Per tenant, the five assignees with the most completed tasks."""
     return reports.top_employees(_t(spark, data_dir), 5)
 
 
 def attendance_history(spark, data_dir):
+    """Per user, the last seven attendance rows."""
     return feeds.attendance_history(_t(spark, data_dir), 7)
 
 
 def notification_feed(spark, data_dir):
+    """Per user, the fifty newest notifications."""
     return feeds.notification_feed(_t(spark, data_dir), 50)
 
 
 def chat_feed(spark, data_dir):
+    """Per team member, the first fifty messages of their team."""
     return feeds.chat_feed(_t(spark, data_dir), 50)
 
 
 def tenant_metrics(spark, data_dir):
+    """Monthly per-tenant snapshots from 2023-01 to 2024-12."""
     return metrics.tenant_metrics(_t(spark, data_dir), *METRIC_MONTHS)
 
 
 def latest_metrics(spark, data_dir):
+    """Per tenant, its newest monthly snapshot."""
     return metrics.latest_metrics(metrics.tenant_metrics(_t(spark, data_dir), *METRIC_MONTHS))
 
 
 def monthly_reports(spark, data_dir):
+    """Per tenant and month: task total, active projects and completion rate."""
     t = _t(spark, data_dir)
     return metrics.monthly_reports(t, metrics.tenant_metrics(t, *METRIC_MONTHS))
 
 
 def user_performance(spark, data_dir):
+    """Per assignee and month of completion: tasks completed and mean days taken."""
     return metrics.user_performance(_t(spark, data_dir))
 
 
@@ -281,38 +310,47 @@ def owner_organisations_report(spark, data_dir):
 
 
 def platform_kpis(spark, data_dir):
+    """One row of platform totals for the owner."""
     t = _t(spark, data_dir)
     return reports.platform_kpis(t, reports.owner_organisations_report(t))
 
 
 def plan_distribution(spark, data_dir):
+    """Organisations per plan, standard plans always shown."""
     return reports.plan_distribution(_t(spark, data_dir))
 
 
 def organisation_details(spark, data_dir):
+    """Organisation cards with nested member and project lists."""
     t = _t(spark, data_dir)
     return reports.organisation_details(t, reports.owner_organisations_report(t))
 
 
 def project_progress(spark, data_dir):
+    """Each project with its team and total and completed task counts."""
     return reports.project_progress(_t(spark, data_dir))
 
 
 def manager_project_progress(spark, data_dir):
+    """Per manager, the projects of the team they lead, with task counts."""
     return reports.manager_project_progress(_t(spark, data_dir))
 
 
 def team_sizes(spark, data_dir):
+    """Each team with its manager's name and member count."""
     return reports.team_sizes(_t(spark, data_dir))
 
 
 def project_status_counts(spark, data_dir):
+    """Projects per tenant and status."""
     return reports.project_status_counts(_t(spark, data_dir))
 
 
 def task_status_counts(spark, data_dir):
+    """Tasks per tenant and status."""
     return reports.task_status_counts(_t(spark, data_dir))
 
 
 def team_workload(spark, data_dir):
+    """Per team, each employee member's task load, with the manager's name and e-mail."""
     return reports.team_workload(_t(spark, data_dir))
