@@ -385,3 +385,57 @@ def delete_tasks(t, requests: DataFrame) -> dict[str, DataFrame]:
         F.lit(None).cast(FEED_IMAGE).alias("after"), F.col("task_id").alias("_order"))
     return {"outcomes": outcomes, "tasks": t.tasks.join(gone.select("task_id"), "task_id", "left_anti"),
             "changes": feed}
+
+
+SUMMARY_FROM_CHANGES_SQL = """
+WITH ch AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY change_id ORDER BY seq) AS rn FROM changes)
+            WHERE rn = 1),
+firsts AS (SELECT tenant_id, MIN(seq) AS first_seq FROM ch WHERE op = 'insert' GROUP BY tenant_id),
+d AS (
+  SELECT ch.tenant_id, ch.seq,
+       (CASE WHEN entity = 'project' AND op = 'insert' THEN 1 WHEN entity = 'project' AND op = 'delete' THEN -1
+             ELSE 0 END) AS d_total_projects,
+       (CASE WHEN entity = 'project' AND op = 'insert' AND after.status = 'active' THEN 1
+             WHEN entity = 'project' AND op = 'delete' AND before.status = 'active' THEN -1 ELSE 0 END)
+         AS d_active_projects,
+       (CASE WHEN entity = 'task' AND op = 'insert' THEN 1 WHEN entity = 'task' AND op = 'delete' THEN -1
+             ELSE 0 END) AS d_total_tasks,
+       (CASE WHEN entity = 'task' AND op = 'insert' AND after.status = 'completed' THEN 1 ELSE 0 END)
+         - (CASE WHEN entity = 'task' AND op = 'delete' AND before.status = 'completed' THEN 1 ELSE 0 END)
+         + (CASE WHEN entity = 'task' AND op = 'update' AND before.status IS DISTINCT FROM after.status
+                      AND after.status = 'completed' THEN 1 ELSE 0 END)
+         - (CASE WHEN entity = 'task' AND op = 'update' AND before.status IS DISTINCT FROM after.status
+                      AND before.status = 'completed' THEN 1 ELSE 0 END) AS d_completed_tasks,
+       (CASE WHEN entity = 'task' AND op = 'insert' AND after.status = 'pending' THEN 1 ELSE 0 END)
+         - (CASE WHEN entity = 'task' AND op = 'delete' AND before.status = 'pending' THEN 1 ELSE 0 END)
+         + (CASE WHEN entity = 'task' AND op = 'update' AND before.status IS DISTINCT FROM after.status
+                      AND after.status = 'pending' THEN 1 ELSE 0 END)
+         - (CASE WHEN entity = 'task' AND op = 'update' AND before.status IS DISTINCT FROM after.status
+                      AND before.status = 'pending' THEN 1 ELSE 0 END) AS d_pending_tasks,
+       (CASE WHEN entity = 'task' AND op = 'insert' AND after.status = 'in_progress' THEN 1 ELSE 0 END)
+         - (CASE WHEN entity = 'task' AND op = 'delete' AND before.status = 'in_progress' THEN 1 ELSE 0 END)
+         + (CASE WHEN entity = 'task' AND op = 'update' AND before.status IS DISTINCT FROM after.status
+                      AND after.status = 'in_progress' THEN 1 ELSE 0 END)
+         - (CASE WHEN entity = 'task' AND op = 'update' AND before.status IS DISTINCT FROM after.status
+                      AND before.status = 'in_progress' THEN 1 ELSE 0 END) AS d_inprogress_tasks,
+       entity = 'project' AND op = 'delete' AS f_project,
+       entity = 'task' AND op = 'delete' AS f_task
+  FROM ch JOIN firsts USING (tenant_id) WHERE ch.seq >= firsts.first_seq),
+s AS (
+  SELECT d.*,
+         SUM(d_total_projects) OVER w AS s_total_projects,
+         SUM(d_active_projects) OVER w AS s_active_projects,
+         SUM(d_total_tasks) OVER w AS s_total_tasks,
+         SUM(d_completed_tasks) OVER w AS s_completed_tasks,
+         SUM(d_pending_tasks) OVER w AS s_pending_tasks,
+         SUM(d_inprogress_tasks) OVER w AS s_inprogress_tasks
+  FROM d WINDOW w AS (PARTITION BY tenant_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT tenant_id,
+       CAST(SUM(d_total_projects) - LEAST(0, COALESCE(MIN(CASE WHEN f_project THEN s_total_projects END), 0)) AS BIGINT) AS total_projects,
+       CAST(SUM(d_active_projects) - LEAST(0, COALESCE(MIN(CASE WHEN f_project THEN s_active_projects END), 0)) AS BIGINT) AS active_projects,
+       CAST(SUM(d_total_tasks) - LEAST(0, COALESCE(MIN(CASE WHEN f_task THEN s_total_tasks END), 0)) AS BIGINT) AS total_tasks,
+       CAST(SUM(d_completed_tasks) - LEAST(0, COALESCE(MIN(CASE WHEN f_task THEN s_completed_tasks END), 0)) AS BIGINT) AS completed_tasks,
+       CAST(SUM(d_pending_tasks) - LEAST(0, COALESCE(MIN(CASE WHEN f_task THEN s_pending_tasks END), 0)) AS BIGINT) AS pending_tasks,
+       CAST(SUM(d_inprogress_tasks) - LEAST(0, COALESCE(MIN(CASE WHEN f_task THEN s_inprogress_tasks END), 0)) AS BIGINT) AS inprogress_tasks
+FROM s GROUP BY tenant_id
+"""

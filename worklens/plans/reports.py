@@ -395,3 +395,31 @@ def tenant_summary(t, maintained: DataFrame) -> DataFrame:
     for name in counters:
         differs = differs | ~F.col(name).eqNullSafe(F.col(f"_m_{name}"))
     return joined.select("tenant_id", *counters, "total_teams", "total_employees", differs.alias("drifted"))
+
+
+TENANT_SUMMARY_SQL_TEMPLATE = """
+WITH m AS ({maintained}),
+p AS (SELECT tenant_id, COUNT(*) AS total, SUM(CASE WHEN status = 'active' THEN 1 ELSE 0 END) AS active
+      FROM projects GROUP BY tenant_id),
+k AS (SELECT p.tenant_id, COUNT(*) AS total,
+             SUM(CASE WHEN k.status = 'completed' THEN 1 ELSE 0 END) AS done,
+             SUM(CASE WHEN k.status = 'pending' THEN 1 ELSE 0 END) AS pend,
+             SUM(CASE WHEN k.status = 'in_progress' THEN 1 ELSE 0 END) AS prog
+      FROM tasks k JOIN projects p USING (project_id) GROUP BY p.tenant_id),
+tm AS (SELECT tenant_id, COUNT(*) AS n FROM teams GROUP BY tenant_id),
+e AS (SELECT tenant_id, COUNT(*) AS n FROM users WHERE role_id = 3 GROUP BY tenant_id),
+r AS (
+  SELECT t.tenant_id, CAST(COALESCE(p.total, 0) AS BIGINT) AS total_projects,
+         CAST(COALESCE(p.active, 0) AS BIGINT) AS active_projects, CAST(COALESCE(k.total, 0) AS BIGINT) AS total_tasks,
+         CAST(COALESCE(k.done, 0) AS BIGINT) AS completed_tasks, CAST(COALESCE(k.pend, 0) AS BIGINT) AS pending_tasks,
+         CAST(COALESCE(k.prog, 0) AS BIGINT) AS inprogress_tasks, CAST(COALESCE(tm.n, 0) AS BIGINT) AS total_teams,
+         CAST(COALESCE(e.n, 0) AS BIGINT) AS total_employees
+  FROM tenants t LEFT JOIN p USING (tenant_id) LEFT JOIN k USING (tenant_id) LEFT JOIN tm USING (tenant_id)
+  LEFT JOIN e USING (tenant_id))
+SELECT r.*,
+       m.tenant_id IS NULL OR m.total_projects IS DISTINCT FROM r.total_projects
+       OR m.active_projects IS DISTINCT FROM r.active_projects OR m.total_tasks IS DISTINCT FROM r.total_tasks
+       OR m.completed_tasks IS DISTINCT FROM r.completed_tasks OR m.pending_tasks IS DISTINCT FROM r.pending_tasks
+       OR m.inprogress_tasks IS DISTINCT FROM r.inprogress_tasks AS drifted
+FROM r LEFT JOIN m USING (tenant_id)
+"""
