@@ -199,6 +199,11 @@ REFERENCES = {
 _CACHE: dict[str, StructType] = {}
 
 
+def first_column(table: str) -> str:
+    """Name of a table's first column (its key), without needing a session."""
+    return TABLE_DDL[table].split(" ", 1)[0]
+
+
 def schema_of(table: str) -> StructType:
     """The fixed StructType of a table."""
     if table not in _CACHE:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import address_key
-from worklens.sources.schemas import DOMAINS, NOT_NULL, REFERENCES, TABLE_DDL, schema_of
+from worklens.sources.schemas import DOMAINS, NOT_NULL, REFERENCES, TABLE_DDL, first_column, schema_of
 
 VALIDATED = ["tenants", "users", "subscriptions", "billing_summary", "teams", "team_members", "projects", "tasks",
              "attendance", "team_messages", "notifications"]
@@ -112,3 +112,46 @@ def write_validated(t, violations: DataFrame, out: str, tables: list[str] | None
          .withColumn("quarantined", F.coalesce(F.col("quarantined"), F.lit(False))).drop("_row_key")
          .write.mode("errorifexists").partitionBy("quarantined").parquet(f"{out}/tables/{table}"))
     return written
+
+
+def _sql_key(table: str) -> str:
+    if table == "team_members":
+        return "concat_ws(':', CAST(team_id AS VARCHAR), CAST(employee_id AS VARCHAR))"
+    return f"CAST({first_column(table)} AS VARCHAR)"
+
+
+def _sql_literal(value) -> str:
+    return str(value) if isinstance(value, int) else "'" + str(value).replace("'", "''") + "'"
+
+
+def violations_sql(tables: list[str] | None = None) -> str:
+    """The same rules as one SQL statement (a UNION of one SELECT per rule),
+    over views named after the tables."""
+    parts = []
+    for table in tables or VALIDATED:
+        key = _sql_key(table)
+        head = f"SELECT '{table}' AS \"table\", '{{rule}}' AS rule, '{{column}}' AS \"column\", {key} AS row_key FROM {table}"
+        for col in NOT_NULL.get(table, []):
+            parts.append(head.format(rule="not_null", column=col) + f" WHERE {col} IS NULL")
+        uniques = [("team_id:employee_id", ["team_id", "employee_id"])] if table == "team_members" else \
+            [(first_column(table), [first_column(table)])]
+        if table == "attendance":
+            uniques.append(("tenant_id:user_id:date", ["tenant_id", "user_id", "date"]))
+        if table == "users":
+            uniques.append(("email", ["lower(rtrim(email))"]))
+        for column, exprs in uniques:
+            cols = ", ".join(exprs)
+            present = " AND ".join(f"{e} IS NOT NULL" for e in exprs)
+            parts.append(head.format(rule="duplicate", column=column)
+                         + f" WHERE ({cols}) IN (SELECT ({cols}) FROM {table} WHERE {present}"
+                         + f" GROUP BY {cols} HAVING COUNT(*) > 1)")
+        for (tab, col), values in DOMAINS.items():
+            if tab == table:
+                allowed = ", ".join(_sql_literal(v) for v in values)
+                parts.append(head.format(rule="enum", column=col) + f" WHERE {col} IS NOT NULL AND {col} NOT IN ({allowed})")
+        for (tab, col), (parent, pkey) in REFERENCES.items():
+            if tab == table:
+                parts.append(head.format(rule="reference", column=col)
+                             + f" WHERE {col} IS NOT NULL AND {col} NOT IN"
+                             + f" (SELECT {pkey} FROM {parent} WHERE {pkey} IS NOT NULL)")
+    return "\nUNION\n".join(parts)
