@@ -20,10 +20,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """The rows after a round trip through the shared folder.
 
     Later steps read the files, so a lost executor costs no recomputation of
-    earlier steps.
+    earlier steps. There are at most four files a core, which saves a task for
+    each of many small shuffle partitions.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
