@@ -163,7 +163,7 @@ def test_notifications(spark):
     assert json.loads(out[(3, "task_assigned")]["data"]) == {"task_id": 20, "project_id": 10}
     assert out[(4, "new_task")]["user_id"] == 5
     assert out[(5, "task_completed")]["user_id"] == 90
-    assert out[(5, "task_completed")]["message"] == 'Ana Lee completed "Ship".'
+    assert out[(5, "task_completed")]["message"] == 'Task finished in your team: Ship'
 
 
 def test_delete_teams_and_tasks_cascade(spark):

@@ -197,6 +197,17 @@ def apply_change_feed(spark, data_dir):
                   changes.summary_from_changes(_t(spark, data_dir).changes))
 
 
+def task_status_times(spark, data_dir):
+    """Time in each status per task, up to the run date."""
+    as_of = dt.datetime.combine(RUN_DATE, dt.time(), dt.timezone.utc)
+    return changes.task_status_times(_t(spark, data_dir).changes, as_of)
+
+
+def reconcile_billing(spark, data_dir):
+    """Missing and repeated bills up to the month that closes."""
+    return billing.reconcile_billing(_t(spark, data_dir), CLOSE_MONTH)
+
+
 def audit_from_changes(spark, data_dir):
     """Audit rows from the feed, and the same rows with fresh ids to append
     to the activity log."""

@@ -214,14 +214,17 @@ def leave_calendar(t, leave: DataFrame) -> DataFrame:
     total_days counts calendar days with both ends included. Each approved
     request becomes one row per day (an explode of the date range, then an
     equi-join, instead of a range join); a stored attendance row for the same
-    user and date wins, so those days are left out.
+    user and date wins, so those days are left out. A day that several requests
+    cover appears once, under the lowest request id.
     """
     approved = leave.filter(F.col("status") == "approved").withColumn(
         "total_days", (F.datediff("end_date", "start_date") + 1).cast("decimal(4,1)"))
     days = approved.select("id", "tenant_id", "user_id", "total_days",
                            F.explode(F.sequence("start_date", "end_date")).alias("date"))
     stored = t.attendance.select("user_id", "date")
-    return (days.join(stored, ["user_id", "date"], "left_anti")
+    once = days.groupBy("tenant_id", "user_id", "date").agg(F.min(F.struct("id", "total_days")).alias("first")).select(
+        "tenant_id", "user_id", "date", "first.*")
+    return (once.join(stored, ["user_id", "date"], "left_anti")
             .select(F.col("id").alias("leave_id"), "tenant_id", "user_id", "date", "total_days",
                     F.lit("on_leave").alias("status")))
 

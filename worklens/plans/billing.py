@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.functions.columns import ADMIN, first_reason, lookup, month_label, utc_date
+from worklens.functions.columns import ADMIN, empty_as_null, first_reason, lookup, month_label, utc_date
 from worklens.functions.rates import (
     CYCLE_MONTHS, PLAN_CHANGE_PRICE, PLANS, PROJECT_LIMIT, USER_LIMIT, base_charge,
     display_limit, renewal_days, usage_charge,
@@ -365,13 +365,14 @@ def change_plans(t, requests: DataFrame) -> DataFrame:
     """Apply plan changes (seq, ts, tenant_id, actor_id, plan, billing_cycle).
 
     Unknown plans are rejected (bad_plan), as are requests from non-admins
-    (not_admin). The last accepted request per tenant sets its plan and cycle.
+    (not_admin). The last accepted request per tenant sets its plan; the
+    cycle (monthly if missing or empty) only prices the bill.
     The first accepted request of a month issues a pending bill priced by the
     cycle (an unknown cycle costs 0 for one month) unless the tenant already
     has a bill for that month. Returns one row per request with the new
     bill's id, period bounds and amount where one is issued.
     """
-    req = _actor_roles(t, requests).withColumn("cycle", F.coalesce(F.col("billing_cycle"), F.lit("monthly")))
+    req = _actor_roles(t, requests).withColumn("cycle", F.coalesce(empty_as_null("billing_cycle"), F.lit("monthly")))
     req = req.withColumn("reason", first_reason(
         (F.col("actor_role").isNull() | (F.col("actor_role") != ADMIN), "not_admin"),
         (F.col("plan").isNull() | ~F.col("plan").isin(PLANS), "bad_plan"),
@@ -396,11 +397,43 @@ def change_plans(t, requests: DataFrame) -> DataFrame:
 
 
 def plans_after_changes(t, outcomes: DataFrame) -> DataFrame:
-    """tenants with each tenant's last accepted plan and cycle applied."""
+    """tenants with each tenant's last accepted plan applied."""
     last = (outcomes.filter(F.col("reason").isNull()).groupBy("tenant_id")
-            .agg(F.max_by(F.struct("plan", "cycle"), F.col("seq")).alias("_c")))
+            .agg(F.max_by("plan", "seq").alias("_plan")))
     ten = t.tenants.join(last, "tenant_id", "left")
     return ten.select(*[
-        F.coalesce(F.col("_c.plan"), F.col("plan")).alias("plan") if c == "plan" else
-        F.coalesce(F.col("_c.cycle"), F.col("billing_cycle")).alias("billing_cycle") if c == "billing_cycle" else
-        F.col(c) for c in t.tenants.columns])
+        F.coalesce("_plan", "plan").alias("plan") if c == "plan" else F.col(c) for c in t.tenants.columns])
+
+
+def reconcile_billing(t, last_month: str) -> DataFrame:
+    """Months in which an organisation has no bill, or more than one.
+
+    Each tenant should have one bill a month from the month of its creation to
+    ``last_month`` (YYYY-MM). Repeated bills count in any month, also for a
+    tenant that no longer exists. ``excess`` is what the bills after the first
+    one (lowest id) charge.
+    """
+    first, last = F.trunc("created_at", "month"), F.to_date(F.lit(f"{last_month}-01"))
+    due = t.tenants.filter(first <= last).select(
+        "tenant_id", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month")).select(
+        "tenant_id", F.date_format("month", "yyyy-MM").alias("billing_period"), F.lit(True).alias("due"))
+    issued = t.billing_summary.groupBy("tenant_id", "billing_period").agg(
+        F.count("*").alias("bills"), F.sum("total_due").alias("total_due"), F.min_by("total_due", "id").alias("first_due"))
+    money = lambda amount: F.coalesce(amount, F.lit(0)).cast("decimal(18,2)")
+    return (due.join(issued, ["tenant_id", "billing_period"], "full").filter("bills is null or bills > 1")
+            .select("tenant_id", "billing_period", F.when(F.col("bills").isNull(), "missing").otherwise("repeated").alias("issue"),
+                    F.coalesce("bills", F.lit(0)).cast("long").alias("bills"), money(F.col("total_due")).alias("total_due"),
+                    money(F.col("total_due") - F.col("first_due")).alias("excess")))
+
+
+RECONCILE_BILLING_SQL = """
+WITH due AS (SELECT tenant_id, strftime(unnest(generate_series(
+         date_trunc('month', created_at AT TIME ZONE 'UTC'), TIMESTAMP '{last_month}-01', INTERVAL 1 MONTH)), '%Y-%m') AS billing_period
+       FROM tenants),
+issued AS (SELECT tenant_id, billing_period, count(*) AS bills, sum(total_due) AS total_due, min_by(total_due, id) AS first_due
+       FROM billing_summary GROUP BY ALL)
+SELECT tenant_id, billing_period, CASE WHEN bills IS NULL THEN 'missing' ELSE 'repeated' END AS issue,
+       COALESCE(bills, 0) AS bills, CAST(COALESCE(total_due, 0) AS DECIMAL(18,2)) AS total_due,
+       CAST(COALESCE(total_due - first_due, 0) AS DECIMAL(18,2)) AS excess
+FROM due FULL JOIN issued USING (tenant_id, billing_period) WHERE bills IS NULL OR bills > 1
+"""

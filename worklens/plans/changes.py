@@ -7,10 +7,11 @@ changes apply in ``seq`` order.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worklens.functions.columns import full_name
 from worklens.operators.ids import assign_ids, next_id
 
 COUNTERS = ["total_projects", "active_projects", "total_tasks", "completed_tasks", "pending_tasks",
@@ -191,6 +192,18 @@ WHERE (op = 'insert' AND entity IN ('project', 'task'))
 """
 
 
+#: How the message of each kind of notification starts; the name of the task or project follows.
+MESSAGE_STARTS = {
+    "new_project": "New project for your team", "task_assigned": "New task for you",
+    "new_task": "Task handed to you", "task_completed": "Task finished in your team",
+}
+
+
+def notification_message(kind: str, name: Column) -> Column:
+    """The message of a notification about a task or project."""
+    return F.concat(F.lit(f"{MESSAGE_STARTS[kind]}: "), name)
+
+
 def notifications_from_changes(t, changes: DataFrame) -> DataFrame:
     """Notifications the service sends for project and task changes.
 
@@ -208,34 +221,29 @@ def notifications_from_changes(t, changes: DataFrame) -> DataFrame:
     new_project = (ch.filter((ent == "project") & (op == "insert") & F.col(f"{a}.team_id").isNotNull())
                    .join(teams, F.col(f"{a}.team_id") == F.col("team_id"))
                    .select("change_id", F.col("manager_id").alias("user_id"), F.lit("new_project").alias("type"),
-                           F.concat(F.lit('Your team "'), F.col("team_name"),
-                                    F.lit('" has been assigned to a new project: "'), F.col(f"{a}.name"),
-                                    F.lit('".')).alias("message"),
+                           notification_message("new_project", F.col(f"{a}.name")).alias("message"),
                            F.to_json(F.struct(F.col(f"{a}.project_id").alias("project_id"))).alias("data"),
                            F.col("ts").alias("created_at")))
     assigned = (ch.filter((ent == "task") & (op == "insert") & F.col(f"{a}.assigned_to").isNotNull())
                 .select("change_id", F.col(f"{a}.assigned_to").alias("user_id"), F.lit("task_assigned").alias("type"),
-                        F.concat(F.lit('You have been assigned: "'), F.col(f"{a}.name"), F.lit('".')).alias("message"),
+                        notification_message("task_assigned", F.col(f"{a}.name")).alias("message"),
                         F.to_json(F.struct(F.col(f"{a}.task_id").alias("task_id"),
                                            F.col(f"{a}.project_id").alias("project_id"))).alias("data"),
                         F.col("ts").alias("created_at")))
     reassigned = (ch.filter((ent == "task") & (op == "update") & F.col(f"{a}.assigned_to").isNotNull()
                             & ~F.col(f"{a}.assigned_to").eqNullSafe(F.col("before.assigned_to")))
                   .select("change_id", F.col(f"{a}.assigned_to").alias("user_id"), F.lit("new_task").alias("type"),
-                          F.concat(F.lit('You have been assigned a new task: "'), F.col(f"{a}.name"),
-                                   F.lit('".')).alias("message"),
+                          notification_message("new_task", F.col(f"{a}.name")).alias("message"),
                           F.to_json(F.struct(F.col(f"{a}.task_id").alias("task_id"))).alias("data"),
                           F.col("ts").alias("created_at")))
     own_team = t.team_members.groupBy("employee_id").agg(F.min("team_id").alias("team_id"))
-    names = t.users.select(F.col("user_id").alias("employee_id"), full_name().alias("employee_name"))
     completed = (ch.filter((ent == "task") & (op == "update") & (F.col(f"{a}.status") == "completed")
                            & ~F.col("before.status").eqNullSafe(F.lit("completed"))
                            & F.col(f"{a}.assigned_to").isNotNull())
                  .withColumn("employee_id", F.col(f"{a}.assigned_to"))
-                 .join(own_team, "employee_id").join(teams, "team_id").join(names, "employee_id", "left")
+                 .join(own_team, "employee_id").join(teams, "team_id")
                  .select("change_id", F.col("manager_id").alias("user_id"), F.lit("task_completed").alias("type"),
-                         F.concat(F.coalesce(F.col("employee_name"), F.lit("A team member")), F.lit(' completed "'),
-                                  F.col(f"{a}.name"), F.lit('".')).alias("message"),
+                         notification_message("task_completed", F.col(f"{a}.name")).alias("message"),
                          F.to_json(F.struct(F.col(f"{a}.task_id").alias("task_id"))).alias("data"),
                          F.col("ts").alias("created_at")))
     title = F.col("type")
@@ -251,26 +259,25 @@ WITH ch AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY change_id O
             WHERE rn = 1),
 own AS (SELECT employee_id, MIN(team_id) AS team_id FROM team_members GROUP BY employee_id)
 SELECT change_id, tm.manager_id AS user_id, 'new_project' AS type, 'New Project Assigned' AS title,
-       'Your team "' || tm.team_name || '" has been assigned to a new project: "' || after.name || '".' AS message,
+       'New project for your team: ' || after.name AS message,
        '{{"project_id":' || after.project_id || '}}' AS data, ts AS created_at
 FROM ch JOIN teams tm ON tm.team_id = after.team_id
 WHERE entity = 'project' AND op = 'insert' AND after.team_id IS NOT NULL AND tm.manager_id IS NOT NULL
 UNION ALL
 SELECT change_id, after.assigned_to, 'task_assigned', 'New Task Assigned',
-       'You have been assigned: "' || after.name || '".',
+       'New task for you: ' || after.name,
        '{{"task_id":' || after.task_id || ',"project_id":' || after.project_id || '}}', ts
 FROM ch WHERE entity = 'task' AND op = 'insert' AND after.assigned_to IS NOT NULL
 UNION ALL
 SELECT change_id, after.assigned_to, 'new_task', 'New Task Assigned',
-       'You have been assigned a new task: "' || after.name || '".', '{{"task_id":' || after.task_id || '}}', ts
+       'Task handed to you: ' || after.name, '{{"task_id":' || after.task_id || '}}', ts
 FROM ch WHERE entity = 'task' AND op = 'update' AND after.assigned_to IS NOT NULL
   AND after.assigned_to IS DISTINCT FROM before.assigned_to
 UNION ALL
 SELECT ch.change_id, tm.manager_id, 'task_completed', 'Task Completed',
-       COALESCE(u.first_name || ' ' || u.last_name, 'A team member') || ' completed "' || ch.after.name || '".',
+       'Task finished in your team: ' || ch.after.name,
        '{{"task_id":' || ch.after.task_id || '}}', ch.ts
 FROM ch JOIN own ON own.employee_id = ch.after.assigned_to JOIN teams tm ON tm.team_id = own.team_id
-LEFT JOIN users u ON u.user_id = ch.after.assigned_to
 WHERE ch.entity = 'task' AND ch.op = 'update' AND ch.after.status = 'completed'
   AND ch.before.status IS DISTINCT FROM 'completed' AND ch.after.assigned_to IS NOT NULL AND tm.manager_id IS NOT NULL
 """
@@ -439,3 +446,34 @@ SELECT tenant_id,
        CAST(SUM(d_inprogress_tasks) - LEAST(0, COALESCE(MIN(CASE WHEN f_task THEN s_inprogress_tasks END), 0)) AS BIGINT) AS inprogress_tasks
 FROM s GROUP BY tenant_id
 """
+
+
+def task_status_times(changes: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Hours that each task spent in each status, and how often it entered it.
+
+    A task has a status from the change that gave it until its next change, or
+    ``as_of``. Deleting a task, or a NULL status, leaves it without one.
+    """
+    task = F.coalesce("after.task_id", "before.task_id")
+    along = Window.partitionBy("task_id").orderBy("seq", "change_id")
+    steps = (
+        distinct_changes(changes).filter((F.col("entity") == "task") & (F.col("ts") < F.lit(as_of)))
+        .select("change_id", "seq", "ts", task.alias("task_id"), F.when(F.col("op") != "delete", F.col("after.status")).alias("status"))
+        .filter("task_id is not null")
+        .withColumn("until", F.coalesce(F.lead("ts").over(along), F.lit(as_of)))
+        .withColumn("entered", ~F.col("status").eqNullSafe(F.lag("status").over(along))))
+    hours = (F.unix_micros("until") - F.unix_micros("ts")) / 3_600_000_000
+    return (steps.filter("status is not null").groupBy("task_id", "status")
+            .agg(F.count_if("entered").alias("entries"), F.sum(hours).alias("hours")))
+
+
+TASK_STATUS_TIMES_SQL = """
+WITH ch AS (SELECT DISTINCT ON (change_id) change_id, seq, ts, COALESCE(after.task_id, before.task_id) AS task_id,
+                   CASE WHEN op <> 'delete' THEN after.status END AS status
+            FROM changes WHERE entity = 'task' AND ts < TIMESTAMPTZ '{as_of}'),
+steps AS (SELECT *, COALESCE(LEAD(ts) OVER w, TIMESTAMPTZ '{as_of}') AS until, LAG(status) OVER w AS before_it
+          FROM ch WHERE task_id IS NOT NULL WINDOW w AS (PARTITION BY task_id ORDER BY seq, change_id))
+SELECT task_id, status, COUNT(*) FILTER (status IS DISTINCT FROM before_it) AS entries,
+       SUM(epoch_us(until) - epoch_us(ts)) / 3600000000.0 AS hours
+FROM steps WHERE status IS NOT NULL GROUP BY task_id, status
+"""

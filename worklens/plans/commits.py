@@ -113,13 +113,20 @@ def notification_reads(t, reqs: DataFrame, folder: str) -> DataFrame:
 
 
 def posts(t, reqs: DataFrame, folder: str, ts: dt.datetime) -> DataFrame:
-    """Post outcomes and the accepted messages with fresh ids."""
+    """Post outcomes and the accepted messages with fresh ids.
+
+    Requests with a reply_to_id are checked for what they quote.
+    """
     def added(out: DataFrame) -> DataFrame:
         ok = out.filter(F.col("reason").isNull())
         return assign_ids(ok, "seq", next_id(t.team_messages, "message_id"), "message_id").select(
             "message_id", "team_id", "sender_id", "message", F.lit(ts).cast("timestamp").alias("created_at"),
-            F.lit(None).cast("bigint").alias("reply_to_id"), F.lit(False).alias("is_deleted"))
-    return commit(folder, "outcomes", requests.post_messages(t, reqs), {"team_messages_added": added})
+            reply.alias("reply_to_id"), F.lit(False).alias("is_deleted"))
+
+    quoting = "reply_to_id" in reqs.columns
+    reply = F.col("reply_to_id") if quoting else F.lit(None).cast("bigint")
+    post = requests.post_replies if quoting else requests.post_messages
+    return commit(folder, "outcomes", post(t, reqs), {"team_messages_added": added})
 
 
 def team_renames(t, patches: DataFrame, folder: str) -> DataFrame:
@@ -166,7 +173,7 @@ def registered_tenants(t, reqs: DataFrame, folder: str) -> DataFrame:
 
     def admins(out: DataFrame) -> DataFrame:
         return out.filter(F.col("reason").isNull()).select(
-            F.col("new_user_id").alias("user_id"), F.col("new_tenant_id").alias("tenant_id"),
+            F.col("new_user_id").alias("user_id"), F.col("new_tenant_id").alias("tenant_id"), "secondary_email", "phone",
             F.lit(1).cast("long").alias("role_id"), "first_name", "last_name", F.col("admin_email").alias("email"),
             F.lit(True).alias("is_active"), F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
             F.lit(False).alias("two_factor_enabled"), F.lit(False).alias("notification_email"),
@@ -184,10 +191,10 @@ def admitted_projects(t, reqs: DataFrame, folder: str) -> DataFrame:
     """Project admission outcomes, the new project rows and their insert
     changes for the feed."""
     def feed(out: DataFrame) -> DataFrame:
-        ok = out.filter(F.col("reason").isNull())
+        ok = out.filter(F.col("reason").isNull()).join(reqs.select("seq", "actor_id"), "seq")
         partial = ok.select(
             F.lit("project").alias("entity"), F.lit("insert").alias("op"), "tenant_id",
-            F.lit(None).cast("bigint").alias("actor_id"), F.lit(None).cast(changes.FEED_IMAGE).alias("before"),
+            "actor_id", F.lit(None).cast(changes.FEED_IMAGE).alias("before"),
             F.struct(F.col("new_project_id").alias("project_id"), F.lit(None).cast("bigint").alias("task_id"),
                      "team_id", "name", "status", F.lit(None).cast("bigint").alias("assigned_by"),
                      F.lit(None).cast("bigint").alias("assigned_to")).alias("after"),

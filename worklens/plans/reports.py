@@ -349,9 +349,7 @@ def organisation_details(t, overview: DataFrame) -> DataFrame:
         .select("tenant_id", F.transform("p", lambda x: F.struct(
             x["project_id"].alias("project_id"), x["name"].alias("name"), x["status"].alias("status"),
             x["progress"].alias("progress"))).alias("projects")))
-    subs = t.tenants.select("tenant_id", "subscription_status")
-    return (overview.select("tenant_id", "org_name", "total_projects", "total_tasks")
-            .join(subs, "tenant_id", "left")
+    return (overview.select("tenant_id", "org_name", "total_projects", "total_tasks", "subscription_status")
             .join(members, "tenant_id", "left")
             .join(projects, "tenant_id", "left")
             .select("tenant_id", "org_name", "total_projects", "total_tasks",

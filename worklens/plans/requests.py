@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import (
-    ADMIN, EMAIL_PATTERN, EMPLOYEE, MANAGER, PHONE_PATTERN, address_key, empty_as_null, first_reason, is_blank,
-    lookup, trim_all,
+    ADMIN, EMAIL_PATTERN, EMPLOYEE, MANAGER, PHONE_PATTERN, address_key, empty_as_null, first_reason,
+    full_name, is_blank, lookup, trim_all,
 )
 from worklens.functions.rates import PROJECT_LIMIT, USER_LIMIT, quota
 from worklens.operators.claims import resolve_claims
 from worklens.operators.ids import assign_ids, next_id
 from worklens.operators.writes import insert_ignore, update_rows
+from worklens.plans.changes import notification_message
 from worklens.plans.directory import own_team
 from worklens.plans.feeds import chat_feed
 
@@ -150,7 +151,7 @@ def update_projects(t, requests: DataFrame) -> DataFrame:
     requests: seq, ts, tenant_id, actor_id, project_id and the fields
     name, description, type, priority, status, est_end_date, team_id.
     Reasons: not_admin; not_found (no such project in the tenant);
-    missing_field (blank name); team_busy when another open project holds
+    missing_field (blank name); foreign_team (a team of another tenant); team_busy when another open project holds
     the requested team, whatever the new status. A team freed by this batch
     is free only for the next batch; two requests moving different projects
     into one free team: the first wins. The last accepted request per project
@@ -159,7 +160,8 @@ def update_projects(t, requests: DataFrame) -> DataFrame:
     projects = t.projects.select("project_id", F.col("tenant_id").alias("_p_tenant"))
     holders = t.projects.filter(open_project() & F.col("team_id").isNotNull()).select(
         F.col("team_id").alias("_team"), F.col("project_id").alias("_holder"))
-    req = actor_roles(t, requests).join(projects, "project_id", "left")
+    teams = t.teams.select("team_id", F.col("tenant_id").alias("_team_tenant"))
+    req = actor_roles(t, requests).join(projects, "project_id", "left").join(teams, "team_id", "left")
     other_holder = (req.select("seq", "project_id", F.col("team_id").alias("_team")).join(holders, "_team")
                     .filter(F.col("_holder") != F.col("project_id")).select("seq").distinct()
                     .withColumn("_held", F.lit(True)))
@@ -167,6 +169,7 @@ def update_projects(t, requests: DataFrame) -> DataFrame:
         (F.col("actor_role").isNull() | (F.col("actor_role") != ADMIN), "not_admin"),
         (~F.col("_p_tenant").eqNullSafe(F.col("tenant_id")), "not_found"),
         (is_blank("name"), "missing_field"),
+        (F.col("team_id").isNotNull() & ~F.col("_team_tenant").eqNullSafe(F.col("tenant_id")), "foreign_team"),
         (F.col("_held").isNotNull(), "team_busy")))
     claims = (req.filter(F.col("reason").isNull() & F.col("team_id").isNotNull() & open_project())
               .groupBy("team_id").agg(F.min_by("project_id", "seq").alias("_winner")))
@@ -326,7 +329,7 @@ def new_task_notifications(admitted: DataFrame) -> DataFrame:
     return admitted.filter(F.col("reason").isNull() & F.col("assigned_to").isNotNull()).select(
         "seq", F.col("assigned_to").alias("user_id"), F.lit("task_assigned").alias("type"),
         F.lit("New Task Assigned").alias("title"),
-        F.concat(F.lit('You have been assigned: "'), F.col("name"), F.lit('".')).alias("message"),
+        notification_message("task_assigned", F.col("name")).alias("message"),
         F.to_json(F.struct(F.col("new_task_id").alias("task_id"), F.col("project_id"))).alias("data"),
         F.lit(False).alias("is_read"), F.col("ts").alias("created_at"))
 
@@ -368,7 +371,7 @@ def assignment_notifications(t, outcomes: DataFrame) -> DataFrame:
     names = t.tasks.select("task_id", "name")
     return (outcomes.filter(F.col("changed")).join(names, "task_id").select(
         "seq", F.col("assigned_to").alias("user_id"), F.lit("new_task").alias("type"), F.lit("New Task Assigned").alias("title"),
-        F.concat(F.lit('You have been assigned a new task: "'), F.col("name"), F.lit('".')).alias("message"),
+        notification_message("new_task", F.col("name")).alias("message"),
         F.to_json(F.struct("task_id")).alias("data"), F.lit(False).alias("is_read"),
         F.col("ts").alias("created_at")))
 
@@ -608,7 +611,9 @@ def register_tenants(t, requests: DataFrame) -> DataFrame:
             .select("seq", "reason", "new_tenant_id", "new_user_id", F.trim(F.col("org_name")).alias("org_name"),
                     F.coalesce(empty_as_null("plan"), F.lit("free")).alias("plan"),
                     F.coalesce(F.nullif(parts.getItem(0), F.lit("")), name).alias("first_name"),
-                    F.coalesce(F.get(parts, 1), F.lit("")).alias("last_name"), "admin_email", "ts"))
+                    F.coalesce(F.get(parts, 1), F.lit("")).alias("last_name"), "admin_email",
+                    empty_as_null(trim_all("secondary_email")).alias("secondary_email"),
+                    empty_as_null(trim_all("phone")).alias("phone"), "ts"))
 
 
 # ---------------------------------------------------------------- questions
@@ -687,6 +692,32 @@ def post_messages(t, requests: DataFrame) -> DataFrame:
     return req.select(*cols, *extra)
 
 
+def post_replies(t, requests: DataFrame) -> DataFrame:
+    """Post chat messages that may quote an earlier one (seq, sender_id, message, reply_to_id).
+
+    Reasons: no_team (the sender is in no team); bad_reply (the quoted message
+    is none of the sender's own team, the one with the lowest team_id); blank.
+    Accepted rows carry the trimmed text and what they quote: its text, NULL if
+    it was deleted, and its sender's name.
+    """
+    own = own_team(t).select(F.col("employee_id").alias("sender_id"), F.col("own_team").alias("_team"))
+    names = t.users.select(F.col("user_id").alias("_quoted_sender"), full_name().alias("reply_to_name"))
+    quoted = t.team_messages.select(
+        F.col("message_id").alias("reply_to_id"), F.col("team_id").alias("_quoted_team"), F.col("sender_id").alias("_quoted_sender"),
+        F.when(~F.coalesce("is_deleted", F.lit(False)), F.col("message")).alias("reply_to_message"))
+    plain = requests.filter("reply_to_id is null")
+    req = (requests.filter("reply_to_id is not null").join(quoted, "reply_to_id", "left").join(names, "_quoted_sender", "left")
+           .unionByName(plain, allowMissingColumns=True).join(own, "sender_id", "left"))
+    reason = first_reason(
+        (F.col("_team").isNull(), "no_team"),
+        (F.col("reply_to_id").isNotNull() & ~F.col("_quoted_team").eqNullSafe(F.col("_team")), "bad_reply"),
+        (is_blank("message"), "blank"))
+    kept = {"team_id": F.col("_team"), "message": trim_all("message"), "reply_to_id": F.col("reply_to_id"),
+            "reply_to_message": F.col("reply_to_message"), "reply_to_name": F.col("reply_to_name")}
+    return req.withColumn("reason", reason).select(
+        "seq", "sender_id", "reason", *(F.when(F.col("reason").isNull(), value).alias(name) for name, value in kept.items()))
+
+
 def delete_messages(t, requests: DataFrame) -> DataFrame:
     """Delete for everyone or hide (seq, ts, actor_id, message_id, type).
 

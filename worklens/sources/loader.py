@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,6 +44,9 @@ def conform(df: DataFrame, table: str, fill_nulls: bool = False) -> DataFrame:
 def _read_with_legacy(spark: SparkSession, table: str, path: str, fmt: str, options: dict) -> DataFrame:
     reader = spark.read.options(**options)
     if fmt in ("parquet", "orc"):
+        if table in LEGACY_NAMES:
+            # Files with older and current column names may lie side by side.
+            reader = reader.option("mergeSchema", "true")
         return reader.format(fmt).load(path)
     if fmt == "csv":
         # Strings from the header only; casting happens in conform().
@@ -65,13 +67,18 @@ def load_table(spark: SparkSession, table: str, path: str, fmt: str = "parquet",
     return conform(_read_with_legacy(spark, table, path, fmt, options), table, fill_nulls=fmt in ("json", "csv"))
 
 
+#: Tables that the service itself may not have yet; any other one has to exist.
+OPTIONAL_TABLES = {"queries", "tenant_metrics", "monthly_reports", "analytics_summary"}
+
+
 class Tables:
     """The operational tables of one snapshot, loaded lazily by attribute.
 
     ``Tables(spark, folder)`` reads ``folder/<table>.parquet``;
     ``Tables.of(spark, tasks=df, ...)`` wraps frames already in hand, which is
-    how tests and chained jobs pass snapshots around. Missing tables read as
-    empty frames of the right schema.
+    how tests and chained jobs pass snapshots around; tables not among them are
+    empty. In a folder, only OPTIONAL_TABLES may be missing and then read as
+    empty; reading any other missing table raises.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, fmt: str = "parquet", frames: dict | None = None):
@@ -97,10 +104,11 @@ class Tables:
 
     def _load(self, table: str) -> DataFrame:
         if self.folder is not None:
-            path = os.path.join(self.folder, f"{table}.{self.fmt}")
-            if self.folder.startswith(("/", "file:")) and not os.path.exists(path.removeprefix("file:")):
-                return self.spark.createDataFrame([], schema_of(table))
-            return load_table(self.spark, table, path, self.fmt)
+            try:
+                return load_table(self.spark, table, f"{self.folder.rstrip('/')}/{table}.{self.fmt}", self.fmt)
+            except AnalysisException as error:
+                if table not in OPTIONAL_TABLES or error.getCondition() != "PATH_NOT_FOUND":
+                    raise
         return self.spark.createDataFrame([], schema_of(table))
 
     def __getattr__(self, table: str) -> DataFrame:

@@ -92,8 +92,9 @@ def split_clean(t, violations: DataFrame, table: str) -> tuple[DataFrame, DataFr
     """A table's rows without violations, and its violating rows (quarantine)."""
     df = t.get(table).withColumn("_row_key", row_key(table))
     bad = violations.filter(F.col("table") == table).select(F.col("row_key").alias("_row_key")).distinct()
-    clean = df.join(bad, "_row_key", "left_anti").drop("_row_key")
-    quarantine = df.join(bad, "_row_key", "left_semi").drop("_row_key")
+    same = df["_row_key"].eqNullSafe(bad["_row_key"])
+    clean = df.join(bad, same, "left_anti").drop("_row_key")
+    quarantine = df.join(bad, same, "left_semi").drop("_row_key")
     return clean, quarantine
 
 
@@ -106,10 +107,11 @@ def write_validated(t, violations: DataFrame, out: str, tables: list[str] | None
     violations.write.mode("errorifexists").parquet(f"{out}/violations")
     written = violations.sparkSession.read.parquet(f"{out}/violations")
     for table in tables or VALIDATED:
-        bad = (written.filter(F.col("table") == table).select(F.col("row_key").alias("_row_key")).distinct()
+        bad = (written.filter(F.col("table") == table).select(F.col("row_key").alias("_bad_key")).distinct()
                .withColumn("quarantined", F.lit(True)))
-        (t.get(table).withColumn("_row_key", row_key(table)).join(bad, "_row_key", "left")
-         .withColumn("quarantined", F.coalesce(F.col("quarantined"), F.lit(False))).drop("_row_key")
+        (t.get(table).withColumn("_row_key", row_key(table))
+         .join(bad, F.col("_row_key").eqNullSafe(F.col("_bad_key")), "left")
+         .withColumn("quarantined", F.coalesce(F.col("quarantined"), F.lit(False))).drop("_row_key", "_bad_key")
          .write.mode("errorifexists").partitionBy("quarantined").parquet(f"{out}/tables/{table}"))
     return written
 
