@@ -125,9 +125,6 @@ class Encoder:
         self.merges, self.pieces, self.lengths = vocabulary.merges, vocabulary.pieces, list(map(len, vocabulary.pieces))
         self.pairs: dict[int, bool] = {}
         self.ranks = {vocabulary.pieces[piece]: vocabulary.scores[piece] for piece in vocabulary.plain}
-        self.texts = [vocabulary.pieces[i].replace(SPACE, " ").encode() for i in range(len(vocabulary.pieces))]
-        for value, piece in enumerate(vocabulary.byte_ids):
-            self.texts[piece] = bytes([value])
 
     def path(self, word: str) -> list[int]:
         """The pieces of a word; a character that no piece has is spelled in bytes."""
@@ -210,6 +207,15 @@ class Encoder:
         known = self.known.get
         return b"".join([known(word) or self._meet(word) for word in _WORD.findall(text)])
 
+
+class Decoder:
+    """The bytes that each piece of a vocabulary stands for."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.texts = [piece.replace(SPACE, " ").encode() for piece in vocabulary.pieces]
+        for value, piece in enumerate(vocabulary.byte_ids):
+            self.texts[piece] = bytes([value])
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a row of ids, without the space put before it."""
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace")[1:]
@@ -221,6 +227,12 @@ def _encoder(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
+@functools.lru_cache(maxsize=2)
+def _decoder(vocabulary: Vocabulary) -> Decoder:
+    """The same for decoding, which needs no automaton: a worker that only decodes stays small."""
+    return Decoder(vocabulary)
+
+
 def _encode(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)
@@ -232,16 +244,18 @@ def _encode(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 lists = pa.ListArray.from_arrays(
                     offsets, np.frombuffer(b"".join(x or b"" for x in found), np.int32), mask=pa.array([x is None for x in found]))
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], lists], [*part.schema.names[1:], "pieces"])
+        # The worker process may wait for its next task long after this one.
+        encoder.known.clear()
 
     return encode
 
 
 def _decode(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary)
+        decoder = _decoder(vocabulary)
         for batch in batches:
             lists = batch.column("pieces")
-            texts = [None if ids is None else encoder.decode(ids) for ids in (x.values.to_numpy() if x.is_valid else None for x in lists)]
+            texts = [None if ids is None else decoder.decode(ids) for ids in (x.values.to_numpy() if x.is_valid else None for x in lists)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return decode
