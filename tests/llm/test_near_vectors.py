@@ -40,6 +40,16 @@ def test_repeated_rows_and_empty_tables(spark):
     assert near_vectors.near_vectors(frame.limit(0)).count() == 0
 
 
+def test_similar_pairs_in_a_crowd_of_moderately_similar_vectors(spark):
+    rng = np.random.default_rng(5)
+    centre = near_vectors.unit(rng.standard_normal((1, 64)))
+    crowd = near_vectors.unit(np.sqrt(0.8) * centre + np.sqrt(0.2) * near_vectors.unit(rng.standard_normal((3100, 64))))
+    crowd[3001::2] = near_vectors.unit(crowd[3000::2] + 0.1 * near_vectors.unit(rng.standard_normal((50, 64))))
+    rows = [(i, vector.tolist(), 0, "") for i, vector in enumerate(crowd)]
+    found = {x.vec_id: x.component_id for x in near_vectors.near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: i - i % 2 if i >= 3000 else i for i in range(3100)}
+
+
 def test_recall_at_the_threshold():
     rng = np.random.default_rng(4)
     one = near_vectors.unit(rng.standard_normal((3000, 64)))

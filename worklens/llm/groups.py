@@ -10,6 +10,10 @@ where a vectorised function compares them exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +44,52 @@ def star_links(keys: DataFrame) -> DataFrame:
     return keys.join(heads, "key").filter("id != head").select("id", "head").distinct()
 
 
+def bucket_links(
+    keys: DataFrame, rows: DataFrame, settle: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], room: int,
+) -> DataFrame:
+    """Links (id, head) that bring any two similar rows with a common key into one group.
+
+    ``keys`` has columns id and key, ``rows`` an id and what is compared. Each
+    row is tried against the smallest id of its bucket: ``settle`` gets the two
+    side by side, the head's columns named head_..., and returns (id, head,
+    settled) for rows near the head. A row is settled if it is so near that all
+    rows similar to it are near the head as well. The rows that are not may be
+    similar to one that the head is too far from. They meet in cells of about
+    ``room`` rows a part, where ``compare`` returns the links (id, head) of
+    similar rows; only pairs with a row that is ``far`` from the head matter.
+    """
+    buckets = written(
+        keys.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last"), F.count("*").alias("rows"))
+        .filter("head != last").select("key", "head", "rows"), "bucket-heads")
+    # A bucket of two has no rows left to compare after its head.
+    placed = written(
+        keys.join(buckets, "key").filter("id != head").select("id", "head", F.expr("if(rows > 2, key, null)").alias("key")), "bucket-rows")
+    heads = rows.select(*(F.col(name).alias("head" if name == "id" else f"head_{name}") for name in rows.columns))
+    near = written(
+        placed.select("id", "head").distinct().join(rows, "id").join(heads, "head")
+        .mapInArrow(settle, "id long, head long, settled boolean"), "near-heads")
+    left = written(
+        placed.filter("key is not null").join(near, ["id", "head"], "left").filter("settled is null or not settled")
+        .select("id", F.col("key").alias("component"), F.col("settled").isNull().alias("far")), "bucket-rest")
+    mixed = left.groupBy("component").agg(F.count("*").alias("rows"), F.max("far").alias("any")).filter("rows > 1 and any")
+    among = (
+        cells(left.join(mixed.select("component"), "component", "left_semi").withColumn("weight", F.lit(1)), room).join(rows, "id")
+        .groupBy("cell").agg(F.collect_list(F.struct("part", "far", *rows.columns)).alias("members"))
+        .mapInArrow(compare, "id long, head long"))
+    return near.select("id", "head").union(among)
+
+
+def smallest_linked(ids: np.ndarray, close: np.ndarray) -> np.ndarray:
+    """The smallest id that each row reaches through a symmetric matrix of links."""
+    heads = ids
+    while True:
+        lower = np.minimum(heads, np.where(close, heads, np.iinfo(np.int64).max).min(axis=1))
+        if (lower == heads).all():
+            return heads
+        heads = lower
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in the links, component being the smallest id reachable.
 

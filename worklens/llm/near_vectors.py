@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.llm.groups import cells, components, star_links
+from worklens.llm.groups import bucket_links, cells, components, smallest_linked
 from worklens.llm.vectors import matrices
 from worklens.llm.words import mix
 
@@ -24,6 +24,9 @@ SIMILAR = 0.98
 TABLES, PROJECTIONS, STEP = 40, 10, 1.0
 #: Cosine from which a vector and the head of its bucket are put into one group.
 GROUP_COSINE = 0.9
+#: From this cosine to the head on, every vector similar to one is in the head's group too:
+#: the angles of SIMILAR and of this cosine add up to that of GROUP_COSINE.
+SETTLED_COSINE = GROUP_COSINE * SIMILAR + ((1 - GROUP_COSINE**2) * (1 - SIMILAR**2)) ** 0.5 + 1e-9
 PART_VECTORS = 1000
 
 
@@ -60,8 +63,10 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         one, other = batch.column("embedding"), batch.column("head_embedding")
         for (rows, vectors), (_, heads) in zip(matrices(one), matrices(other), strict=True):
-            close = (unit(vectors) * unit(heads)).sum(axis=1) >= GROUP_COSINE
-            yield batch.select(["id", "head"]).take(pa.array(rows[close]))
+            cosines = (unit(vectors) * unit(heads)).sum(axis=1)
+            close = cosines >= GROUP_COSINE
+            pairs = batch.select(["id", "head"]).take(pa.array(rows[close]))
+            yield pa.RecordBatch.from_arrays([*pairs.columns, pa.array(cosines[close] >= SETTLED_COSINE)], ["id", "head", "settled"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,17 +84,16 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             close = vectors @ vectors.T >= SIMILAR
             close &= one[:, None] & other | other[:, None] & one
             np.fill_diagonal(close, False)
-            heads = ids
-            while True:
-                lower = np.minimum(heads, np.where(close, heads, np.iinfo(np.int64).max).min(axis=1))
-                if (lower == heads).all():
-                    break
-                heads = lower
             links = close.sum(axis=1)
-            found.append(np.stack([ids, heads, links])[:, links > 0])
+            found.append(np.stack([ids, smallest_linked(ids, close), links])[:, links > 0])
         yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found, axis=1))) if found else [pa.array([], pa.int64())] * 3, ["id", "head", "links"])
 
 
+def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _compare(batches):
+        yield batch.select(["id", "head"])
+
+
 def near_vectors(embeddings: DataFrame) -> DataFrame:
     """Vectors of one label linked by a cosine of 0.98 or more.
 
@@ -107,8 +111,7 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
         .filter("id is not null").groupBy("id").agg(F.min(F.struct("label", "embedding")).alias("row")).select("id", "row.*"))
     vectors = rows.select("id", "embedding")
     keys = rows.filter("label is not null").mapInArrow(_keys, "id long, keys array<long>").select("id", F.explode("keys").alias("key"))
-    heads = vectors.select(F.col("id").alias("head"), F.col("embedding").alias("head_embedding"))
-    groups = components(star_links(keys).join(vectors, "id").join(heads, "head").mapInArrow(_likely, "id long, head long"))
+    groups = components(bucket_links(keys, vectors, _likely, _link, PART_VECTORS))
     compared = (
         cells(groups.withColumn("weight", F.lit(1)), PART_VECTORS).join(vectors, "id")
         .groupBy("cell").agg(F.collect_list(F.struct("part", "id", "embedding")).alias("members"))
