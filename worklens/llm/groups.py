@@ -1,8 +1,8 @@
 """Finding similar rows in bulk: buckets, connected groups and block-wise comparison.
 
 Similar rows are found in three steps. Rows that share a bucket key are linked
-to the smallest id in the bucket (``star_links``), which costs one link per row
-however large the bucket is. The groups those links connect (``components``)
+to the smallest id in the bucket if they are near it, and the others to similar
+rows of the bucket (``bucket_links``). The groups those links connect (``components``)
 hold every pair worth comparing. ``cells`` then cuts each group into cells of
 bounded size so that every pair of rows of a group meets in exactly one cell,
 where a vectorised function compares them exactly.
@@ -32,18 +32,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def star_links(keys: DataFrame) -> DataFrame:
-    """Links (id, head) from each id to the smallest id that shares one of its keys.
-
-    ``keys`` has columns id and key. The heads are written before they are
-    joined back, so that Spark can split the partition of a hot key.
-    """
-    heads = written(
-        keys.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last"))
-        .filter("head != last").select("key", "head"), "bucket-heads")
-    return keys.join(heads, "key").filter("id != head").select("id", "head").distinct()
-
-
 def bucket_links(
     keys: DataFrame, rows: DataFrame, settle: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], room: int,
@@ -59,6 +47,7 @@ def bucket_links(
     ``room`` rows a part, where ``compare`` returns the links (id, head) of
     similar rows; only pairs with a row that is ``far`` from the head matter.
     """
+    # The heads are written before they are joined back, so that Spark can split the partition of a hot key.
     buckets = written(
         keys.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last"), F.count("*").alias("rows"))
         .filter("head != last").select("key", "head", "rows"), "bucket-heads")
