@@ -37,6 +37,16 @@ def test_checksums_and_context():
     assert not personal_data.find_spans("Order 030 1234567")
 
 
+def test_national_numbers_without_a_leading_zero():
+    # The numbers are made up for the test.
+    local = lambda text: [text[start:end] for start, end, kind, _ in personal_data.find_spans(text) if kind == "local_phone"]
+    for number in ("(212) 555-0147", "212-555-0147", "212.555.0147", "2125550147", "98765 43210"):
+        assert local(f"call {number}.") == [number]
+        assert local(f"order {number}.") == []
+    for other in ("+1 (212) 555-0147", "4111 1111 1111 1111", "2024-01-15 10:30", "212 555 014", "212555014712"):
+        assert local(f"call {other}") == []
+
+
 def test_long_texts_take_time_in_proportion():
     for text in ("a" * 2_000_000 + "@", "1" * 2_000_000, "a@" * 500_000, "1 " * 500_000, "+1" * 500_000, "1." * 500_000):
         personal_data.find_spans(text)

@@ -9,6 +9,7 @@ checksum, and phone numbers without a country code a word such as "call" or
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,6 +27,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9A-Za-z+.])\(?0[0-9]{1,4}\)?[\x20/-]?[0-9]{3,5}[\x20-]?[0-9]{3,5}(?![0-9A-Za-z])")
+#: Numbers without a leading 0, in up to three groups; they count with ten digits.
+_NATIONAL_PHONE = re.compile(r"(?<![0-9A-Za-z+.])\(?[1-9][0-9]{1,4}(?:\)\x20?|[\x20./-])?[0-9]{2,5}[\x20.-]?[0-9]{3,5}(?![0-9A-Za-z])")
 _DIGIT = re.compile("[0-9]")
 #: Words near a span that make its kind more likely.
 _CONTEXT = {
@@ -76,17 +79,25 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
         parts = match[0].split(".")
         if all(len(x.lstrip("0")) <= 3 and int(x[-3:]) <= 255 for x in parts):
             yield "ip", *match.span()
+    longer = []
     for match in _CARD.finditer(text):
         if 14 <= len(digits := _digits(match[0])) <= 19 and luhn(digits):
+            longer.append(match.span())
             yield "card", *match.span()
     for match in _PHONE.finditer(text) if "+" in text else ():
         if 10 <= len(_digits(match[0])) <= 15:
+            longer.append(match.span())
             yield "phone", *match.span()
     for match in _IBAN.finditer(text):
         if mod_97(match[0].replace(" ", "")):
             yield "iban", *match.span()
     for match in _LOCAL_PHONE.finditer(text):
         yield "local_phone", *match.span()
+    longer.sort()
+    for match in _NATIONAL_PHONE.finditer(text):
+        before = bisect_right(longer, (match.start(), len(text)))
+        if len(_digits(match[0])) == 10 and not (before and longer[before - 1][1] >= match.end()):
+            yield "local_phone", *match.span()
 
 
 def find_spans(text: str) -> list[tuple[int, int, str, float]]:
