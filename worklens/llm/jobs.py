@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.llm import chat, language_model, licenses, minhash, mixing, near_vectors, personal_data, pieces, quality, top_matches
+from worklens.llm import chat, decontamination, language_model, licenses, minhash, mixing, near_vectors, personal_data, pieces, quality, top_matches
 
 #: Score from which a document counts as good.
 GOOD_SCORE = 0.3
@@ -118,3 +118,12 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.concat_ws("", read_back), 256).alias("turns_sha256"),
                 F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
                 F.length("formatted").cast("long").alias("formatted_chars")))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that stand in passages of benchmark items, and a digest of those items."""
+    words = F.transform("spans", lambda x: (x["last_word"] - x["first_word"] + 1).cast("long"))
+    n_hit = F.aggregate(words, F.lit(0).cast("long"), lambda total, x: total + x)
+    return decontamination.find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark")).select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
