@@ -48,7 +48,7 @@ def test_removal(spark, documents):
     cut = decontamination.remove_contamination(frame, benchmark)
     assert cut.columns == frame.columns
     texts = [x["text"] for x in cut.collect()]
-    assert texts[0] == "Before.  after" and texts[1] == TEXTS[1][1] and texts[2] is None and texts[4] == "a , "
+    assert texts[0] == "Before.  after" and texts[1] == TEXTS[1][1] and texts[2] is None and texts[4] == "a , short; CAFÉ"
     assert texts[6] == "" and not texts[9].strip()
     left = decontamination.remove_contamination(frame, benchmark, whole_documents=True)
     assert [x["doc_id"] for x in left.collect()] == [2, 3, 4, 6, 9]
