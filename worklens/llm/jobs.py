@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.llm import chat, decontamination, language_model, licenses, minhash, mixing, near_vectors, personal_data, pieces, quality, top_matches
+from worklens.llm import chat, conversation_repair, decontamination, language_model, licenses, minhash, mixing, near_vectors, personal_data, pieces, quality, top_matches
 
 #: Score from which a document counts as good.
 GOOD_SCORE = 0.3
@@ -127,3 +127,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark")).select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults of each conversation, its cheapest repair and a digest of the repaired turns."""
+    repairs = conversation_repair.repair_conversations(turns, conversations)
+    digests = conversation_repair.conversation_digests(conversation_repair.repaired_turns(turns, repairs))
+    return repairs.join(digests, "conv_id", "left").select(
+        *repairs.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
