@@ -28,12 +28,14 @@ from worklens.llm.words import slices
 SPACE = "▁"
 #: A space and the word after it, or a line break, which no piece contains.
 _WORD = re.compile(rf"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
-#: Words whose paths a task keeps; it starts anew beyond that.
-CACHE_WORDS = 500_000
+#: Memory for the paths of words that a task keeps, about. When half of it is full, the words not met since the last time go.
+CACHE_BYTES = 32 << 20
+#: What a kept word takes besides its characters and pieces.
+WORD_BYTES = 180
 #: Pairs of pieces of which a task keeps whether they merge.
-CACHE_PAIRS = 1_000_000
+CACHE_PAIRS = 400_000
 #: Moves that the automaton remembers besides those along its pieces.
-LEARNED_MOVES = 1_000_000
+LEARNED_MOVES = 200_000
 #: Score below the lowest piece's for a character that no piece has.
 UNKNOWN = 10.0
 
@@ -122,6 +124,8 @@ class Encoder:
         self.byte_ids = vocabulary.byte_ids
         self.unknown = min(vocabulary.scores[piece] for piece in vocabulary.plain) - UNKNOWN
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.merges, self.pieces, self.lengths = vocabulary.merges, vocabulary.pieces, list(map(len, vocabulary.pieces))
         self.pairs: dict[int, bool] = {}
         self.ranks = {vocabulary.pieces[piece]: vocabulary.scores[piece] for piece in vocabulary.plain}
@@ -186,11 +190,20 @@ class Encoder:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
     def _meet(self, word: str) -> bytes:
-        if len(self.known) >= CACHE_WORDS:
-            self.known.clear()
-        found = self.known[word] = array("i", self.path(word)).tobytes()
+        # A text goes on with the words known when it began, even if they have aged since.
+        if word in self.known:
+            return self.known[word]
+        found = self.older.get(word) or array("i", self.path(word)).tobytes()
+        self.known_bytes += WORD_BYTES + len(word) + len(found)
+        if self.known_bytes > CACHE_BYTES // 2:
+            self.older, self.known, self.known_bytes = self.known, {}, 0
+        self.known[word] = found
         return found
 
+    def forget(self) -> None:
+        """Drop the paths of all words."""
+        self.older, self.known, self.known_bytes = {}, {}, 0
+
     def encode(self, text: str) -> bytes:
         """The ids of a text's pieces, as 32-bit integers in a row.
 
@@ -245,7 +258,7 @@ def _encode(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iter
                     offsets, np.frombuffer(b"".join(x or b"" for x in found), np.int32), mask=pa.array([x is None for x in found]))
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], lists], [*part.schema.names[1:], "pieces"])
         # The worker process may wait for its next task long after this one.
-        encoder.known.clear()
+        encoder.forget()
 
     return encode
 

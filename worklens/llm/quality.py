@@ -178,11 +178,9 @@ def good_documents(documents: DataFrame, model: Classifier, least: float) -> Dat
 
     Rows without a doc_id are judged by their text too.
     """
-    score = F.pandas_udf(lambda texts: _as_series(model, texts), "double")
-    return documents.filter(score(F.col("text").cast("string")) >= least)
-
-
-def _as_series(model: Classifier, texts):
-    import pandas as pd
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.names.index("text")).cast(pa.string())
+            yield batch.filter(pa.array(model.score(features(texts)) >= least))
 
-    return pd.Series(model.score(features(pa.array(texts, pa.string()))))
+    return documents.mapInArrow(keep, documents.schema)
