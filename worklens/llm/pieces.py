@@ -259,6 +259,7 @@ def _encode(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], lists], [*part.schema.names[1:], "pieces"])
         # The worker process may wait for its next task long after this one.
         encoder.forget()
+        pa.default_memory_pool().release_unused()
 
     return encode
 
@@ -270,6 +271,7 @@ def _decode(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iter
             lists = batch.column("pieces")
             texts = [None if ids is None else decoder.decode(ids) for ids in (x.values.to_numpy() if x.is_valid else None for x in lists)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+        pa.default_memory_pool().release_unused()
 
     return decode
 
