@@ -173,21 +173,27 @@ def test_delete_teams_and_tasks_cascade(spark):
         team_members=("team_id long, employee_id long", [(7, 5), (8, 5)]),
         team_messages=("message_id long, team_id long, sender_id long, message string, reply_to_id long",
                        [(1, 7, 5, "x", None), (2, 8, 5, "y", 1), (3, 8, 5, "z", 2)]),
-        projects=("project_id long, tenant_id long, name string, team_id long", [(10, 1, "P", 7), (11, 1, "Q", 8)]),
+        team_message_reads=("message_id long, user_id long", [(1, 5), (1, 6), (2, 5)]),
+        team_message_deletions=("message_id long, user_id long", [(1, 6), (3, 5)]),
+        projects=("project_id long, tenant_id long, name string, team_id long", [(10, 1, "P", 7), (11, 1, "Q", 8), (12, 1, "R", None)]),
         tasks=("task_id long, project_id long, assigned_by long, assigned_to long, name string, status string",
                [(100, 10, 9, 5, "a", "pending"), (101, 11, 4, 5, "b", "completed")]),
     )
-    reqs = spark.createDataFrame([(1, 1, 7), (2, 2, 8)], "seq long, tenant_id long, team_id long")
-    out = changes.delete_teams_cascade(t, reqs)
-    assert [r["team_id"] for r in out["deleted"].collect()] == [7]
-    assert sorted(r["team_id"] for r in out["teams"].collect()) == [8]
-    assert [r["team_id"] for r in out["team_members"].collect()] == [8]
-    assert {r["message_id"]: r["reply_to_id"] for r in out["team_messages"].collect()} == {2: None, 3: 2}
-    assert {r["project_id"]: r["team_id"] for r in out["projects"].collect()} == {10: None, 11: 8}
-    dels = spark.createDataFrame([(1, 1, 9, 100), (2, 1, 9, 101), (3, 2, 9, 100)],
-                                 "seq long, tenant_id long, actor_id long, task_id long")
+    reqs = spark.createDataFrame([(1, 1, 7), (2, 2, 8), (3, 1, 7)], "seq long, tenant_id long, team_id long")
+    out = changes.delete_teams(t, reqs)
+    assert sorted(tuple(x)[0:2] + tuple(x)[3:] for x in out.collect()) == [
+        (1, 1, None, 1, 1, 2, 1, 1), (2, 2, "not_found", *[None] * 5), (3, 1, "not_found", *[None] * 5)]
+    left = changes.tables_after_team_deletes(t, out)
+    assert [r["team_id"] for r in left["teams"].collect()] == [8]
+    assert [r["team_id"] for r in left["team_members"].collect()] == [8]
+    assert {r["message_id"]: r["reply_to_id"] for r in left["team_messages"].collect()} == {2: None, 3: 2}
+    assert [r["message_id"] for r in left["team_message_reads"].collect()] == [2]
+    assert [r["message_id"] for r in left["team_message_deletions"].collect()] == [3]
+    assert {r["project_id"]: r["team_id"] for r in left["projects"].collect()} == {10: None, 11: 8, 12: None}
+    dels = spark.createDataFrame([(1, 9, 100), (2, 9, 101), (3, 9, 100), (4, None, 100), (5, 9, 999)], "seq long, actor_id long, task_id long")
     res = changes.delete_tasks(t, dels)
-    assert {r["seq"]: r["reason"] for r in res["outcomes"].collect()} == {1: None, 2: "not_owner", 3: "not_found"}
-    assert [r["task_id"] for r in res["tasks"].collect()] == [101]
-    feed = res["changes"].collect()
+    assert {r["seq"]: (r["tenant_id"], r["reason"]) for r in res.collect()} == {
+        1: (1, None), 2: (1, "not_found"), 3: (1, "not_found"), 4: (1, "not_found"), 5: (None, "not_found")}
+    assert [r["task_id"] for r in changes.tasks_after_deletes(t, res).collect()] == [101]
+    feed = changes.task_delete_changes(t, res).collect()
     assert len(feed) == 1 and feed[0]["before"]["status"] == "pending" and feed[0]["op"] == "delete"

@@ -57,7 +57,7 @@ def test_status_updates_emit_images(spark, scratch):
     new = {r["task_id"]: r for r in spark.read.parquet(f"{folder}/tasks.parquet").collect()}
     assert new[10]["status"] == "completed" and new[10]["completion_pct"] == 100
     assert new[11]["status"] == "pending" and new[11]["updated_at"].year == 2024
-    feed = spark.read.parquet(f"{folder}/changes.parquet").collect()
+    feed = spark.read.parquet(f"{folder}/changes_added.parquet").collect()
     assert len(feed) == 1 and feed[0]["before"]["status"] == "pending" and feed[0]["after"]["status"] == "completed"
     assert feed[0]["tenant_id"] == 9
 

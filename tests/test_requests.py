@@ -233,16 +233,29 @@ def test_erase_users_blocks_and_cascades(spark):
                       [(1, 1, 2, 3, "x"), (2, 1, 4, 3, "y")]),
                team_members=("team_id long, employee_id long", [(7, 3), (7, 4)]),
                notifications=("id long, user_id long, type string, title string, message string",
-                              [(1, 3, "new_task", "t", "m"), (2, 4, "new_task", "t", "m")]))
+                              [(1, 3, "new_task", "t", "m"), (2, 4, "new_task", "t", "m")]),
+               team_messages=("message_id long, team_id long, sender_id long, message string, reply_to_id long",
+                              [(1, 7, 3, "a", None), (2, 7, 4, "b", 1), (3, 7, 4, "c", 2)]),
+               team_message_reads=("message_id long, user_id long", [(1, 4), (2, 3), (2, 4)]),
+               team_message_deletions=("message_id long, user_id long", [(1, 4), (2, 3), (3, 4)]),
+               leave_requests=("id long, user_id long, approved_by long", [(1, 3, 1), (2, 4, 3), (3, 4, 1)]),
+               activity_logs=("id long, actor_id long", [(1, 3), (2, 4), (3, None)]))
     reqs = spark.createDataFrame([(1, 1, 1, 3), (2, 1, 1, 2), (3, 1, 1, 1), (4, 1, 1, 4), (5, 1, 3, 3), (6, 1, 1, 99)],
                                  "seq long, tenant_id long, actor_id long, user_id long")
-    out = requests.erase_users(t, reqs)
-    got = {r["seq"]: r["reason"] for r in out["outcomes"].collect()}
+    outcomes = requests.erase_users(t, reqs)
+    got = {r["seq"]: r["reason"] for r in outcomes.collect()}
     assert got == {1: None, 2: "manages_team", 3: "is_admin", 4: "assigned_tasks", 5: "not_admin", 6: "not_found"}
+    out = requests.tables_after_erasure(t, outcomes)
+    assert list(out) == requests.ERASED_FROM
     assert sorted(r["user_id"] for r in out["users"].collect()) == [1, 2, 4]
     assert {r["task_id"]: r["assigned_to"] for r in out["tasks"].collect()} == {1: None, 2: None}
     assert [r["employee_id"] for r in out["team_members"].collect()] == [4]
     assert [r["id"] for r in out["notifications"].collect()] == [2]
+    assert sorted(map(tuple, out["team_messages"].select("message_id", "reply_to_id").collect())) == [(2, None), (3, 2)]
+    assert [tuple(r)[:2] for r in out["team_message_reads"].collect()] == [(2, 4)]
+    assert [tuple(r)[:2] for r in out["team_message_deletions"].collect()] == [(3, 4)]
+    assert {r["id"]: r["approved_by"] for r in out["leave_requests"].collect()} == {2: None, 3: 1}
+    assert [r["id"] for r in out["activity_logs"].collect()] == [2, 3]
 
 
 def test_apply_payments_and_renewals(spark):
@@ -281,4 +294,4 @@ def test_change_plans_bills_first_request_of_month(spark):
     assert out[1]["period_end"].year == 2026
     plans = {r["tenant_id"]: (r["plan"], r["billing_cycle"]) for r in
              billing.plans_after_changes(t, billing.change_plans(t, spark.createDataFrame(rows, ddl))).collect()}
-    assert plans == {1: ("ultra", "monthly"), 2: ("ultra", "lifetime")}
+    assert plans == {1: ("ultra", None), 2: ("ultra", "monthly")}

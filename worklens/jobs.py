@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from pyspark.sql import functions as F
 
-from worklens.operators.ids import assign_ids, next_id
+from worklens.operators.ids import assign_ids, fresh_id
 from worklens.operators.snapshots import commit, commit_partition, run_folder
 from worklens.plans import attendance, billing, changes, directory, export, feeds, metrics, reports
 from worklens.sources.loader import load_tables
@@ -214,7 +214,7 @@ def audit_from_changes(spark, data_dir):
     t = _t(spark, data_dir)
 
     def logged(audit):
-        return assign_ids(audit, "change_id", next_id(t.activity_logs, "id"), "id").select(
+        return assign_ids(audit, "change_id", fresh_id(t, "activity_logs", "id"), "id").select(
             "id", "tenant_id", "action", "entity_type", "entity_id", "actor_id", "created_at")
     return commit(run_folder(spark, "audit_from_changes"), "audit", changes.audit_from_changes(t.changes),
                   {"activity_logs_added": logged})
@@ -226,7 +226,7 @@ def notifications_from_changes(spark, data_dir):
     t = _t(spark, data_dir)
     return commit(run_folder(spark, "notifications_from_changes"), "derived",
                   changes.notifications_from_changes(t, t.changes),
-                  {"notifications_added": lambda n: changes.notification_rows(n, next_id(t.notifications, "id"))})
+                  {"notifications_added": lambda n: changes.notification_rows(n, fresh_id(t, "notifications", "id"))})
 
 
 def tenant_summary(spark, data_dir):

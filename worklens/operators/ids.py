@@ -20,6 +20,11 @@ def next_id(table: DataFrame, id_col: str) -> int:
     return 0 if top is None else int(top) + 1
 
 
+def fresh_id(t, table: str, id_col: str) -> int:
+    """The lowest id of a table that was never handed out, as far as the tables know."""
+    return max(next_id(getattr(t, table), id_col), getattr(t, "next_ids", {}).get(table, 0))
+
+
 def assign_ids(df: DataFrame, order: str | list[str], start: int, id_col: str, ranges: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending order of ``order``.
 

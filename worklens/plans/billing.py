@@ -16,7 +16,7 @@ from worklens.functions.rates import (
     CYCLE_MONTHS, PLAN_CHANGE_PRICE, PLANS, PROJECT_LIMIT, USER_LIMIT, base_charge,
     display_limit, renewal_days, usage_charge,
 )
-from worklens.operators.ids import assign_ids, next_id
+from worklens.operators.ids import assign_ids, fresh_id
 from worklens.operators.topk import top_k
 
 BILL_COLUMNS = [
@@ -92,7 +92,7 @@ def monthly_billing_run(t, period: str) -> DataFrame:
     """
     usage = tenant_usage(t).withColumnsRenamed({"total_tasks": "tasks"})
     unbilled = unbilled_tenants(t, period).join(usage, "tenant_id")
-    return _price(unbilled, period, next_id(t.billing_summary, "id"))
+    return _price(unbilled, period, fresh_id(t, "billing_summary", "id"))
 
 
 MONTHLY_BILLING_RUN_SQL = """
@@ -124,7 +124,7 @@ def metrics_billing_run(t, snapshots: DataFrame, period: str) -> DataFrame:
               .select("tenant_id", F.col("s.total_tasks").alias("tasks"), F.col("s.active_users").alias("active_users")))
     unbilled = (unbilled_tenants(t, period).join(latest, "tenant_id", "left")
                 .fillna(0, subset=["tasks", "active_users"]))
-    return _price(unbilled, period, next_id(t.billing_summary, "id"))
+    return _price(unbilled, period, fresh_id(t, "billing_summary", "id"))
 
 
 def bills_as_rows(bills: DataFrame, created_at: dt.datetime) -> DataFrame:
@@ -390,7 +390,7 @@ def change_plans(t, requests: DataFrame) -> DataFrame:
               .select("seq", price.cast("decimal(18,2)").alias("total_due"),
                       F.col("ts").alias("period_start"),
                       (F.col("ts") + F.make_interval(F.lit(0), months)).alias("period_end")))
-    issued = assign_ids(issued, "seq", next_id(t.billing_summary, "id"), "bill_id")
+    issued = assign_ids(issued, "seq", fresh_id(t, "billing_summary", "id"), "bill_id")
     return (req.join(issued, "seq", "left")
             .select("seq", "tenant_id", "plan", "cycle", "reason", "bill_id", "billing_period",
                     "total_due", "period_start", "period_end"))

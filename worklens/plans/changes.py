@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worklens.operators.ids import assign_ids, next_id
+from worklens.operators.ids import assign_ids, fresh_id, next_id
 
 COUNTERS = ["total_projects", "active_projects", "total_tasks", "completed_tasks", "pending_tasks",
             "inprogress_tasks"]
@@ -300,7 +300,7 @@ def feed_rows(t, partial: DataFrame, order_key: str, ts) -> DataFrame:
     """Complete change rows (entity, op, tenant_id, actor_id, before, after)
     for appending to the feed: fresh change ids and seq values after the
     stored ones, in ``order_key`` order, stamped with ``ts``."""
-    first_id, first_seq = next_id(t.changes, "change_id"), next_id(t.changes, "seq")
+    first_id, first_seq = fresh_id(t, "changes", "change_id"), next_id(t.changes, "seq")
     numbered = assign_ids(partial, order_key, first_id, "change_id")
     stamp = F.lit(ts).cast("timestamp")
     return numbered.select(
@@ -346,52 +346,85 @@ def delete_projects_cascade(t, requests: DataFrame) -> dict[str, DataFrame]:
     return {"deleted": deleted, "projects": projects, "tasks": tasks, "changes": changes}
 
 
-def delete_teams_cascade(t, requests: DataFrame) -> dict[str, DataFrame]:
-    """Delete requested teams (seq, tenant_id, team_id) of the requester's tenant.
+def delete_teams(t, requests: DataFrame) -> DataFrame:
+    """Decide requests (seq, tenant_id, team_id) to delete teams.
 
-    Memberships and chat messages of a deleted team go with it (and replies
-    elsewhere that quoted those messages lose their pointer); projects of the
-    team stay, with no team. Returns ``deleted`` (team_id, tenant_id) and the
-    new ``teams``, ``team_members``, ``team_messages`` and ``projects``.
+    Reason not_found: the tenant has no such team, or an earlier request has
+    deleted it. Accepted rows count what goes with the team: members, messages,
+    receipts and hides of these, and projects_released, which stay without one.
     """
-    doomed = (t.teams.join(requests.select("team_id", "tenant_id").distinct(), ["team_id", "tenant_id"], "left_semi")
-              .select("team_id", "tenant_id"))
-    ids = doomed.select("team_id")
-    gone_msgs = t.team_messages.join(ids, "team_id", "left_semi").select(F.col("message_id").alias("reply_to_id")) \
-        .withColumn("_gone", F.lit(True))
-    messages = (t.team_messages.join(ids, "team_id", "left_anti").join(gone_msgs, "reply_to_id", "left")
-                .withColumn("reply_to_id", F.when(F.col("_gone").isNull(), F.col("reply_to_id")))
-                .select(*t.team_messages.columns))
-    projects = (t.projects.join(ids.withColumn("_gone", F.lit(True)), "team_id", "left")
-                .withColumn("team_id", F.when(F.col("_gone").isNull(), F.col("team_id")))
-                .select(*t.projects.columns))
-    return {"deleted": doomed, "teams": t.teams.join(ids, "team_id", "left_anti"),
-            "team_members": t.team_members.join(ids, "team_id", "left_anti"),
-            "team_messages": messages, "projects": projects}
-
-
-def delete_tasks(t, requests: DataFrame) -> dict[str, DataFrame]:
-    """Delete tasks (seq, tenant_id, actor_id, task_id) their own assigner asks
-    to delete, within the assigner's tenant.
-
-    Returns ``outcomes`` (seq, task_id, reason: not_found or not_owner),
-    the new ``tasks`` and the delete ``changes`` (without ids) for the feed.
+    stored = t.teams.select("team_id", "tenant_id", F.lit(True).alias("_found"))
+    first = Window.partitionBy("team_id", "tenant_id").orderBy("seq")
+    found = requests.join(stored, ["team_id", "tenant_id"], "left").withColumn("_found", F.col("_found") & (F.row_number().over(first) == 1))
+
+    def per_team(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("team_id").agg(F.count("*").alias(name))
+
+    # Receipts and hides are counted per message first, so that only one row per message meets the messages.
+    of_message = lambda df, name: df.groupBy("message_id").agg(F.count("*").alias(name))
+    messages = (t.team_messages.select("message_id", "team_id")
+                .join(of_message(t.team_message_reads, "receipts"), "message_id", "left")
+                .join(of_message(t.team_message_deletions, "hides"), "message_id", "left")
+                .groupBy("team_id").agg(F.count("*").alias("messages"), F.sum("receipts").alias("receipts"), F.sum("hides").alias("hides")))
+    counts = ["members", "messages", "receipts", "hides", "projects_released"]
+    out = (found.join(per_team(t.team_members, "members"), "team_id", "left").join(messages, "team_id", "left")
+           .join(per_team(t.projects.filter("team_id is not null"), "projects_released"), "team_id", "left"))
+    return out.select("seq", "tenant_id", "team_id", F.when(F.col("_found"), None).otherwise("not_found").alias("reason"),
+                      *(F.when(F.col("_found"), F.coalesce(name, F.lit(0))).alias(name) for name in counts))
+
+
+def tables_after_team_deletes(t, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """The six tables without the deleted teams.
+
+    Memberships and chat go with a team, including receipts and hides of its
+    messages. Replies elsewhere lose their pointer to them, and its projects
+    stay, with no team.
     """
-    ctx = (t.tasks.select("task_id", "project_id", "assigned_by", "assigned_to", "name", "status")
-           .join(t.projects.select("project_id", F.col("tenant_id").alias("_p_tenant")), "project_id", "left"))
-    req = requests.join(ctx, "task_id", "left")
-    reason = (F.when(~F.col("_p_tenant").eqNullSafe(F.col("tenant_id")), F.lit("not_found"))
-              .when(~F.col("assigned_by").eqNullSafe(F.col("actor_id")), F.lit("not_owner")))
-    outcomes = req.select("seq", "task_id", reason.alias("reason"))
-    gone = req.filter(reason.isNull()).select("task_id", "project_id", "assigned_by", "assigned_to", "name", "status",
-                                              "tenant_id", "actor_id").dropDuplicates(["task_id"])
-    feed = gone.select(
+    ids = outcomes.filter(F.col("reason").isNull()).select("team_id").distinct()
+    lost = t.team_messages.join(ids, "team_id", "left_semi").select("message_id")
+
+    def emptied(df: DataFrame, column: str, gone: DataFrame) -> DataFrame:
+        marked = df.filter(F.col(column).isNotNull()).join(gone.select(F.col(gone.columns[0]).alias(column), F.lit(True).alias("_gone")), column, "left")
+        kept = marked.withColumn(column, F.when(F.col("_gone").isNull(), F.col(column))).select(*df.columns)
+        return kept.unionByName(df.filter(F.col(column).isNull()))
+
+    return {
+        "teams": t.teams.join(ids, "team_id", "left_anti"), "team_members": t.team_members.join(ids, "team_id", "left_anti"),
+        "team_messages": emptied(t.team_messages.join(ids, "team_id", "left_anti").select(*t.team_messages.columns), "reply_to_id", lost),
+        "team_message_reads": t.team_message_reads.join(lost, "message_id", "left_anti"),
+        "team_message_deletions": t.team_message_deletions.join(lost, "message_id", "left_anti"),
+        "projects": emptied(t.projects, "team_id", ids),
+    }
+
+
+def delete_tasks(t, requests: DataFrame) -> DataFrame:
+    """Decide requests (seq, actor_id, task_id) to delete tasks: (seq, task_id, tenant_id, actor_id, reason).
+
+    Only its assigner finds a task to delete; for anyone else, and after an
+    earlier request has deleted it, the reason is not_found. The tenant is that
+    of the task's project.
+    """
+    context = t.tasks.select("task_id", "project_id", "assigned_by").join(t.projects.select("project_id", "tenant_id"), "project_id", "left")
+    found = requests.select("seq", "actor_id", "task_id").join(context, "task_id", "left").withColumn(
+        "_own", F.coalesce(F.col("assigned_by") == F.col("actor_id"), F.lit(False)))
+    first = Window.partitionBy("task_id", "_own").orderBy("seq")
+    deleted = F.col("_own") & (F.row_number().over(first) == 1)
+    return found.select("seq", "task_id", "tenant_id", "actor_id", F.when(~deleted, "not_found").alias("reason"))
+
+
+def tasks_after_deletes(t, outcomes: DataFrame) -> DataFrame:
+    """tasks without the deleted ones."""
+    return t.tasks.join(outcomes.filter(F.col("reason").isNull()).select("task_id"), "task_id", "left_anti").select(*t.tasks.columns)
+
+
+def task_delete_changes(t, outcomes: DataFrame) -> DataFrame:
+    """One delete change per deleted task, without ids, in the order of the requests."""
+    gone = t.tasks.join(outcomes.filter(F.col("reason").isNull()).select("seq", "task_id", "tenant_id", "actor_id"), "task_id")
+    return gone.select(
         F.lit("task").alias("entity"), F.lit("delete").alias("op"), "tenant_id", "actor_id",
         F.struct("project_id", "task_id", F.lit(None).cast("bigint").alias("team_id"), "name", "status",
                  "assigned_by", "assigned_to").cast(FEED_IMAGE).alias("before"),
-        F.lit(None).cast(FEED_IMAGE).alias("after"), F.col("task_id").alias("_order"))
-    return {"outcomes": outcomes, "tasks": t.tasks.join(gone.select("task_id"), "task_id", "left_anti"),
-            "changes": feed}
+        F.lit(None).cast(FEED_IMAGE).alias("after"), F.col("seq").alias("_order"))
 
 
 SUMMARY_FROM_CHANGES_SQL = """

@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.operators.ids import assign_ids, next_id
+from worklens.operators.ids import assign_ids, fresh_id
 from worklens.operators.snapshots import commit
-from worklens.operators.writes import update_rows
+from worklens.operators.writes import insert_ignore, update_rows
 from worklens.plans import attendance, billing, changes, requests
 
 
@@ -58,7 +58,7 @@ def task_statuses(t, reqs: DataFrame, folder: str, ts: dt.datetime) -> DataFrame
         partial = requests.task_change_images(t, t.tasks, new_tasks["df"]).withColumn("actor_id", F.lit(None))
         return changes.feed_rows(t, partial, "_order", ts)
 
-    return commit(folder, "outcomes", requests.apply_task_status(t, reqs), {"tasks": tasks, "changes": feed})
+    return commit(folder, "outcomes", requests.apply_task_status(t, reqs), {"tasks": tasks, "changes_added": feed})
 
 
 def assignments(t, reqs: DataFrame, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def assignments(t, reqs: DataFrame, folder: str) -> DataFrame:
 
     def notes(out: DataFrame) -> DataFrame:
         new = requests.assignment_notifications(t, out)
-        return assign_ids(new, "seq", next_id(t.notifications, "id"), "id").drop("seq")
+        return assign_ids(new, "seq", fresh_id(t, "notifications", "id"), "id").drop("seq")
 
     return commit(folder, "outcomes", requests.assign_tasks(t, reqs), {"tasks": tasks, "notifications_added": notes})
 
@@ -81,13 +81,11 @@ def punches(punch_rows: DataFrame, folder: str, stored: DataFrame | None = None)
                   {"rejected": lambda _: attendance.rejected_punches(punch_rows, stored)})
 
 
-def message_deletes(t, reqs: DataFrame, folder: str, hidden: DataFrame | None = None) -> DataFrame:
-    """Delete outcomes, team_messages with is_deleted set and the hide rows."""
-    if hidden is None:
-        hidden = t.spark.createDataFrame([], "message_id long, user_id long, deleted_at timestamp")
+def message_deletes(t, reqs: DataFrame, folder: str) -> DataFrame:
+    """Delete outcomes, team_messages with is_deleted set and the hides, stored ones kept."""
     return commit(folder, "outcomes", requests.delete_messages(t, reqs), {
         "team_messages": lambda out: requests.messages_after_deletes(t, out),
-        "team_message_deletions": lambda out: requests.hides_after_deletes(hidden, out)})
+        "team_message_deletions": lambda out: requests.hides_after_deletes(t.team_message_deletions, out)})
 
 
 def project_deletes(t, reqs: DataFrame, folder: str, ts: dt.datetime) -> DataFrame:
@@ -100,9 +98,30 @@ def project_deletes(t, reqs: DataFrame, folder: str, ts: dt.datetime) -> DataFra
         "changes_added": lambda _: changes.feed_rows(t, plan["changes"], "_order", ts)})
 
 
-def read_receipts(t, opens: DataFrame, folder: str, reads: DataFrame | None = None) -> DataFrame:
-    """The receipts table with new receipts inserted, stored ones kept."""
-    return commit(folder, "team_message_reads", requests.mark_messages_read(t, opens, reads))
+def task_deletes(t, reqs: DataFrame, folder: str, ts: dt.datetime) -> DataFrame:
+    """Delete outcomes, the tasks snapshot and one delete change per deleted task."""
+    return commit(folder, "outcomes", changes.delete_tasks(t, reqs), {
+        "tasks": lambda out: changes.tasks_after_deletes(t, out),
+        "changes_added": lambda out: changes.feed_rows(t, changes.task_delete_changes(t, out), "_order", ts)})
+
+
+def team_deletes(t, reqs: DataFrame, folder: str) -> DataFrame:
+    """Delete outcomes and the six tables that a deleted team changes."""
+    tables = ["teams", "team_members", "team_messages", "team_message_reads", "team_message_deletions", "projects"]
+    return commit(folder, "outcomes", changes.delete_teams(t, reqs), {
+        name: (lambda out, name=name: changes.tables_after_team_deletes(t, out)[name]) for name in tables})
+
+
+def monthly_bills(t, period: str, folder: str, ts: dt.datetime) -> DataFrame:
+    """The period's new bills, also as rows to append to billing_summary."""
+    return commit(folder, "bills", billing.monthly_billing_run(t, period),
+                  {"billing_summary_added": lambda bills: billing.bills_as_rows(bills, ts)})
+
+
+def read_receipts(t, opens: DataFrame, folder: str) -> DataFrame:
+    """The receipts of these openings, and the receipts table with the new ones among them."""
+    return commit(folder, "receipts", requests.mark_messages_read(t, opens), {
+        "team_message_reads": lambda out: insert_ignore(t.team_message_reads, out, ["message_id", "user_id"])})
 
 
 def notification_reads(t, reqs: DataFrame, folder: str) -> DataFrame:
@@ -119,7 +138,7 @@ def posts(t, reqs: DataFrame, folder: str, ts: dt.datetime) -> DataFrame:
     """
     def added(out: DataFrame) -> DataFrame:
         ok = out.filter(F.col("reason").isNull())
-        return assign_ids(ok, "seq", next_id(t.team_messages, "message_id"), "message_id").select(
+        return assign_ids(ok, "seq", fresh_id(t, "team_messages", "message_id"), "message_id").select(
             "message_id", "team_id", "sender_id", "message", F.lit(ts).cast("timestamp").alias("created_at"),
             reply.alias("reply_to_id"), F.lit(False).alias("is_deleted"))
 
@@ -215,7 +234,7 @@ def admitted_tasks(t, reqs: DataFrame, folder: str) -> DataFrame:
     """Task admission outcomes, the new task rows and task_assigned
     notifications for tasks created with an assignee."""
     def notes(out: DataFrame) -> DataFrame:
-        return assign_ids(requests.new_task_notifications(out), "seq", next_id(t.notifications, "id"), "id").drop("seq")
+        return assign_ids(requests.new_task_notifications(out), "seq", fresh_id(t, "notifications", "id"), "id").drop("seq")
 
     return commit(folder, "outcomes", requests.admit_tasks(t, reqs),
                   {"tasks_added": requests.new_task_rows, "notifications_added": notes})
@@ -247,10 +266,9 @@ def plan_changes(t, reqs: DataFrame, folder: str) -> DataFrame:
 
 
 def erasures(t, reqs: DataFrame, folder: str) -> DataFrame:
-    """Erase outcomes and every table the erasure changes."""
-    plan = requests.erase_users(t, reqs)
-    return commit(folder, "outcomes", plan["outcomes"],
-                  {name: (lambda _, df=df: df) for name, df in plan.items() if name != "outcomes"})
+    """Erase outcomes and, built from them as written, every table the erasure changes."""
+    tables = {name: (lambda out, name=name: requests.tables_after_erasure(t, out)[name]) for name in requests.ERASED_FROM}
+    return commit(folder, "outcomes", requests.erase_users(t, reqs), tables)
 
 
 def answers(questions: DataFrame, reqs: DataFrame, folder: str) -> DataFrame:

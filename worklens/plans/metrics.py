@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from worklens.functions.columns import month_end, month_label, pct
 from worklens.functions.rates import base_charge, usage_charge
-from worklens.operators.ids import assign_ids, next_id
+from worklens.operators.ids import assign_ids, fresh_id
 
 
 def month_labels(first: str, last: str) -> list[str]:
@@ -217,7 +217,7 @@ def month_end_close(t, month: str) -> dict[str, DataFrame]:
         usage_charge("total_tasks", "active_users").alias("usage_charge"),
         F.lit(0).cast("decimal(8,2)").alias("storage_gb"), F.col("total_tasks").alias("api_calls_used"),
         total.alias("total_due"), F.lit("pending").alias("status"))
-    bills = assign_ids(bills, "tenant_id", next_id(t.billing_summary, "id"), "bill_id")
+    bills = assign_ids(bills, "tenant_id", fresh_id(t, "billing_summary", "id"), "bill_id")
     return {"summary": summary, "metrics": metrics, "report": report, "bills": bills}
 
 

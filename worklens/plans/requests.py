@@ -23,7 +23,7 @@ from worklens.functions.columns import (
 )
 from worklens.functions.rates import PROJECT_LIMIT, USER_LIMIT, quota
 from worklens.operators.claims import resolve_claims
-from worklens.operators.ids import assign_ids, next_id
+from worklens.operators.ids import assign_ids, fresh_id
 from worklens.operators.writes import insert_ignore, update_rows
 from worklens.plans.changes import notification_message
 from worklens.plans.directory import own_team
@@ -78,7 +78,7 @@ def admit_users(t, requests: DataFrame) -> DataFrame:
         F.when(accepted, F.coalesce(F.get(parts, 1), F.lit(""))).alias("last_name"),
         F.when(accepted, lookup(F.lower(F.col("role")), ROLE_IDS, EMPLOYEE)).cast("long").alias("role_id"),
         F.when(accepted, F.col("email")).alias("email"))
-    numbered = assign_ids(out.filter(accepted).select("seq"), "seq", next_id(t.users, "user_id"), "new_user_id")
+    numbered = assign_ids(out.filter(accepted).select("seq"), "seq", fresh_id(t, "users", "user_id"), "new_user_id")
     return (out.join(numbered, "seq", "left")
             .select("seq", "tenant_id", "reason", "first_name", "last_name", "role_id", "new_user_id", "email"))
 
@@ -125,7 +125,7 @@ def admit_projects(t, requests: DataFrame) -> DataFrame:
     decided = resolve_claims(req, _room(t, t.projects, PROJECT_LIMIT), "team_busy")
     out = requests.join(decided, "seq")
     accepted = F.col("reason").isNull()
-    numbered = assign_ids(out.filter(accepted).select("seq"), "seq", next_id(t.projects, "project_id"),
+    numbered = assign_ids(out.filter(accepted).select("seq"), "seq", fresh_id(t, "projects", "project_id"),
                           "new_project_id")
     return (out.join(numbered, "seq", "left")
             .select("seq", "tenant_id", "reason", "new_project_id", "name", "description", "type",
@@ -219,7 +219,7 @@ def admit_teams(t, requests: DataFrame) -> DataFrame:
         (F.col("_foreign"), "foreign_manager"))
     out = req.withColumn("reason", reason)
     numbered = assign_ids(out.filter(F.col("reason").isNull()).select("seq", "tenant_id", "manager_id"),
-                          ["seq", "tenant_id", "manager_id"], next_id(t.teams, "team_id"), "new_team_id")
+                          ["seq", "tenant_id", "manager_id"], fresh_id(t, "teams", "team_id"), "new_team_id")
     return (out.join(numbered, ["seq", "tenant_id", "manager_id"], "left")
             .select("seq", "tenant_id", "manager_id", "team_name", "reason", "new_team_id"))
 
@@ -305,7 +305,7 @@ def admit_tasks(t, requests: DataFrame) -> DataFrame:
          & (F.col("deadline") > F.col("_p_end")), "deadline_after_end"))
     out = req.withColumn("reason", reason).withColumn(
         "assigned_to", F.when(is_admin, F.col("assigned_to")))
-    numbered = assign_ids(out.filter(F.col("reason").isNull()).select("seq"), "seq", next_id(t.tasks, "task_id"),
+    numbered = assign_ids(out.filter(F.col("reason").isNull()).select("seq"), "seq", fresh_id(t, "tasks", "task_id"),
                           "new_task_id")
     return (out.join(numbered, "seq", "left")
             .select("seq", "tenant_id", "project_id", "reason", "new_task_id", "name", "description",
@@ -455,19 +455,18 @@ def task_change_images(t, before: DataFrame, after: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- people
 
-def erase_users(t, requests: DataFrame) -> dict[str, DataFrame]:
+#: Tables with rows that go, or columns that become NULL, when users are erased.
+ERASED_FROM = ["users", "tasks", "team_members", "team_messages", "team_message_reads", "team_message_deletions",
+               "notifications", "attendance", "leave_requests", "activity_logs"]
+
+
+def erase_users(t, requests: DataFrame) -> DataFrame:
     """Erase users from admin requests (seq, tenant_id, actor_id, user_id).
 
     Reasons: not_admin; not_found (user not in the tenant); is_admin;
     manages_team, assigned_tasks (restrict rules: still a team manager or a
-    task assigner). An accepted erase unassigns the user's tasks and removes
-    the user with every row that cascades from them: memberships, sent
-    messages (and receipts of them), notifications, attendance and activity
-    rows they acted in. All or nothing per user: the blocking rules are
-    checked first and only unblocked users are removed.
-
-    Returns ``outcomes`` and the new ``users``, ``tasks``, ``team_members``,
-    ``team_messages``, ``notifications`` and ``attendance`` tables.
+    task assigner). All or nothing per user: the blocking rules are checked
+    first and only unblocked users are removed (``tables_after_erasure``).
     """
     targets = t.users.select("user_id", F.col("tenant_id").alias("_u_tenant"), F.col("role_id").alias("_u_role"))
     managers = t.teams.select(F.col("manager_id").alias("user_id")).distinct().withColumn("_manages", F.lit(True))
@@ -480,24 +479,40 @@ def erase_users(t, requests: DataFrame) -> dict[str, DataFrame]:
         (F.col("_u_role") == ADMIN, "is_admin"),
         (F.col("_manages").isNotNull(), "manages_team"),
         (F.col("_assigns").isNotNull(), "assigned_tasks"))
-    outcomes = req.select("seq", "tenant_id", "user_id", reason.alias("reason"))
+    return req.select("seq", "tenant_id", "user_id", reason.alias("reason"))
+
+
+def tables_after_erasure(t, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """The tables of ERASED_FROM without the erased users and every row that cascades from them.
+
+    Their memberships, messages with all receipts and hides of these, receipts,
+    hides, notifications, attendance, leave and activity rows go. Tasks lose
+    them as assignee, leave requests as approver, and replies the deleted
+    message they quote.
+    """
     gone = outcomes.filter(F.col("reason").isNull()).select("user_id").distinct()
-    gone_ids = gone.withColumn("_gone", F.lit(True))
-    users = t.users.join(gone, "user_id", "left_anti")
-    tasks = (t.tasks.join(gone_ids.withColumnRenamed("user_id", "assigned_to"), "assigned_to", "left")
-             .withColumn("assigned_to", F.when(F.col("_gone").isNull(), F.col("assigned_to")))
-             .select(*t.tasks.columns))
-    members = t.team_members.join(gone.withColumnRenamed("user_id", "employee_id"), "employee_id", "left_anti")
-    messages = t.team_messages.join(gone.withColumnRenamed("user_id", "sender_id"), "sender_id", "left_anti")
-    removed_msgs = t.team_messages.join(gone.withColumnRenamed("user_id", "sender_id"), "sender_id").select(
-        F.col("message_id").alias("reply_to_id")).withColumn("_parent_gone", F.lit(True))
-    messages = (messages.join(removed_msgs, "reply_to_id", "left")
-                .withColumn("reply_to_id", F.when(F.col("_parent_gone").isNull(), F.col("reply_to_id")))
-                .select(*t.team_messages.columns))
-    notifications = t.notifications.join(gone, "user_id", "left_anti")
-    attendance = t.attendance.join(gone, "user_id", "left_anti")
-    return {"outcomes": outcomes, "users": users, "tasks": tasks, "team_members": members,
-            "team_messages": messages, "notifications": notifications, "attendance": attendance}
+    lost_messages = t.team_messages.join(gone.withColumnRenamed("user_id", "sender_id"), "sender_id", "left_semi").select("message_id")
+
+    def without(df: DataFrame, column: str, ids: DataFrame = gone) -> DataFrame:
+        return df.join(ids.select(F.col(ids.columns[0]).alias(column)), column, "left_anti").select(*df.columns)
+
+    def emptied(df: DataFrame, column: str, ids: DataFrame = gone) -> DataFrame:
+        """The rows with NULL instead of these ids; rows that have none of their own take no part in the join."""
+        marked = df.filter(F.col(column).isNotNull()).join(
+            ids.select(F.col(ids.columns[0]).alias(column), F.lit(True).alias("_gone")), column, "left")
+        kept = marked.withColumn(column, F.when(F.col("_gone").isNull(), F.col(column))).select(*df.columns)
+        return kept.unionByName(df.filter(F.col(column).isNull()))
+
+    return {
+        "users": without(t.users, "user_id"), "tasks": emptied(t.tasks, "assigned_to"),
+        "team_members": without(t.team_members, "employee_id"),
+        "team_messages": emptied(without(t.team_messages, "sender_id"), "reply_to_id", lost_messages),
+        "team_message_reads": without(without(t.team_message_reads, "user_id"), "message_id", lost_messages),
+        "team_message_deletions": without(without(t.team_message_deletions, "user_id"), "message_id", lost_messages),
+        "notifications": without(t.notifications, "user_id"), "attendance": without(t.attendance, "user_id"),
+        "leave_requests": emptied(without(t.leave_requests, "user_id"), "approved_by"),
+        "activity_logs": without(t.activity_logs, "actor_id"),
+    }
 
 
 def update_profiles(t, requests: DataFrame) -> DataFrame:
@@ -603,8 +618,8 @@ def register_tenants(t, requests: DataFrame) -> DataFrame:
         (F.coalesce(F.col("_second_taken"), F.lit(False)), "secondary_taken"))
     out = req.withColumn("reason", reason)
     accepted = out.filter(F.col("reason").isNull()).select("seq")
-    tenants = assign_ids(accepted, "seq", next_id(t.tenants, "tenant_id"), "new_tenant_id")
-    admins = assign_ids(accepted, "seq", next_id(t.users, "user_id"), "new_user_id")
+    tenants = assign_ids(accepted, "seq", fresh_id(t, "tenants", "tenant_id"), "new_tenant_id")
+    admins = assign_ids(accepted, "seq", fresh_id(t, "users", "user_id"), "new_user_id")
     name = trim_all("admin_name")
     parts = F.split(name, " ", 2)
     return (out.join(tenants, "seq", "left").join(admins, "seq", "left")

@@ -79,12 +79,17 @@ class Tables:
     how tests and chained jobs pass snapshots around; tables not among them are
     empty. In a folder, only OPTIONAL_TABLES may be missing and then read as
     empty; reading any other missing table raises.
+
+    ``next_ids`` gives, by table, the lowest id that was never handed out, which
+    may lie above the ids of the stored rows if later ones were deleted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, fmt: str = "parquet", frames: dict | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, fmt: str = "parquet", frames: dict | None = None,
+                 next_ids: dict[str, int] | None = None):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
+        self.next_ids = dict(next_ids or {})
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     @classmethod
@@ -95,7 +100,7 @@ class Tables:
         """A copy in which the named tables are replaced."""
         merged = dict(self._frames)
         merged.update({k: conform(v, k) for k, v in frames.items()})
-        return Tables(self.spark, self.folder, self.fmt, merged)
+        return Tables(self.spark, self.folder, self.fmt, merged, self.next_ids)
 
     def get(self, table: str) -> DataFrame:
         if table not in self._frames:

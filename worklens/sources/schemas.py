@@ -127,6 +127,15 @@ PRIMARY_KEYS = {
     "changes": ["change_id"],
 }
 
+# Keys of several columns, also of tables that are written but not validated.
+KEYS = {
+    **PRIMARY_KEYS,
+    "team_message_reads": ["message_id", "user_id"],
+    "team_message_deletions": ["message_id", "user_id"],
+    "tenant_metrics": ["tenant_id", "period"],
+    "monthly_reports": ["tenant_id", "month"],
+}
+
 # Columns promised never null in stored tables.
 NOT_NULL = {
     "tenants": ["tenant_id", "name", "plan", "is_active", "created_at", "updated_at", "subscription_status"],
