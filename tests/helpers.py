@@ -13,7 +13,8 @@ import pandas as pd
 from worklens.sources.loader import Tables
 
 TABLES = ["tenants", "users", "subscriptions", "billing_summary", "teams", "team_members", "projects", "tasks",
-          "attendance", "team_messages", "notifications", "changes"]
+          "attendance", "team_messages", "notifications", "changes", "team_message_reads", "team_message_deletions",
+          "leave_requests", "activity_logs"]
 
 UTC = dt.timezone.utc
 

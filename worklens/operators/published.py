@@ -62,11 +62,10 @@ class Published:
         rows = self._manifest(version)
         if not rows:
             raise LookupError(f"{self.folder} has no version {'' if version is None else version}".rstrip())
-        parts: dict[str, list[DataFrame]] = {}
+        parts: dict[str, list[str]] = {}
         for row in rows:
-            parts.setdefault(row["table"], []).append(conform(self.spark.read.parquet(row["path"]), row["table"]))
-        return Tables(self.spark, frames={name: reduce(DataFrame.unionByName, found) for name, found in parts.items()},
-                      next_ids={row["table"]: row["next_id"] for row in rows if row["next_id"] is not None})
+            parts.setdefault(row["table"], []).append(row["path"])
+        return Tables(self.spark, parts=parts, next_ids={row["table"]: row["next_id"] for row in rows if row["next_id"] is not None})
 
     def publish(self, run: str, after: int | None) -> int:
         """Make a run's tables visible and return the new version's number.
@@ -96,7 +95,7 @@ class Published:
                     top = found.agg(F.max(first_column(table))).first()[0]
                     used = used if top is None else max(used or 0, top + 1)
             if len(paths) > MOST_PARTS:
-                whole = reduce(DataFrame.unionByName, (conform(self.spark.read.parquet(path), table) for path in paths))
+                whole = Tables(self.spark, parts={table: paths}).get(table)
                 paths = [f"{self.folder}/{table}/{version}.parquet"]
                 whole.write.mode("errorifexists").parquet(paths[0])
             rows += [(version, table, position, path, used) for position, path in enumerate(paths)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,15 +82,17 @@ class Tables:
     empty. In a folder, only OPTIONAL_TABLES may be missing and then read as
     empty; reading any other missing table raises.
 
-    ``next_ids`` gives, by table, the lowest id that was never handed out, which
+    ``parts`` names the files of tables that consist of several; their rows are
+    put together. ``next_ids`` gives, by table, the lowest id that was never handed out, which
     may lie above the ids of the stored rows if later ones were deleted.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, fmt: str = "parquet", frames: dict | None = None,
-                 next_ids: dict[str, int] | None = None):
+                 parts: dict[str, list[str]] | None = None, next_ids: dict[str, int] | None = None):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
+        self.parts = dict(parts or {})
         self.next_ids = dict(next_ids or {})
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
@@ -100,7 +104,7 @@ class Tables:
         """A copy in which the named tables are replaced."""
         merged = dict(self._frames)
         merged.update({k: conform(v, k) for k, v in frames.items()})
-        return Tables(self.spark, self.folder, self.fmt, merged, self.next_ids)
+        return Tables(self.spark, self.folder, self.fmt, merged, self.parts, self.next_ids)
 
     def get(self, table: str) -> DataFrame:
         if table not in self._frames:
@@ -108,6 +112,8 @@ class Tables:
         return self._frames[table]
 
     def _load(self, table: str) -> DataFrame:
+        if table in self.parts:
+            return reduce(DataFrame.unionByName, (load_table(self.spark, table, path, self.fmt) for path in self.parts[table]))
         if self.folder is not None:
             try:
                 return load_table(self.spark, table, f"{self.folder.rstrip('/')}/{table}.{self.fmt}", self.fmt)
