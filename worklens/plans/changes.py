@@ -22,9 +22,9 @@ STATUS_COUNTER = {"completed": "completed_tasks", "pending": "pending_tasks", "i
 
 # Notification texts of the service, by type.
 NOTIFICATION_TITLES = {
-    "new_project": "New Project Assigned",
+    "new_project": "New Project Created",
     "task_assigned": "New Task Assigned",
-    "new_task": "New Task Assigned",
+    "new_task": "Task Assigned to You",
     "task_completed": "Task Completed",
 }
 
@@ -115,9 +115,11 @@ def range_sums(changes: DataFrame, firsts: DataFrame, chunk: int) -> DataFrame:
         *[F.min(f"m_{c}").cast("long").alias(f"m_{c}") for c in COUNTERS])
 
 
-def combine_ranges(sums: DataFrame) -> DataFrame:
+def combine_ranges(sums: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Counters per tenant from its range sums, carried across ranges in order.
 
+    A tenant starts from its counters in ``stored``, if any, else from 0.
+
     With ``S`` the running sum of deltas, a counter ends at
     ``S_last - min(0, min S over flooring steps)``; a range's lowest running
     sum is its own minimum plus the sums of the ranges before it. The window
@@ -127,10 +129,17 @@ def combine_ranges(sums: DataFrame) -> DataFrame:
     carried = sums.select(
         "tenant_id", *[F.col(f"D_{c}") for c in COUNTERS],
         *[(F.coalesce(F.sum(f"D_{c}").over(w2), F.lit(0)) + F.col(f"m_{c}")).alias(f"g_{c}") for c in COUNTERS])
-    out = carried.groupBy("tenant_id").agg(
-        *[(F.sum(f"D_{c}") - F.least(F.lit(0), F.coalesce(F.min(f"g_{c}"), F.lit(0)))).cast("long").alias(c)
-          for c in COUNTERS])
-    return out.select("tenant_id", *COUNTERS)
+    totals = carried.groupBy("tenant_id").agg(
+        *[F.sum(f"D_{c}").alias(f"D_{c}") for c in COUNTERS], *[F.min(f"g_{c}").alias(f"g_{c}") for c in COUNTERS])
+    if stored is None:
+        start = {c: F.lit(0) for c in COUNTERS}
+    else:
+        totals = totals.join(stored.select("tenant_id", *COUNTERS), "tenant_id", "full")
+        start = {c: F.coalesce(c, F.lit(0)) for c in COUNTERS}
+    # Where no step floors a counter, there is no lowest sum below 0 to make up for.
+    lowest = {c: F.when(F.col(f"g_{c}").isNotNull(), F.least(F.lit(0), start[c] + F.col(f"g_{c}"))).otherwise(0) for c in COUNTERS}
+    return totals.select("tenant_id", *[
+        (start[c] + F.coalesce(f"D_{c}", F.lit(0)) - lowest[c]).cast("long").alias(c) for c in COUNTERS])
 
 
 def summary_from_changes(changes: DataFrame, chunk: int | None = None) -> DataFrame:
@@ -152,6 +161,29 @@ def summary_from_changes(changes: DataFrame, chunk: int | None = None) -> DataFr
     return combine_ranges(range_sums(changes, first_inserts(changes), width))
 
 
+def resume_summary(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored counters carried forward with the changes that came since.
+
+    ``stored`` has tenant_id, the counters and applied_seq, up to which changes
+    are in them; the greatest one holds for all tenants. Later changes apply by
+    the rules of ``summary_from_changes``, from the stored counters on; a tenant
+    without any gets its row at its first insert. Returns the new rows with
+    changes_applied and applied_seq, so that a run with the same changes counts
+    nothing twice. Without stored rows, everything is counted.
+    """
+    position = stored.agg(F.max("applied_seq")).first()[0]
+    new = changes if position is None else changes.filter(F.col("seq") > position)
+    last = new.agg(F.max("seq")).first()[0]
+    # A stored tenant has its row from the start, any other one from its first insert on.
+    firsts = first_inserts(new).join(stored.select("tenant_id"), "tenant_id", "left_anti").unionByName(
+        stored.select("tenant_id", F.lit(-(1 << 63)).cast("long").alias("first_seq")))
+    applied = (new.join(firsts, "tenant_id").filter("seq >= first_seq").select("tenant_id", "change_id").distinct()
+               .groupBy("tenant_id").agg(F.count("*").alias("changes_applied")))
+    return (combine_ranges(range_sums(new, firsts, range_width(new)), stored).join(applied, "tenant_id", "left")
+            .withColumn("changes_applied", F.coalesce("changes_applied", F.lit(0)))
+            .withColumn("applied_seq", F.lit(position if last is None else last).cast("long")))
+
+
 def audit_from_changes(changes: DataFrame) -> DataFrame:
     """Activity-log rows: creations of projects and tasks, task completions.
 
@@ -258,7 +290,7 @@ NOTIFICATIONS_FROM_CHANGES_SQL = """
 WITH ch AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY change_id ORDER BY seq) AS rn FROM changes)
             WHERE rn = 1),
 own AS (SELECT employee_id, MIN(team_id) AS team_id FROM team_members GROUP BY employee_id)
-SELECT change_id, tm.manager_id AS user_id, 'new_project' AS type, 'New Project Assigned' AS title,
+SELECT change_id, tm.manager_id AS user_id, 'new_project' AS type, 'New Project Created' AS title,
        'New project for your team: ' || after.name AS message,
        '{{"project_id":' || after.project_id || '}}' AS data, ts AS created_at
 FROM ch JOIN teams tm ON tm.team_id = after.team_id
@@ -269,7 +301,7 @@ SELECT change_id, after.assigned_to, 'task_assigned', 'New Task Assigned',
        '{{"task_id":' || after.task_id || ',"project_id":' || after.project_id || '}}', ts
 FROM ch WHERE entity = 'task' AND op = 'insert' AND after.assigned_to IS NOT NULL
 UNION ALL
-SELECT change_id, after.assigned_to, 'new_task', 'New Task Assigned',
+SELECT change_id, after.assigned_to, 'new_task', 'Task Assigned to You',
        'Task handed to you: ' || after.name, '{{"task_id":' || after.task_id || '}}', ts
 FROM ch WHERE entity = 'task' AND op = 'update' AND after.assigned_to IS NOT NULL
   AND after.assigned_to IS DISTINCT FROM before.assigned_to
@@ -299,7 +331,7 @@ FEED_IMAGE = ("struct<project_id:bigint,task_id:bigint,team_id:bigint,name:strin
 def feed_rows(t, partial: DataFrame, order_key: str, ts) -> DataFrame:
     """Complete change rows (entity, op, tenant_id, actor_id, before, after)
     for appending to the feed: fresh change ids and seq values after the
-    stored ones, in ``order_key`` order, stamped with ``ts``."""
+    stored ones, in ``order_key`` order, stamped with ``ts``, a time or a column."""
     first_id, first_seq = fresh_id(t, "changes", "change_id"), next_id(t.changes, "seq")
     numbered = assign_ids(partial, order_key, first_id, "change_id")
     stamp = F.lit(ts).cast("timestamp")

@@ -25,7 +25,7 @@ from worklens.functions.rates import PROJECT_LIMIT, USER_LIMIT, quota
 from worklens.operators.claims import resolve_claims
 from worklens.operators.ids import assign_ids, fresh_id
 from worklens.operators.writes import insert_ignore, update_rows
-from worklens.plans.changes import notification_message
+from worklens.plans.changes import NOTIFICATION_TITLES, notification_message
 from worklens.plans.directory import own_team
 from worklens.plans.feeds import chat_feed
 
@@ -328,7 +328,7 @@ def new_task_notifications(admitted: DataFrame) -> DataFrame:
     assignee, keyed by the request's seq."""
     return admitted.filter(F.col("reason").isNull() & F.col("assigned_to").isNotNull()).select(
         "seq", F.col("assigned_to").alias("user_id"), F.lit("task_assigned").alias("type"),
-        F.lit("New Task Assigned").alias("title"),
+        F.lit(NOTIFICATION_TITLES["task_assigned"]).alias("title"),
         notification_message("task_assigned", F.col("name")).alias("message"),
         F.to_json(F.struct(F.col("new_task_id").alias("task_id"), F.col("project_id"))).alias("data"),
         F.lit(False).alias("is_read"), F.col("ts").alias("created_at"))
@@ -370,7 +370,7 @@ def assignment_notifications(t, outcomes: DataFrame) -> DataFrame:
     """new_task notifications for accepted reassignments that changed the assignee."""
     names = t.tasks.select("task_id", "name")
     return (outcomes.filter(F.col("changed")).join(names, "task_id").select(
-        "seq", F.col("assigned_to").alias("user_id"), F.lit("new_task").alias("type"), F.lit("New Task Assigned").alias("title"),
+        "seq", F.col("assigned_to").alias("user_id"), F.lit("new_task").alias("type"), F.lit(NOTIFICATION_TITLES["new_task"]).alias("title"),
         notification_message("new_task", F.col("name")).alias("message"),
         F.to_json(F.struct("task_id")).alias("data"), F.lit(False).alias("is_read"),
         F.col("ts").alias("created_at")))

@@ -85,7 +85,7 @@ TABLE_DDL = {
     ),
     "analytics_summary": (
         "tenant_id long, total_projects long, active_projects long, total_tasks long, "
-        "completed_tasks long, pending_tasks long, inprogress_tasks long"
+        "completed_tasks long, pending_tasks long, inprogress_tasks long, applied_seq long"
     ),
     "leave_requests": (
         "id long, user_id long, tenant_id long, leave_type string, start_date date, "
