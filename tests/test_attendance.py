@@ -98,3 +98,16 @@ def test_leave_calendar_stored_row_wins(spark):
     out = attendance.leave_calendar(t, leave).collect()
     assert sorted(r["date"] for r in out) == [dt.date(2024, 12, 2), dt.date(2024, 12, 4)]
     assert all(float(r["total_days"]) == 3.0 and r["status"] == "on_leave" for r in out)
+
+
+def test_timesheets_count_a_day_once(spark):
+    day, at = (lambda m, d: dt.date(2024, m, d)), (lambda d, h, m=0, s=0: dt.datetime(2024, 11, d, h, m, s))
+    leave = [(1, 5, day(11, 28), day(12, 3), "approved"), (1, 5, day(11, 29), day(11, 30), "approved"), (1, 5, day(12, 4), day(12, 4), "approved"),
+             (1, 5, day(12, 10), day(12, 9), "approved"), (1, 5, day(12, 20), day(12, 22), "pending"), (2, 5, day(12, 31), dt.date(2025, 1, 1), "approved")]
+    rows = [(1, 5, day(11, 4), "present", at(4, 9), at(4, 17, 20, 18)), (1, 5, day(11, 5), "late", at(5, 9), None),
+            (1, 5, day(11, 29), "on_leave", None, None), (1, 5, day(11, 30), "absent", at(30, 9), at(30, 9, 0, 18)), (1, 6, day(11, 4), "half_day", None, None)]
+    t = tables(spark, leave_requests=("tenant_id long, user_id long, start_date date, end_date date, status string", leave),
+               attendance=("tenant_id long, user_id long, date date, status string, clock_in timestamp_ntz, clock_out timestamp_ntz", rows))
+    found = sorted((*x[:-1], float(x[-1])) for x in attendance.monthly_timesheets(t).collect())
+    assert found == [(1, 5, "2024-11", 1, 1, 0, 1, 2, 8.34), (1, 5, "2024-12", 0, 0, 0, 0, 4, 0.0), (1, 6, "2024-11", 0, 0, 1, 0, 0, 0.0),
+                     (2, 5, "2024-12", 0, 0, 0, 0, 1, 0.0), (2, 5, "2025-01", 0, 0, 0, 0, 1, 0.0)]

@@ -272,6 +272,11 @@ def notification_feed(spark, data_dir):
     return feeds.notification_feed(_t(spark, data_dir), 50)
 
 
+def monthly_timesheets(spark, data_dir):
+    """Days by status, leave and hours worked per person and month, for payroll."""
+    return attendance.monthly_timesheets(_t(spark, data_dir))
+
+
 def chat_feed(spark, data_dir):
     """Per team member, the first fifty messages of their team."""
     return feeds.chat_feed(_t(spark, data_dir), 50)

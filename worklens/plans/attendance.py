@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import ADMIN, EMPLOYEE, MANAGER, full_name, role_name
@@ -241,3 +241,59 @@ __all__ = [
     "attendance_after_checkout", "fold_punches", "attendance_from_punches", "rejected_punches", "leave_calendar",
     "leave_attendance_rows",
 ]
+
+
+def leave_spans(leave: DataFrame) -> DataFrame:
+    """Approved leave per person as spans without overlaps: (tenant_id, user_id, start_date, end_date)."""
+    own = Window.partitionBy("tenant_id", "user_id").orderBy("start_date", "end_date")
+    before = F.max("end_date").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("start_date") > F.date_add(before, 1), F.lit(True))
+    return (leave.filter((F.col("status") == "approved") & (F.col("end_date") >= F.col("start_date")))
+            .withColumn("_apart", apart.cast("int")).withColumn("_span", F.sum("_apart").over(own))
+            .groupBy("tenant_id", "user_id", "_span").agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
+            .drop("_span"))
+
+
+def monthly_timesheets(t) -> DataFrame:
+    """Per person and month: days by attendance status, leave days and hours worked.
+
+    A day of approved leave counts once, however many requests cover it, and
+    not at all where there is an attendance row: that row's status counts.
+    Overlapping requests are merged into spans and cut at the ends of months,
+    so no row per day is made. Hours are summed before they are rounded, half
+    up, to two decimals.
+    """
+    keys = ["tenant_id", "user_id", "month"]
+    spans = leave_spans(t.leave_requests).withColumn(
+        "_first", F.explode(F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("interval 1 month"))))
+    spans = spans.select(
+        "tenant_id", "user_id", F.date_format("_first", "yyyy-MM").alias("month"),
+        F.greatest("start_date", "_first").alias("start_date"), F.least("end_date", F.last_day("_first")).alias("end_date"))
+    days = t.attendance.select(*keys[:2], F.date_format("date", "yyyy-MM").alias("month"), "date", "status",
+                               F.timestamp_diff("MICROSECOND", F.col("clock_in"), F.col("clock_out")).alias("_worked"))
+    covered = (days.join(spans, keys).filter(F.col("date").between(F.col("start_date"), F.col("end_date")))
+               .groupBy(*keys).agg(F.count_distinct("date").alias("_covered")))
+    leave = spans.groupBy(*keys).agg(F.sum(F.date_diff("end_date", "start_date") + 1).alias("_leave"))
+    counts = {"present_days": "present", "late_days": "late", "half_days": "half_day", "absent_days": "absent", "_on_leave": "on_leave"}
+    hours = F.round(F.sum("_worked").cast("decimal(28,0)") / F.lit(3_600_000_000), 2)
+    sheets = (days.groupBy(*keys).agg(*[F.count_if(F.col("status") == status).alias(name) for name, status in counts.items()], hours.alias("_hours"))
+              .join(leave, keys, "full").join(covered, keys, "left"))
+    whole = lambda name: F.coalesce(name, F.lit(0)).cast("long")
+    return sheets.select(
+        *keys, *[whole(name).alias(name) for name in counts if name != "_on_leave"],
+        (whole("_on_leave") + whole("_leave") - whole("_covered")).alias("leave_days"),
+        F.coalesce("_hours", F.lit(0)).cast("decimal(18,2)").alias("hours"))
+
+
+MONTHLY_TIMESHEETS_SQL = """
+WITH off AS (SELECT DISTINCT tenant_id, user_id, CAST(UNNEST(generate_series(CAST(start_date AS TIMESTAMP), CAST(end_date AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date
+             FROM leave_requests WHERE status = 'approved' AND end_date >= start_date),
+days AS (SELECT tenant_id, user_id, date, status, clock_in, clock_out FROM attendance
+         UNION ALL SELECT tenant_id, user_id, date, 'on_leave', NULL, NULL FROM off
+         WHERE NOT EXISTS (SELECT 1 FROM attendance a WHERE a.tenant_id = off.tenant_id AND a.user_id = off.user_id AND a.date = off.date))
+SELECT tenant_id, user_id, strftime(date, '%Y-%m') AS month, COUNT(*) FILTER (status = 'present') AS present_days,
+       COUNT(*) FILTER (status = 'late') AS late_days, COUNT(*) FILTER (status = 'half_day') AS half_days,
+       COUNT(*) FILTER (status = 'absent') AS absent_days, COUNT(*) FILTER (status = 'on_leave') AS leave_days,
+       CAST(ROUND(CAST(COALESCE(SUM(epoch_us(clock_out) - epoch_us(clock_in)), 0) AS DECIMAL(20,0)) / 3600000000, 2) AS DECIMAL(18,2)) AS hours
+FROM days GROUP BY ALL
+"""

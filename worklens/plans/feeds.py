@@ -42,21 +42,19 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, id, type, title, message, is_read
 def chat_feed(t, k: int = 50, hidden: DataFrame | None = None) -> DataFrame:
     """Per team member, the first k messages of their team they have not hidden.
 
-    Messages are ordered oldest first (created_at, then message_id). To avoid
-    pairing every member with every message of the team, each team is first
-    cut to its first ``k + h`` messages, where ``h`` is the largest number of
-    messages any one member has hidden: no member's first k visible messages
-    can lie beyond that cut. Only then are members joined in, hidden messages
-    removed by an anti-join and the final k kept per member.
+    Messages are ordered oldest first (created_at, then message_id). No
+    member's first k visible messages can lie beyond the team's first ``k + n``,
+    where ``n`` is the number of messages they have hidden. So each member is
+    paired with the first k, and only those who hid some with as many more;
+    what others hid makes no difference. Then hidden messages are removed by an
+    anti-join and the final k kept per member.
     """
     msgs = t.team_messages
     cut = k
     if hidden is not None:
-        hid = hidden.select("message_id", "user_id").distinct()
-        per_viewer = (hid.join(msgs.select("message_id", "team_id"), "message_id")
-                      .groupBy("team_id", "user_id").agg(F.count("*").alias("n")))
-        worst = per_viewer.agg(F.max("n").alias("m")).first()["m"]
-        cut = k + int(worst or 0)
+        hiders = (hidden.select("message_id", F.col("user_id").alias("viewer_id")).distinct()
+                  .join(msgs.select("message_id", "team_id"), "message_id").groupBy("team_id", "viewer_id").agg(F.count("*").alias("n")))
+        cut = k + int(hiders.agg(F.max("n")).first()[0] or 0)
     order = [F.col("created_at").asc(), F.col("message_id").asc()]
     candidates = top_k(msgs, ["team_id"], order, cut, rank_col="_team_rank")
     shown = F.when(F.coalesce(F.col("is_deleted"), F.lit(False)), F.lit(None).cast("string")).otherwise(F.col("message"))
@@ -66,8 +64,11 @@ def chat_feed(t, k: int = 50, hidden: DataFrame | None = None) -> DataFrame:
                           F.col("sender_id").alias("_parent_sender"))
     names = t.users.select("user_id", full_name().alias("_name"))
     members = t.team_members.select("team_id", F.col("employee_id").alias("viewer_id"))
-    per_viewer = candidates.join(members, "team_id")
+    per_viewer = candidates.filter(F.col("_team_rank") <= k).join(members, "team_id")
     if hidden is not None:
+        more = members.join(hiders, ["team_id", "viewer_id"]).select(
+            "team_id", "viewer_id", F.explode(F.sequence(F.lit(k + 1), (F.col("n") + k).cast("int"))).alias("_team_rank"))
+        per_viewer = per_viewer.unionByName(candidates.join(more, ["team_id", "_team_rank"]))
         per_viewer = per_viewer.join(
             hidden.select("message_id", F.col("user_id").alias("viewer_id")).distinct(),
             ["message_id", "viewer_id"], "left_anti")
