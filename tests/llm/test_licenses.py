@@ -32,3 +32,11 @@ def test_notices_match_with_small_changes(spark, documents):
     rows = [(1, "some words " + notice), (2, " ".join(words[:9] + ["really"] + words[9:])), (3, " ".join(words[:6])), (4, " ".join(sorted(words))), (5, "Licensed under CC BY-NC 4.0.")]
     found = {x.doc_id: {s.label for s in x.statements} for x in licenses.find_licenses(documents(rows)).collect()}
     assert found == {1: {label}, 2: {label}, 3: set(), 4: set(), 5: {"cc-by"}}
+
+
+def test_repeated_words_of_a_notice_are_no_statement(spark, documents):
+    notice, label = licenses.NOTICES[1]
+    rows = [(1, "licensed under GPL, licensed under MIT, licensed under BSD"), (2, "the license " * 20), (3, "the license " * 20 + notice + " the license" * 20)]
+    found = {x.doc_id: [tuple(s) for s in x.statements] for x in licenses.find_licenses(documents(rows)).collect()}
+    assert found[1] == found[2] == []
+    assert [x[0] for x in found[3]] == [label] and found[3][0][-1] == 1 and 36 <= found[3][0][2] <= 40

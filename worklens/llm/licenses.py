@@ -3,8 +3,9 @@
 Every two-word run of a text is looked up among those of the templates. A run
 at position p that a template has at position q votes for the diagonal p - q.
 A phrase is present where one diagonal has all its runs. For the longer
-notices, neighbouring diagonals are merged, so that a word more or less doesn't
-break a match, and the merged span is verified by the share of runs it holds.
+notices, a diagonal is merged with the next few, so that a word more or less
+doesn't break a match, and the merged span is verified by the share of the
+notice's different runs that it holds.
 """
 
 from __future__ import annotations
@@ -35,9 +36,9 @@ NOTICES = (
     ("licensed under a creative commons attribution", "cc-by"),
     ("this source code form is subject to the terms of the mozilla public license", "mpl"),
 )
-#: Diagonals of a notice at most so many words apart are merged.
+#: A merged span reaches over so many diagonals after its first one.
 DRIFT = 3
-#: Share of a notice's runs that a merged span has to hold.
+#: Share of a notice's different runs that a merged span has to hold.
 LEAST_SHARE = 0.75
 
 
@@ -91,15 +92,22 @@ def find_licenses(documents: DataFrame) -> DataFrame:
         F.broadcast(_templates(documents.sparkSession)), "run")
     template = ["row", "doc_id", "template", "runs", "words", "label", "phrase"]
     diagonals = found.groupBy(*template, (F.col("position") - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("position").alias("low"), F.max("position").alias("high"))
-    # A diagonal that starts within DRIFT words of the one before it joins that one's span.
-    along = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("phrase"), 0).otherwise(DRIFT), F.lit(True))
-    spans = (
-        diagonals.withColumn("span", F.sum(F.when(apart, 1).otherwise(0)).over(along)).groupBy(*template, "span")
-        .agg(F.sum("votes").alias("votes"), F.min("low").alias("low"), F.max("high").alias("high")))
-    share = F.least(F.col("votes") / F.col("runs"), F.lit(1.0))
+        F.collect_set("at").alias("places"), F.min("position").alias("low"), F.max("position").alias("high"))
+    # A notice has few runs, so the places are few, however often a text repeats them.
+    by_diagonal = Window.partitionBy("row", "template").orderBy("diagonal")
+    near = by_diagonal.rangeBetween(0, DRIFT)
+    places = F.when(F.col("phrase"), F.size("places")).otherwise(F.size(F.array_distinct(F.flatten(F.collect_list("places").over(near)))))
+    merged = lambda value, name: F.when(F.col("phrase"), F.col(name)).otherwise(value.over(near)).alias(name)
+    share = F.col("places") / F.col("runs")
     sure = (F.col("template") >= 0) & F.when(F.col("phrase"), share == 1).otherwise(share >= LEAST_SHARE)
+    # Spans that begin within DRIFT words of the one before them are the same statement, which the best of them stands for.
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > F.when(F.col("phrase"), 0).otherwise(DRIFT), F.lit(True))
+    best = lambda name: F.max_by(name, F.struct("places", -F.col("diagonal"))).alias(name)
+    spans = (
+        diagonals.select(*template, "diagonal", places.alias("places"), merged(F.min("low"), "low"), merged(F.max("high"), "high"))
+        .filter(sure | (F.col("template") < 0))
+        .withColumn("span", F.sum(F.when(apart, 1).otherwise(0)).over(by_diagonal)).groupBy(*template, "span")
+        .agg(best("low"), best("high"), F.max("places").alias("places")))
     statement = F.struct("label", "phrase", F.col("low").alias("first_word"), (F.col("high") + 1).alias("last_word"), share.alias("score"))
     return (
         spans.groupBy("row", "doc_id")
