@@ -61,3 +61,10 @@ def test_documents(spark, documents):
     assert clean.columns == documents(rows).columns
     assert sorted((x.doc_id or 0, x.text, x.n_chars) for x in clean.collect() if x.text) == [(1, "mail é [EMAIL] now", 18)] * 2
     assert personal_data.find_personal_data(documents(rows).limit(0)).count() == 0
+
+
+def test_account_number_before_a_word_in_capitals():
+    # A published example number, not an account.
+    for after in ("", " EUR", " EUR OK", " now", "."):
+        text = f"IBAN ES91 2100 0418 4502 0005 1332{after}"
+        assert [(text[x[0]:x[1]], x[2]) for x in personal_data.find_spans(text) if x[2] == "iban"] == [("ES91 2100 0418 4502 0005 1332", "iban")]

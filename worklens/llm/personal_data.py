@@ -37,6 +37,8 @@ _CONTEXT = {
     "iban": re.compile(r"iban|account|bank", re.I), "local_phone": re.compile(r"phone|\btel|call|mobile|fax", re.I),
 }
 CONTEXT_CHARS = 40
+#: Characters of the shortest international account number.
+SHORTEST_ACCOUNT = 15
 #: Score by kind before context adds its part; a span counts from 0.5 on.
 _SCORE = {"email": 0.8, "ip": 0.6, "card": 0.7, "phone": 0.7, "iban": 0.8, "local_phone": 0.4}
 CONTEXT_SCORE, LEAST_SCORE = 0.2, 0.5
@@ -89,8 +91,12 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
             longer.append(match.span())
             yield "phone", *match.span()
     for match in _IBAN.finditer(text):
-        if mod_97(match[0].replace(" ", "")):
-            yield "iban", *match.span()
+        # A short word in capitals after the number may look like its last group.
+        account = match[0]
+        while len(account) >= SHORTEST_ACCOUNT and not mod_97(account.replace(" ", "")):
+            account = account.rpartition(" ")[0]
+        if len(account) >= SHORTEST_ACCOUNT:
+            yield "iban", match.start(), match.start() + len(account)
     for match in _LOCAL_PHONE.finditer(text):
         yield "local_phone", *match.span()
     longer.sort()
