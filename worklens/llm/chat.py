@@ -65,8 +65,13 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     gives an empty result.
     """
     content = F.coalesce(F.col("content"), F.array().cast(f"array<{PART_TYPE}>"))
-    body = F.concat_ws("", F.transform(content, lambda part: F.when(
-        _is_text(part), escape(F.coalesce(part["text"], F.lit("")))).otherwise(_placeholder(part))))
+    # Neighbouring texts are escaped as one, as a control string may begin in one and end in the next.
+    body = F.aggregate(
+        content, F.struct(F.lit("").alias("done"), F.lit("").alias("text")),
+        lambda so_far, part: F.when(_is_text(part), F.struct(
+            so_far["done"].alias("done"), F.concat(so_far["text"], F.coalesce(part["text"], F.lit(""))).alias("text"))).otherwise(F.struct(
+                F.concat(so_far["done"], escape(so_far["text"]), _placeholder(part)).alias("done"), F.lit("").alias("text"))),
+        lambda found: F.concat(found["done"], escape(found["text"])))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "content")
     rows = (
         turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), content.alias("content"))
