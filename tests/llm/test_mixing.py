@@ -55,3 +55,10 @@ def test_documents_repeat_in_their_own_columns(spark):
     assert mixed.columns == frame.columns
     assert 14 <= mixed.count() <= 16 and all(x.size == str(x.doc_id) for x in mixed.collect())
     assert mixing.mixed_documents(frame.limit(0)).count() == 0
+
+
+def test_columns_named_like_working_ones_stay(spark):
+    frame = spark.createDataFrame([(i, "a b", "s", i, -i, "x", 0.5) for i in range(9)],
+                                  "doc_id long, text string, source string, _size long, _start long, row string, `_copy.x` double")
+    mixed = mixing.mixed_documents(frame)
+    assert mixed.columns == frame.columns and set(mixed.collect()) <= set(frame.collect()) and mixed.count() > 9

@@ -56,11 +56,12 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def _with_copies(documents: DataFrame, seed: int) -> DataFrame:
-    """The documents in their own columns, with _size, _source_size, _target and _copies."""
+    """Each document's columns as ``row``, with _size, _source_size, _target and _copies."""
     # A source's name with a leading 0, or 1 without one, sorts sources by code point with null last.
     rows = (
-        documents.withColumn("_size", count_words(F.col("text")))
-        .withColumn("_origin", F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1")))
+        documents.select(
+            F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"), "doc_id", count_words(F.col("text")).alias("_size"),
+            F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1")).alias("_origin"))
         .withColumn("_class", F.floor(4 * F.log2(F.col("_size") + 1)))
         .withColumn("_stretch", F.pmod(F.xxhash64("doc_id"), F.lit(STRETCHES))))
     place = ["_origin", "_class", "_stretch"]
@@ -99,4 +100,4 @@ def mix_sources(documents: DataFrame, seed: int = 1) -> DataFrame:
 def mixed_documents(documents: DataFrame, seed: int = 1) -> DataFrame:
     """The rows of the mix: each document as often as it is taken, in all its own columns."""
     copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))
-    return _with_copies(documents, seed).filter("_copies > 0").withColumn("_copy", copies).select(*documents.columns)
+    return _with_copies(documents, seed).filter("_copies > 0").withColumn("_copy", copies).select("row.*")
