@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import tables, ts
 from worklens.plans import changes
-from worklens.streaming import feeds
+from worklens.streaming import feeds, state
 
 IMAGE = ("struct<project_id:bigint,task_id:bigint,team_id:bigint,name:string,status:string,"
          "assigned_by:bigint,assigned_to:bigint>")
@@ -85,3 +85,30 @@ def test_summary_stream_random_arrivals_small_ranges(spark, scratch):
         got = feeds.stream_summary(spark, landing, state, chunk=5)
     want = changes.summary_from_changes(spark.createDataFrame(rows, FEED), chunk=5)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_batches_are_covered_by_few_blocks():
+    for batches in range(600):
+        size, at = state.MERGED, 0
+        for level, number in state.covering_blocks(batches):
+            assert number * size**level == at
+            at += size**level
+        assert at == batches and len(state.covering_blocks(batches)) <= 4 * (size - 1)
+
+
+def test_many_small_batches_with_a_restart(spark, scratch, monkeypatch):
+    import random
+
+    from test_change_feed import random_feed
+    monkeypatch.setattr(state, "MERGED", 2)
+    rows = random_feed(random.Random(3), 90)
+    random.Random(4).shuffle(rows)
+    landing, kept = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    for part in (rows[:50], rows[40:]):
+        for i in range(0, len(part), 10):
+            spark.createDataFrame(part[i:i + 10], FEED).coalesce(1).write.mode("append").parquet(landing)
+        got = feeds.stream_summary(spark, landing, kept, max_files=1, chunk=7)
+    want = changes.summary_from_changes(spark.createDataFrame(rows, FEED), chunk=7)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+    # Ten batches lie in one block of eight and one of two.
+    assert len({x.rsplit("/", 1)[0] for x in feeds.State(f"{kept}/firsts", got.schema).before(spark, 10).inputFiles()}) <= 2

@@ -413,7 +413,7 @@ def reconcile_billing(t, last_month: str) -> DataFrame:
     tenant that no longer exists. ``excess`` is what the bills after the first
     one (lowest id) charge.
     """
-    first, last = F.trunc("created_at", "month"), F.to_date(F.lit(f"{last_month}-01"))
+    first, last = F.trunc(utc_date("created_at"), "month"), F.to_date(F.lit(f"{last_month}-01"))
     due = t.tenants.filter(first <= last).select(
         "tenant_id", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month")).select(
         "tenant_id", F.date_format("month", "yyyy-MM").alias("billing_period"), F.lit(True).alias("due"))

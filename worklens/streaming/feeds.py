@@ -23,30 +23,13 @@ from worklens.plans.changes import (
 )
 from worklens.sources.loader import Tables
 from worklens.sources.schemas import schema_of
-
-
-def _read_batches(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
-    """Rows of a batch-partitioned sink, optionally only batches < ``before``."""
-    with_batch = StructType([*schema.fields, StructField("batch", LongType())])
-    try:
-        df = spark.read.schema(with_batch).parquet(folder)
-    except Exception as err:  # an empty sink has no folder yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], with_batch)
-        raise
-    return df.filter(F.col("batch") < before) if before is not None else df
+from worklens.streaming.state import State
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
-def _latest(df: DataFrame) -> DataFrame:
-    """Rows of the greatest batch present."""
-    top = df.agg(F.max("batch").alias("m")).first()["m"]
-    return df.filter(F.col("batch") == F.lit(top)) if top is not None else df.limit(0)
-
-
 def _stream(spark: SparkSession, source: str, schema, max_files: int | None):
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -58,8 +41,15 @@ def _summary_schema():
     return StructType.fromDDL("tenant_id long, " + ", ".join(f"{c} long" for c in COUNTERS))
 
 
-def _log_schema() -> StructType:
-    return StructType([*schema_of("changes").fields, StructField("seq_range", LongType())])
+def _log(state: str) -> State:
+    """All changes seen so far, by seq range."""
+    return State(f"{state}/log", StructType([*schema_of("changes").fields, StructField("seq_range", LongType())]), partition_by="seq_range")
+
+
+def _newest_sums(rows: DataFrame) -> DataFrame:
+    """The sums of each tenant and range that its last batch wrote."""
+    values = F.struct(*(name for name in rows.columns if name not in ("tenant_id", "_chunk")))
+    return rows.groupBy("tenant_id", "_chunk").agg(F.max_by(values, "batch").alias("_last")).select("tenant_id", "_chunk", "_last.*")
 
 
 def _sums_schema() -> StructType:
@@ -90,7 +80,7 @@ def _range_width_state(state: str, chunk: int | None):
     return width_of
 
 
-def _log_new_changes(bs: SparkSession, batch: DataFrame, log_dir: str, batch_id: int, width: int) -> DataFrame:
+def _log_new_changes(bs: SparkSession, batch: DataFrame, log: State, batch_id: int, width: int) -> DataFrame:
     """Log the batch's changes not logged before and return them as written.
 
     A replayed delivery carries the same seq as the original, so only the log
@@ -98,11 +88,8 @@ def _log_new_changes(bs: SparkSession, batch: DataFrame, log_dir: str, batch_id:
     """
     incoming = batch.dropDuplicates(["change_id"]).withColumn("seq_range", chunk_of("seq", width))
     ranges = [r["seq_range"] for r in incoming.select("seq_range").distinct().collect()]
-    earlier = (_read_batches(bs, log_dir, _log_schema(), before=batch_id)
-               .filter(F.col("seq_range").isin(ranges)).select("change_id"))
-    (incoming.join(earlier, "change_id", "left_anti").repartition("seq_range").write.mode("overwrite")
-     .partitionBy("seq_range").parquet(f"{log_dir}/batch={batch_id}"))
-    return bs.read.schema(_log_schema()).parquet(f"{log_dir}/batch={batch_id}")
+    earlier = log.before(bs, batch_id).filter(F.col("seq_range").isin(ranges)).select("change_id")
+    return log.write(incoming.join(earlier, "change_id", "left_anti").repartition("seq_range"), batch_id).drop("batch")
 
 
 def stream_summary(spark: SparkSession, source: str, state: str, max_files: int | None = None,
@@ -123,63 +110,66 @@ def stream_summary(spark: SparkSession, source: str, state: str, max_files: int
        sums (one row per range) and a full snapshot is published.
 
     So a batch costs in proportion to the ranges it touches, not to the whole
-    history of a tenant, and late changes still apply in seq order. All state
-    is written under folders named by the batch id, so a replayed batch
-    replaces its own output. The seq range width (``chunk``, else sized from
-    the first micro-batch) is kept in the state and reused by every later
-    run. Returns the latest published snapshot.
+    history of a tenant, and late changes still apply in seq order. State is
+    written in blocks named by the batch id, so a replayed batch replaces its
+    own output, and old blocks are merged, so that a batch reads few files
+    however many there were before it. The seq range width (``chunk``, else
+    sized from the first micro-batch) is kept in the state and reused by every
+    later run. Returns the latest published snapshot.
     """
-    log_dir, out_dir = f"{state}/log", f"{state}/summary"
-    firsts_dir, index_dir, sums_dir = f"{state}/firsts", f"{state}/ranges", f"{state}/sums"
-    firsts_schema = StructType([StructField("tenant_id", LongType()), StructField("first_seq", LongType())])
-    index_schema = StructType([StructField("tenant_id", LongType()), StructField("seq_range", LongType())])
-
+    log, summary = _log(state), State(f"{state}/summary", _summary_schema())
+    first_inserted = State(
+        f"{state}/firsts", StructType([StructField("tenant_id", LongType()), StructField("first_seq", LongType())]),
+        lambda rows: rows.groupBy("tenant_id").agg(F.min("first_seq").alias("first_seq"), F.max("batch").alias("batch")))
+    index = State(f"{state}/ranges", StructType([StructField("tenant_id", LongType()), StructField("seq_range", LongType())]))
+    sums = State(f"{state}/sums", _sums_schema(), _newest_sums)
     width_of = _range_width_state(state, chunk)
+    done: list[int] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
         chunk = width_of(bs, batch)
-        new = _log_new_changes(bs, batch, log_dir, batch_id, chunk)
+        new = _log_new_changes(bs, batch, log, batch_id, chunk)
 
-        known = (_read_batches(bs, firsts_dir, firsts_schema, before=batch_id)
-                 .groupBy("tenant_id").agg(F.min("first_seq").alias("old_first")))
+        known = first_inserted.before(bs, batch_id).groupBy("tenant_id").agg(F.min("first_seq").alias("old_first"))
         moved = (first_inserts(new).join(known, "tenant_id", "left")
                  .filter(F.col("old_first").isNull() | (F.col("first_seq") < F.col("old_first"))))
-        _write_batch(moved.select("tenant_id", "first_seq"), firsts_dir, batch_id)
-        moved = bs.read.schema(firsts_schema).parquet(f"{firsts_dir}/batch={batch_id}").join(known, "tenant_id", "left")
-
-        seen = _read_batches(bs, index_dir, index_schema, before=batch_id).drop("batch")
-        _write_batch(new.select("tenant_id", "seq_range").distinct().join(seen, ["tenant_id", "seq_range"], "left_anti"),
-                     index_dir, batch_id)
-        index = _read_batches(bs, index_dir, index_schema).filter(F.col("batch") <= batch_id).drop("batch")
-        reopened = (index.join(moved, "tenant_id")
+        written = first_inserted.write(moved, batch_id).drop("batch")
+        moved = written.join(known, "tenant_id", "left")
+
+        seen = index.before(bs, batch_id).drop("batch")
+        touched_now = new.select("tenant_id", "seq_range").distinct()
+        added = index.write(touched_now.join(seen, ["tenant_id", "seq_range"], "left_anti"), batch_id).drop("batch")
+        reopened = (seen.unionByName(added).join(moved, "tenant_id")
                     .filter((F.col("seq_range") >= chunk_of("first_seq", chunk))
                             & (F.col("old_first").isNull() | (F.col("seq_range") <= chunk_of("old_first", chunk))))
                     .select("tenant_id", "seq_range"))
-        pairs = new.select("tenant_id", "seq_range").unionByName(reopened).distinct()
+        pairs = touched_now.unionByName(reopened).distinct()
         pair_ranges = [r["seq_range"] for r in pairs.select("seq_range").distinct().collect()]
 
-        firsts = (_read_batches(bs, firsts_dir, firsts_schema).filter(F.col("batch") <= batch_id)
+        firsts = (known.withColumnRenamed("old_first", "first_seq").unionByName(written)
                   .groupBy("tenant_id").agg(F.min("first_seq").alias("first_seq")))
-        log = (_read_batches(bs, log_dir, _log_schema()).filter(F.col("batch") <= batch_id)
-               .filter(F.col("seq_range").isin(pair_ranges)).join(pairs, ["tenant_id", "seq_range"], "left_semi")
-               .drop("batch", "seq_range"))
-        _write_batch(range_sums(log, firsts, chunk), sums_dir, batch_id)
+        logged = (log.before(bs, batch_id).drop("batch").unionByName(new)
+                  .filter(F.col("seq_range").isin(pair_ranges)).join(pairs, ["tenant_id", "seq_range"], "left_semi").drop("seq_range"))
+        fresh = sums.write(range_sums(logged, firsts, chunk), batch_id)
 
         touched = pairs.select("tenant_id").distinct()
-        latest_sums = (_read_batches(bs, sums_dir, _sums_schema()).filter(F.col("batch") <= batch_id)
-                       .join(touched, "tenant_id", "left_semi"))
-        newest = latest_sums.groupBy("tenant_id", "_chunk").agg(F.max("batch").alias("batch"))
-        current = latest_sums.join(newest, ["tenant_id", "_chunk", "batch"], "left_semi").drop("batch")
-        fresh = combine_ranges(current)
-        prev = _latest(_read_batches(bs, out_dir, _summary_schema(), before=batch_id)).drop("batch")
-        _write_batch(prev.join(touched, "tenant_id", "left_anti").unionByName(fresh), out_dir, batch_id)
+        current = _newest_sums(sums.before(bs, batch_id).unionByName(fresh).join(touched, "tenant_id", "left_semi")).drop("batch")
+        before = (summary.only(bs, batch_id - 1) if batch_id else summary.before(bs, 0)).drop("batch")
+        summary.write(before.join(touched, "tenant_id", "left_anti").unionByName(combine_ranges(current)), batch_id)
+        for kept in (log, first_inserted, index, sums):
+            kept.compact(bs, batch_id)
+        done.append(batch_id)
 
     query = (_stream(spark, source, schema_of("changes"), max_files).writeStream
              .foreachBatch(apply).option("checkpointLocation", f"{state}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return _latest(_read_batches(spark, out_dir, _summary_schema())).drop("batch")
+    if not done:
+        # Nothing has arrived: the last snapshot is that of an earlier run.
+        last = spark.read.parquet(f"{state}/summary/level=0").agg(F.max("batch")).first()[0]
+        done.append(last)
+    return summary.only(spark, done[-1]).drop("batch")
 
 
 def stream_activity(spark: SparkSession, source: str, state: str, t: Tables,
@@ -192,15 +182,16 @@ def stream_activity(spark: SparkSession, source: str, state: str, t: Tables,
     ``t``) and written to two batch-partitioned sinks.
     Returns the contents of both sinks.
     """
-    log_dir, audit_dir, notes_dir = f"{state}/log", f"{state}/audit", f"{state}/notifications"
+    log, audit_dir, notes_dir = _log(state), f"{state}/audit", f"{state}/notifications"
     change_schema = schema_of("changes")
     width_of = _range_width_state(state, None)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
-        fresh = _log_new_changes(bs, batch, log_dir, batch_id, width_of(bs, batch)).drop("seq_range")
+        fresh = _log_new_changes(bs, batch, log, batch_id, width_of(bs, batch)).drop("seq_range")
         _write_batch(audit_from_changes(fresh), audit_dir, batch_id)
         _write_batch(notifications_from_changes(t, fresh), notes_dir, batch_id)
+        log.compact(bs, batch_id)
 
     query = (_stream(spark, source, change_schema, max_files).writeStream
              .foreachBatch(apply).option("checkpointLocation", f"{state}/checkpoint")
