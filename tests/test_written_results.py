@@ -104,3 +104,28 @@ def test_replies_quote_only_the_own_team(spark, scratch):
         (4, None, 3, "d", None, None, None), (5, "no_team", None, None, None, None, None), (6, "blank", None, None, None, None, None)]
     added = spark.read.parquet(f"{scratch}/run/team_messages_added.parquet").collect()
     assert {x.message: x.reply_to_id for x in added} == {"a": 1, "b": 2, "d": None}
+
+
+def test_stored_hides_and_receipts_stay(spark, scratch):
+    t = tables(spark, users=ACTOR, team_members=("team_id long, employee_id long", [(3, 1), (3, 2)]),
+               team_messages=("message_id long, team_id long, sender_id long, message string, created_at timestamp",
+                              [(1, 3, 2, "one", ts(2025, 1, 1)), (2, 3, 2, "two", ts(2025, 1, 1))]),
+               team_message_deletions=("message_id long, user_id long, deleted_at timestamp", [(1, 1, ts(2024, 1, 1)), (9, 9, ts(2024, 1, 1))]),
+               team_message_reads=("message_id long, user_id long, read_at timestamp", [(1, 1, ts(2024, 1, 1)), (9, 9, ts(2024, 1, 1))]))
+    reqs = spark.createDataFrame([(n, ts(2025, 1, 1), 1, n, "me") for n in (1, 2)], "seq long, ts timestamp, actor_id long, message_id long, type string")
+    commits.message_deletes(t, reqs, f"{scratch}/deletes")
+    opens = spark.createDataFrame([(3, 1, ts(2025, 1, 1))], "team_id long, user_id long, ts timestamp")
+    assert commits.read_receipts(t, opens, f"{scratch}/reads").count() == 2
+    for path in ("deletes/team_message_deletions", "reads/team_message_reads"):
+        rows = spark.read.parquet(f"{scratch}/{path}.parquet").collect()
+        assert sorted((x[0], x[1], x[2].year) for x in rows) == [(1, 1, 2024), (2, 1, 2025), (9, 9, 2024)]
+
+
+def test_missing_bills_count_by_utc_months(spark):
+    t = tables(spark, tenants=("tenant_id long, created_at timestamp", [(1, ts(2024, 12, 1, 2))]))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert [x.billing_period for x in billing.reconcile_billing(t, "2024-12").collect()] == ["2024-12"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
