@@ -255,7 +255,7 @@ def test_erase_users_blocks_and_cascades(spark):
     assert [tuple(r)[:2] for r in out["team_message_reads"].collect()] == [(2, 4)]
     assert [tuple(r)[:2] for r in out["team_message_deletions"].collect()] == [(3, 4)]
     assert {r["id"]: r["approved_by"] for r in out["leave_requests"].collect()} == {2: None, 3: 1}
-    assert [r["id"] for r in out["activity_logs"].collect()] == [2, 3]
+    assert sorted(r["id"] for r in out["activity_logs"].collect()) == [2, 3]
 
 
 def test_apply_payments_and_renewals(spark):

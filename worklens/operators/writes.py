@@ -70,3 +70,15 @@ def update_rows(target: DataFrame, patches: DataFrame, key: list[str], cols: lis
             touched, F.when(F.col("_changed"), F.lit(touched_value).cast(target.schema[touched].dataType))
                       .otherwise(F.col(touched)))
     return result.drop("_changed")
+
+
+def clear_references(df: DataFrame, column: str, gone: DataFrame) -> DataFrame:
+    """The rows with NULL in ``column`` where it names one of the ids in ``gone``'s first column.
+
+    Rows that are NULL there already take no part in the join, in which they
+    would all meet in one partition.
+    """
+    ids = gone.select(F.col(gone.columns[0]).alias(column), F.lit(True).alias("_gone"))
+    marked = df.filter(F.col(column).isNotNull()).join(ids, column, "left")
+    kept = marked.withColumn(column, F.when(F.col("_gone").isNull(), F.col(column))).select(*df.columns)
+    return kept.unionByName(df.filter(F.col(column).isNull()))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.operators.ids import assign_ids, fresh_id, next_id
+from worklens.operators.writes import clear_references
 
 COUNTERS = ["total_projects", "active_projects", "total_tasks", "completed_tasks", "pending_tasks",
             "inprogress_tasks"]
@@ -415,17 +416,12 @@ def tables_after_team_deletes(t, outcomes: DataFrame) -> dict[str, DataFrame]:
     ids = outcomes.filter(F.col("reason").isNull()).select("team_id").distinct()
     lost = t.team_messages.join(ids, "team_id", "left_semi").select("message_id")
 
-    def emptied(df: DataFrame, column: str, gone: DataFrame) -> DataFrame:
-        marked = df.filter(F.col(column).isNotNull()).join(gone.select(F.col(gone.columns[0]).alias(column), F.lit(True).alias("_gone")), column, "left")
-        kept = marked.withColumn(column, F.when(F.col("_gone").isNull(), F.col(column))).select(*df.columns)
-        return kept.unionByName(df.filter(F.col(column).isNull()))
-
     return {
         "teams": t.teams.join(ids, "team_id", "left_anti"), "team_members": t.team_members.join(ids, "team_id", "left_anti"),
-        "team_messages": emptied(t.team_messages.join(ids, "team_id", "left_anti").select(*t.team_messages.columns), "reply_to_id", lost),
+        "team_messages": clear_references(t.team_messages.join(ids, "team_id", "left_anti").select(*t.team_messages.columns), "reply_to_id", lost),
         "team_message_reads": t.team_message_reads.join(lost, "message_id", "left_anti"),
         "team_message_deletions": t.team_message_deletions.join(lost, "message_id", "left_anti"),
-        "projects": emptied(t.projects, "team_id", ids),
+        "projects": clear_references(t.projects, "team_id", ids),
     }
 
 

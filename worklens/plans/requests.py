@@ -24,7 +24,7 @@ from worklens.functions.columns import (
 from worklens.functions.rates import PROJECT_LIMIT, USER_LIMIT, quota
 from worklens.operators.claims import resolve_claims
 from worklens.operators.ids import assign_ids, fresh_id
-from worklens.operators.writes import insert_ignore, update_rows
+from worklens.operators.writes import clear_references, insert_ignore, update_rows
 from worklens.plans.changes import NOTIFICATION_TITLES, notification_message
 from worklens.plans.directory import own_team
 from worklens.plans.feeds import chat_feed
@@ -496,21 +496,14 @@ def tables_after_erasure(t, outcomes: DataFrame) -> dict[str, DataFrame]:
     def without(df: DataFrame, column: str, ids: DataFrame = gone) -> DataFrame:
         return df.join(ids.select(F.col(ids.columns[0]).alias(column)), column, "left_anti").select(*df.columns)
 
-    def emptied(df: DataFrame, column: str, ids: DataFrame = gone) -> DataFrame:
-        """The rows with NULL instead of these ids; rows that have none of their own take no part in the join."""
-        marked = df.filter(F.col(column).isNotNull()).join(
-            ids.select(F.col(ids.columns[0]).alias(column), F.lit(True).alias("_gone")), column, "left")
-        kept = marked.withColumn(column, F.when(F.col("_gone").isNull(), F.col(column))).select(*df.columns)
-        return kept.unionByName(df.filter(F.col(column).isNull()))
-
     return {
-        "users": without(t.users, "user_id"), "tasks": emptied(t.tasks, "assigned_to"),
+        "users": without(t.users, "user_id"), "tasks": clear_references(t.tasks, "assigned_to", gone),
         "team_members": without(t.team_members, "employee_id"),
-        "team_messages": emptied(without(t.team_messages, "sender_id"), "reply_to_id", lost_messages),
+        "team_messages": clear_references(without(t.team_messages, "sender_id"), "reply_to_id", lost_messages),
         "team_message_reads": without(without(t.team_message_reads, "user_id"), "message_id", lost_messages),
         "team_message_deletions": without(without(t.team_message_deletions, "user_id"), "message_id", lost_messages),
         "notifications": without(t.notifications, "user_id"), "attendance": without(t.attendance, "user_id"),
-        "leave_requests": emptied(without(t.leave_requests, "user_id"), "approved_by"),
+        "leave_requests": clear_references(without(t.leave_requests, "user_id"), "approved_by", gone),
         "activity_logs": without(t.activity_logs, "actor_id"),
     }
 
