@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from worklens.llm import near_vectors
 
@@ -50,6 +51,28 @@ def test_similar_pairs_in_a_crowd_of_moderately_similar_vectors(spark):
     assert found == {i: i - i % 2 if i >= 3000 else i for i in range(3100)}
 
 
+def test_comparisons_per_vector_stay_level_as_a_crowd_grows(spark):
+    rng = np.random.default_rng(6)
+    centre = near_vectors.unit(rng.standard_normal((1, 64)))
+    compared = {}
+    for size in (1500, 6000):
+        crowd = near_vectors.unit(np.sqrt(0.8) * centre + np.sqrt(0.2) * near_vectors.unit(rng.standard_normal((size, 64))))
+        rows = spark.createDataFrame(list(enumerate(crowd.tolist())), "id long, embedding array<double>")
+        pairs = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                for members in batch.column("members"):
+                    pairs.add(len(members.values) ** 2)
+            yield from ()
+
+        # All in one bucket, as if the first keys had parted none of them.
+        keys = rows.select("id", F.lit(1).cast("long").alias("key"))
+        assert near_vectors.bucket_links(keys, rows, near_vectors._likely, counted, near_vectors._finer_keys, 100).count() < size / 10
+        compared[size] = pairs.value / size
+    assert compared[6000] < near_vectors.FINER_TABLES ** 2 * 100 and compared[6000] < 6000 / 4
+
+
 def test_recall_at_the_threshold():
     rng = np.random.default_rng(4)
     one = near_vectors.unit(rng.standard_normal((3000, 64)))

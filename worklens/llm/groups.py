@@ -11,6 +11,8 @@ where a vectorised function compares them exactly.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 def bucket_links(
     keys: DataFrame, rows: DataFrame, settle: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], room: int,
+    compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    split: Callable[[int], Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]], room: int,
 ) -> DataFrame:
     """Links (id, head) that bring any two similar rows with a common key into one group.
 
@@ -43,30 +46,47 @@ def bucket_links(
     side by side, the head's columns named head_..., and returns (id, head,
     settled) for rows near the head. A row is settled if it is so near that all
     rows similar to it are near the head as well. The rows that are not may be
-    similar to one that the head is too far from. They meet in cells of about
-    ``room`` rows a part, where ``compare`` returns the links (id, head) of
+    similar to one that the head is too far from. If there are up to ``room`` of
+    them, ``compare`` gets them together and returns the links (id, head) of
     similar rows; only pairs with a row that is ``far`` from the head matter.
+    More of them are dealt into finer buckets with heads of their own, by the
+    keys (id, keys) that ``split(turn)`` adds in each turn, so that a row is
+    compared with no more others as its bucket grows.
     """
-    # The heads are written before they are joined back, so that Spark can split the partition of a hot key.
-    buckets = written(
-        keys.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last"), F.count("*").alias("rows"))
-        .filter("head != last").select("key", "head", "rows"), "bucket-heads")
-    # A bucket of two has no rows left to compare after its head.
-    placed = written(
-        keys.join(buckets, "key").filter("id != head").select("id", "head", F.expr("if(rows > 2, key, null)").alias("key")), "bucket-rows")
-    heads = rows.select(*(F.col(name).alias("head" if name == "id" else f"head_{name}") for name in rows.columns))
-    near = written(
-        placed.select("id", "head").distinct().join(rows, "id").join(heads, "head")
-        .mapInArrow(settle, "id long, head long, settled boolean"), "near-heads")
-    left = written(
-        placed.filter("key is not null").join(near, ["id", "head"], "left").filter("settled is null or not settled")
-        .select("id", F.col("key").alias("component"), F.col("settled").isNull().alias("far")), "bucket-rest")
-    mixed = left.groupBy("component").agg(F.count("*").alias("rows"), F.max("far").alias("any")).filter("rows > 1 and any")
-    among = (
-        cells(left.join(mixed.select("component"), "component", "left_semi").withColumn("weight", F.lit(1)), room).join(rows, "id")
-        .groupBy("cell").agg(F.collect_list(F.struct("part", "far", *rows.columns)).alias("members"))
-        .mapInArrow(compare, "id long, head long"))
-    return near.select("id", "head").union(among)
+    links: list[DataFrame] = []
+    for turn in count(1):
+        # The heads are written before they are joined back, so that Spark can split the partition of a hot key.
+        buckets = written(
+            keys.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last"), F.count("*").alias("rows"))
+            .filter("head != last").select("key", "head", "rows"), "bucket-heads")
+        # A bucket of two has no rows left to compare after its head.
+        placed = written(
+            keys.join(buckets, "key").filter("id != head").select("id", "head", F.expr("if(rows > 2, key, null)").alias("key")), "bucket-rows")
+        heads = rows.select(*(F.col(name).alias("head" if name == "id" else f"head_{name}") for name in rows.columns))
+        near = written(
+            placed.select("id", "head").distinct().join(rows, "id").join(heads, "head")
+            .mapInArrow(settle, "id long, head long, settled boolean"), "near-heads")
+        left = written(
+            placed.filter("key is not null").join(near, ["id", "head"], "left").filter("settled is null or not settled")
+            .select("id", "key", F.col("settled").isNull().alias("far")), "bucket-rest")
+        mixed = written(
+            left.groupBy("key").agg(F.count("*").alias("rows"), F.max("far").alias("any")).filter("rows > 1 and any")
+            .select("key", (F.col("rows") > room).alias("crowded")), "bucket-sizes")
+        side = F.lit(0).cast("long")
+        among = (
+            left.join(mixed.filter("not crowded"), "key").join(rows, "id").groupBy("key")
+            .agg(F.collect_list(F.struct(side.alias("part"), "far", *rows.columns)).alias("members"))
+            .select(F.struct(side.alias("low"), side.alias("high")).alias("cell"), "members")
+            .mapInArrow(compare, "id long, head long"))
+        links += [near.select("id", "head"), among]
+        crowded = mixed.filter("crowded")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, links)
+        rest = written(left.join(crowded, "key").select("id", "key"), "crowded-rows")
+        finer = rows.join(rest.select("id").distinct(), "id", "left_semi").mapInArrow(split(turn), "id long, keys array<long>")
+        keys = written(
+            rest.join(finer, "id").select("id", "key", F.explode("keys").alias("finer")).select("id", F.xxhash64("key", "finer").alias("key")),
+            "finer-keys")
 
 
 def smallest_linked(ids: np.ndarray, close: np.ndarray) -> np.ndarray:

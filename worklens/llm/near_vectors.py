@@ -8,7 +8,7 @@ arise are compared exactly, in double precision.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,9 @@ from worklens.llm.words import mix
 SIMILAR = 0.98
 #: At a cosine of 0.98 two vectors share one of the tables with a probability over 0.999.
 TABLES, PROJECTIONS, STEP = 40, 10, 1.0
+#: Tables and projections that part a crowded bucket. Two such vectors stay together in one of
+#: these tables with a probability of 0.9, in each of the buckets that they share.
+FINER_TABLES, FINER_PROJECTIONS = 8, 8
 #: Cosine from which a vector and the head of its bucket are put into one group.
 GROUP_COSINE = 0.9
 #: From this cosine to the head on, every vector similar to one is in the head's group too:
@@ -36,15 +39,21 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.sqrt((scaled**2).sum(axis=1, keepdims=True)), np.finfo(float).tiny)
 
 
-def bucket_keys(vectors: np.ndarray) -> np.ndarray:
-    """One key per vector of length one and table."""
+def bucket_keys(vectors: np.ndarray, tables: int = TABLES, projections: int = PROJECTIONS, turn: int = 0) -> np.ndarray:
+    """One key per vector of length one and table; each turn has projections of its own."""
     length = vectors.shape[1]
-    random = np.random.default_rng(length)
-    directions = random.standard_normal((length, TABLES * PROJECTIONS))
-    steps = np.floor((vectors @ directions + random.uniform(0, STEP, TABLES * PROJECTIONS)) / STEP).astype(np.int64)
-    factors = mix(np.arange(TABLES * PROJECTIONS, dtype=np.uint64)) | np.uint64(1)
-    keys = (steps.view(np.uint64) * factors).reshape(len(vectors), TABLES, PROJECTIONS).sum(axis=2, dtype=np.uint64)
-    return mix(keys ^ np.arange(TABLES, dtype=np.uint64))
+    random = np.random.default_rng([length, turn])
+    directions = random.standard_normal((length, tables * projections))
+    steps = np.floor((vectors @ directions + random.uniform(0, STEP, tables * projections)) / STEP).astype(np.int64)
+    factors = mix(np.arange(tables * projections, dtype=np.uint64)) | np.uint64(1)
+    keys = (steps.view(np.uint64) * factors).reshape(len(vectors), tables, projections).sum(axis=2, dtype=np.uint64)
+    return mix(keys ^ np.arange(tables, dtype=np.uint64))
+
+
+def _listed(ids: pa.Array, keys: np.ndarray) -> pa.RecordBatch:
+    """Each id with its row of keys."""
+    bounds = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
+    return pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(bounds, keys.view(np.int64).ravel())], ["id", "keys"])
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,9 +63,16 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             some = np.abs(vectors).max(axis=1) > 0
             rows, vectors = rows[some], vectors[some]
             apart = mix(labels[rows] ^ np.uint64(vectors.shape[1] << 32))
-            keys = mix(bucket_keys(unit(vectors)) ^ apart[:, None]).view(np.int64)
-            lists = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * TABLES, keys.ravel())
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), lists], ["id", "keys"])
+            yield _listed(batch.column("id").take(pa.array(rows)), mix(bucket_keys(unit(vectors)) ^ apart[:, None]))
+
+
+def _finer_keys(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, vectors in matrices(batch.column("embedding")):
+                yield _listed(batch.column("id").take(pa.array(rows)), bucket_keys(unit(vectors), FINER_TABLES, FINER_PROJECTIONS, turn))
+
+    return keys
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +127,7 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
         .filter("id is not null").groupBy("id").agg(F.min(F.struct("label", "embedding")).alias("row")).select("id", "row.*"))
     vectors = rows.select("id", "embedding")
     keys = rows.filter("label is not null").mapInArrow(_keys, "id long, keys array<long>").select("id", F.explode("keys").alias("key"))
-    groups = components(bucket_links(keys, vectors, _likely, _link, PART_VECTORS))
+    groups = components(bucket_links(keys, vectors, _likely, _link, _finer_keys, PART_VECTORS))
     compared = (
         cells(groups.withColumn("weight", F.lit(1)), PART_VECTORS).join(vectors, "id")
         .groupBy("cell").agg(F.collect_list(F.struct("part", "id", "embedding")).alias("members"))
