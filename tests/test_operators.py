@@ -15,6 +15,25 @@ def test_assign_ids_dense_unique_and_ordered(spark):
     assert [r["new_id"] for r in out] == list(range(100, 5100))
 
 
+def test_assign_ids_spreads_clustered_keys(spark):
+    from worklens.operators.ids import range_of
+    # 99 % of the keys lie in a thousandth of the span.
+    keys = [*range(9900), *range(10**7, 2 * 10**7, 10**5)]
+    df = spark.createDataFrame([(key,) for key in keys], "seq long")
+    out = assign_ids(df, "seq", 1, "new_id", ranges=20)
+    assert [r["new_id"] for r in out.orderBy("seq").collect()] == list(range(1, 10001))
+    cuts = df.agg(F.percentile_approx("seq", [i / 20 for i in range(1, 20)], 200)).first()[0]
+    sizes = [r["count"] for r in df.groupBy(range_of(F.col("seq"), cuts).alias("range")).count().collect()]
+    assert len(sizes) == 20 and max(sizes) <= 2 * 10000 / 20
+
+
+def test_range_of_counts_the_bounds_up_to_a_key(spark):
+    from worklens.operators.ids import range_of
+    for bounds in ([], [5], [1, 4, 9], list(range(0, 40, 3))):
+        found = spark.range(-2, 45).select("id", range_of(F.col("id"), bounds).alias("at")).collect()
+        assert all(row["at"] == sum(bound <= row["id"] for bound in bounds) for row in found)
+
+
 def test_assign_ids_empty(spark):
     df = spark.createDataFrame([], "seq long")
     assert assign_ids(df, "seq", 5, "new_id").count() == 0

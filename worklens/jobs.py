@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from worklens.operators.ids import assign_ids, fresh_id
 from worklens.operators.snapshots import commit, commit_partition, run_folder
-from worklens.plans import attendance, billing, changes, directory, export, feeds, metrics, reports
+from worklens.plans import archives, attendance, billing, changes, directory, export, feeds, metrics, reports
 from worklens.sources.loader import load_tables
 from worklens.sources.validate import check_constraints, write_validated
 
@@ -245,6 +245,11 @@ def admin_insights_export(spark, data_dir):
     return spark.read.schema(docs.schema).json(path)
 
 
+def export_tenant_archives(spark, data_dir):
+    """An archive of all tables per organisation; returns their manifest."""
+    return archives.export_archives(_t(spark, data_dir), run_folder(spark, "tenant_archives"))
+
+
 def load_and_validate(spark, data_dir):
     """Violations of every rule; clean and quarantined rows of each table
     are written beside them."""

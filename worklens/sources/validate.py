@@ -1,7 +1,9 @@
 """Constraint checks over loaded tables: not-null, duplicate keys, domains, references.
 
-Every rule is a filter, a keyed count or an anti-join to the parent table;
-the violations of all tables come back as one frame of
+Each table is read twice, however many rules it has: once for the keys that it
+holds, which are counted, and once for its rows, each of which lists what it breaks
+by itself and the keys that have to be unique or to exist. One join with the
+counted keys settles all of the latter. The violations of all tables come back as one frame of
 (table, rule, column, row_key), where row_key is the row's first column as
 text (``team_id:employee_id`` for memberships).
 """
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import address_key
-from worklens.sources.schemas import DOMAINS, NOT_NULL, REFERENCES, TABLE_DDL, first_column, schema_of
+from worklens.sources.schemas import DOMAINS, NOT_NULL, REFERENCES, first_column, schema_of
 
 VALIDATED = ["tenants", "users", "subscriptions", "billing_summary", "teams", "team_members", "projects", "tasks",
              "attendance", "team_messages", "notifications"]
@@ -32,60 +34,47 @@ def row_key(table: str) -> Column:
     return F.col(schema_of(table).fields[0].name).cast("string")
 
 
-def _violations(df: DataFrame, table: str, rule: str, column: str, cond: Column) -> DataFrame:
-    return df.filter(cond).select(F.lit(table).alias("table"), F.lit(rule).alias("rule"),
-                                  F.lit(column).alias("column"), row_key(table).alias("row_key"))
+def _unique_keys(table: str) -> list[tuple[str, Column]]:
+    """The keys of a table that must not repeat, as text; NULL if a part is missing."""
+    first = [("team_id:employee_id", [F.col("team_id"), F.col("employee_id")])] if table == "team_members" else \
+        [(first_column(table), [F.col(first_column(table))])]
+    extra = [(column, key()) for column, key in EXTRA_UNIQUE.get(table, [])]
+    texts = lambda parts: [text for part in parts for text in (F.lit(":"), part.cast("string"))][1:]
+    return [(column, F.concat(*texts(parts))) for column, parts in first + extra]
 
 
-def _duplicates(df: DataFrame, table: str, column: str, key: list[Column]) -> DataFrame:
-    keyed = df.select(row_key(table).alias("row_key"), *[k.alias(f"_k{i}") for i, k in enumerate(key)])
-    names = [f"_k{i}" for i in range(len(key))]
-    repeated = (keyed.filter(reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names]))
-                .groupBy(*names).agg(F.count("*").alias("_n")).filter(F.col("_n") > 1).drop("_n"))
-    return (keyed.join(repeated, names, "left_semi")
-            .select(F.lit(table).alias("table"), F.lit("duplicate").alias("rule"), F.lit(column).alias("column"),
-                    "row_key"))
+def _item(rule: str, column: str, space: str, key: Column) -> Column:
+    return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column"), F.lit(space).alias("space"), key.alias("key"))
 
 
-def _row_rules(df: DataFrame, table: str) -> DataFrame | None:
-    """Not-null and domain rules of one table in a single pass: each row
-    yields an array of its violations, which is exploded."""
-    checks = [F.when(F.col(col).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(col).alias("column")))
-              for col in NOT_NULL.get(table, [])]
-    checks += [F.when(F.col(col).isNotNull() & ~F.col(col).isin(values),
-                      F.struct(F.lit("enum").alias("rule"), F.lit(col).alias("column")))
-               for (tab, col), values in DOMAINS.items() if tab == table]
-    if not checks:
-        return None
-    found = F.filter(F.array(*checks), lambda v: v.isNotNull())
-    return (df.select(row_key(table).alias("row_key"), F.explode(found).alias("v"))
-            .select(F.lit(table).alias("table"), F.col("v.rule").alias("rule"), F.col("v.column").alias("column"),
-                    "row_key"))
+def _held_keys(df: DataFrame, table: str) -> DataFrame:
+    """Every unique key that a row of the table holds: (space, key), the space naming table and column."""
+    keys = F.array(*(F.struct(F.lit(f"{table}.{column}").alias("space"), key.alias("key")) for column, key in _unique_keys(table)))
+    return df.select(F.inline(F.filter(keys, lambda item: item["key"].isNotNull())))
+
+
+def _items(df: DataFrame, table: str) -> DataFrame:
+    """What each row breaks by itself (no space), and the keys that have to be unique or to exist."""
+    broken = [F.when(F.col(column).isNull(), _item("not_null", column, "", row_key(table))) for column in NOT_NULL.get(table, [])]
+    broken += [F.when(~F.col(column).isin(values), _item("enum", column, "", row_key(table)))
+               for (of, column), values in DOMAINS.items() if of == table]
+    asked = [F.when(key.isNotNull(), _item("duplicate", column, f"{table}.{column}", key)) for column, key in _unique_keys(table)]
+    asked += [F.when(F.col(column).isNotNull(), _item("reference", column, f"{parent}.{key}", F.col(column).cast("string")))
+              for (of, column), (parent, key) in REFERENCES.items() if of == table]
+    found = F.filter(F.array(*broken, *asked), lambda item: item.isNotNull())
+    return df.select(F.lit(table).alias("table"), row_key(table).alias("row_key"), F.explode(found).alias("item")).select(
+        "table", "row_key", "item.*")
 
 
 def check_constraints(t, tables: list[str] | None = None) -> DataFrame:
     """Every violated rule in the given tables (all operational ones by default)."""
-    parts: list[DataFrame] = []
-    for table in tables or VALIDATED:
-        df = t.get(table)
-        rows = _row_rules(df, table)
-        if rows is not None:
-            parts.append(rows)
-        if table == "team_members":
-            parts.append(_duplicates(df, table, "team_id:employee_id", [F.col("team_id"), F.col("employee_id")]))
-        else:
-            first = schema_of(table).fields[0].name
-            parts.append(_duplicates(df, table, first, [F.col(first)]))
-        for column, key in EXTRA_UNIQUE.get(table, []):
-            parts.append(_duplicates(df, table, column, key()))
-        for (tab, col), (parent, pkey) in REFERENCES.items():
-            if tab != table or parent not in TABLE_DDL:
-                continue
-            keys = t.get(parent).select(F.col(pkey).alias("_ref")).distinct()
-            orphans = df.filter(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_ref"), "left_anti")
-            parts.append(orphans.select(F.lit(table).alias("table"), F.lit("reference").alias("rule"),
-                                        F.lit(col).alias("column"), row_key(table).alias("row_key")))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    checked = tables or VALIDATED
+    parents = [parent for (table, _), (parent, _) in REFERENCES.items() if table in checked]
+    held = reduce(DataFrame.unionByName, (_held_keys(t.get(table), table) for table in dict.fromkeys([*checked, *parents])))
+    counted = held.groupBy("space", "key").agg(F.count("*").alias("holders"))
+    items = reduce(DataFrame.unionByName, (_items(t.get(table), table) for table in checked))
+    wrong = (F.col("space") == "") | F.when(F.col("rule") == "duplicate", F.col("holders") > 1).otherwise(F.col("holders").isNull())
+    return items.join(counted, ["space", "key"], "left").filter(wrong).select("table", "rule", "column", "row_key").distinct()
 
 
 def split_clean(t, violations: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
