@@ -74,3 +74,9 @@ def test_validation_of_odd_snapshot_is_written(spark, data_root, scratch):
     flagged = violations.filter(F.col("table") == "tasks").select("row_key").distinct().count()
     assert bad >= flagged
     assert violations.filter(F.col("rule").isNull()).count() == 0
+
+
+def test_rows_are_joined_with_wrong_keys_only(spark, data_root):
+    found = check_constraints(load_tables(spark, os.path.join(data_root, "odd")))
+    # The keys are counted before, so no row waits in a shuffle for the count of a key that very many rows name.
+    assert "holders" not in found._jdf.queryExecution().optimizedPlan().toString()

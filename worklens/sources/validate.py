@@ -1,9 +1,9 @@
 """Constraint checks over loaded tables: not-null, duplicate keys, domains, references.
 
 Each table is read twice, however many rules it has: once for the keys that it
-holds, which are counted, and once for its rows, each of which lists what it breaks
-by itself and the keys that have to be unique or to exist. One join with the
-counted keys settles all of the latter. The violations of all tables come back as one frame of
+holds and names, which are counted, and once for its rows, each of which lists what it
+breaks by itself and the keys that have to be unique or to exist. One join with the
+few keys that repeat or are missing settles all of the latter. The violations of all tables come back as one frame of
 (table, rule, column, row_key), where row_key is the row's first column as
 text (``team_id:employee_id`` for memberships).
 """
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import address_key
+from worklens.operators.snapshots import run_folder
 from worklens.sources.schemas import DOMAINS, NOT_NULL, REFERENCES, first_column, schema_of
 
 VALIDATED = ["tenants", "users", "subscriptions", "billing_summary", "teams", "team_members", "projects", "tasks",
@@ -47,10 +48,16 @@ def _item(rule: str, column: str, space: str, key: Column) -> Column:
     return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column"), F.lit(space).alias("space"), key.alias("key"))
 
 
-def _held_keys(df: DataFrame, table: str) -> DataFrame:
-    """Every unique key that a row of the table holds: (space, key), the space naming table and column."""
-    keys = F.array(*(F.struct(F.lit(f"{table}.{column}").alias("space"), key.alias("key")) for column, key in _unique_keys(table)))
-    return df.select(F.inline(F.filter(keys, lambda item: item["key"].isNotNull())))
+def _keys(df: DataFrame, table: str, named: bool) -> DataFrame:
+    """Every unique key that a row of the table holds, and those of other rows that it names.
+
+    Returns (space, key, held): the space names table and column, and held is 1 or 0.
+    """
+    keys = [(f"{table}.{column}", key, 1) for column, key in _unique_keys(table)]
+    if named:
+        keys += [(f"{parent}.{key}", F.col(column).cast("string"), 0) for (of, column), (parent, key) in REFERENCES.items() if of == table]
+    items = F.array(*(F.struct(F.lit(space).alias("space"), key.alias("key"), F.lit(held).alias("held")) for space, key, held in keys))
+    return df.select(F.inline(F.filter(items, lambda item: item["key"].isNotNull())))
 
 
 def _items(df: DataFrame, table: str) -> DataFrame:
@@ -70,11 +77,18 @@ def check_constraints(t, tables: list[str] | None = None) -> DataFrame:
     """Every violated rule in the given tables (all operational ones by default)."""
     checked = tables or VALIDATED
     parents = [parent for (table, _), (parent, _) in REFERENCES.items() if table in checked]
-    held = reduce(DataFrame.unionByName, (_held_keys(t.get(table), table) for table in dict.fromkeys([*checked, *parents])))
-    counted = held.groupBy("space", "key").agg(F.count("*").alias("holders"))
+    keys = reduce(DataFrame.unionByName, (_keys(t.get(table), table, table in checked) for table in dict.fromkeys([*checked, *parents])))
+    wrong = (
+        keys.groupBy("space", "key").agg(F.sum("held").alias("holders")).filter("holders != 1")
+        .select(F.when(F.col("holders") > 1, "duplicate").otherwise("reference").alias("rule"), "space", "key", F.lit(True).alias("wrong")))
+    # The wrong keys are written before they are joined. If they are few, the rows need no shuffle; if not,
+    # Spark can split the partition of a key that very many rows name.
+    path = f"{run_folder(t.spark, 'check_constraints')}/wrong_keys"
+    wrong.write.mode("errorifexists").parquet(path)
+    found = t.spark.read.schema(wrong.schema).parquet(path)
     items = reduce(DataFrame.unionByName, (_items(t.get(table), table) for table in checked))
-    wrong = (F.col("space") == "") | F.when(F.col("rule") == "duplicate", F.col("holders") > 1).otherwise(F.col("holders").isNull())
-    return items.join(counted, ["space", "key"], "left").filter(wrong).select("table", "rule", "column", "row_key").distinct()
+    return (items.join(found, ["rule", "space", "key"], "left").filter((F.col("space") == "") | F.col("wrong"))
+            .select("table", "rule", "column", "row_key").distinct())
 
 
 def split_clean(t, violations: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
