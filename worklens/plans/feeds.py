@@ -39,8 +39,8 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, id, type, title, message, is_read
 """
 
 
-def chat_feed(t, k: int = 50, hidden: DataFrame | None = None) -> DataFrame:
-    """Per team member, the first k messages of their team they have not hidden.
+def visible_messages(t, k: int = 50, hidden: DataFrame | None = None) -> DataFrame:
+    """Per team member (``viewer_id``), the first k messages of their team they have not hidden, as stored.
 
     Messages are ordered oldest first (created_at, then message_id). No
     member's first k visible messages can lie beyond the team's first ``k + n``,
@@ -57,12 +57,6 @@ def chat_feed(t, k: int = 50, hidden: DataFrame | None = None) -> DataFrame:
         cut = k + int(hiders.agg(F.max("n")).first()[0] or 0)
     order = [F.col("created_at").asc(), F.col("message_id").asc()]
     candidates = top_k(msgs, ["team_id"], order, cut, rank_col="_team_rank")
-    shown = F.when(F.coalesce(F.col("is_deleted"), F.lit(False)), F.lit(None).cast("string")).otherwise(F.col("message"))
-    parents = msgs.select(F.col("message_id").alias("reply_to_id"),
-                          F.when(F.coalesce(F.col("is_deleted"), F.lit(False)), F.lit(None).cast("string"))
-                          .otherwise(F.col("message")).alias("reply_to_message"),
-                          F.col("sender_id").alias("_parent_sender"))
-    names = t.users.select("user_id", full_name().alias("_name"))
     members = t.team_members.select("team_id", F.col("employee_id").alias("viewer_id"))
     per_viewer = candidates.filter(F.col("_team_rank") <= k).join(members, "team_id")
     if hidden is not None:
@@ -72,13 +66,22 @@ def chat_feed(t, k: int = 50, hidden: DataFrame | None = None) -> DataFrame:
         per_viewer = per_viewer.join(
             hidden.select("message_id", F.col("user_id").alias("viewer_id")).distinct(),
             ["message_id", "viewer_id"], "left_anti")
-    ranked = top_k(per_viewer, ["team_id", "viewer_id"], order, k)
-    return (ranked
+    return top_k(per_viewer, ["team_id", "viewer_id"], order, k)
+
+
+def chat_feed(t, k: int = 50, hidden: DataFrame | None = None) -> DataFrame:
+    """``visible_messages`` with the names of their senders and the messages they reply to."""
+    shown = F.when(F.coalesce(F.col("is_deleted"), F.lit(False)), F.lit(None).cast("string")).otherwise(F.col("message"))
+    names = t.users.select("user_id", full_name().alias("_name"))
+    parents = (t.team_messages.select(F.col("message_id").alias("_parent"), shown.alias("reply_to_message"), F.col("sender_id").alias("_parent_sender"))
+               .join(names.select(F.col("user_id").alias("_parent_sender"), F.col("_name").alias("reply_to_name")), "_parent_sender", "left"))
+    # Most messages reply to none. The second condition adds nothing for replies, but deals the others among
+    # all partitions by their viewers, where a missing id alone would bring them together in one.
+    replied = (F.col("reply_to_id") == F.col("_parent")) & (F.coalesce("reply_to_id", "viewer_id") == F.col("_parent"))
+    return (visible_messages(t, k, hidden)
             .join(names.withColumnRenamed("user_id", "sender_id").withColumnRenamed("_name", "sender_name"),
                   "sender_id", "left")
-            .join(parents, "reply_to_id", "left")
-            .join(names.withColumnRenamed("user_id", "_parent_sender").withColumnRenamed("_name", "reply_to_name"),
-                  "_parent_sender", "left")
+            .join(parents, replied, "left")
             .select("team_id", "viewer_id", "rank", "message_id", "sender_id", "sender_name", shown.alias("message"),
                     "created_at", "reply_to_id", "reply_to_message", "reply_to_name"))
 
