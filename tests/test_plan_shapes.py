@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from worklens.plans import attendance, billing, changes, directory, export, feeds, metrics, reports
+from worklens.plans import attendance, billing, changes, directory, export, feeds, metrics, reports, requests
 from worklens.sources.loader import load_tables
 
 PLANS = {
@@ -75,3 +75,15 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "tasks.parquet" in line]
     assert scans and "PushedFilters: [IsNotNull(priority), EqualTo(priority,high)" in scans[0]
     assert "description" not in scans[0]
+
+
+def test_messages_without_a_reply_are_spread(spark, data_root):
+    t = load_tables(spark, os.path.join(data_root, "sf0.001"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feed = plan_text(feeds.chat_feed(t))
+        receipts = plan_text(requests.mark_messages_read(t, t.team_members.selectExpr("team_id", "employee_id user_id", "current_timestamp() ts")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"hashpartitioning\(reply_to_id#\d+L, coalesce\(reply_to_id#\d+L, viewer_id#\d+L\)", feed)
+    assert "reply_to_id" not in receipts

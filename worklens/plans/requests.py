@@ -27,7 +27,7 @@ from worklens.operators.ids import assign_ids, fresh_id
 from worklens.operators.writes import clear_references, insert_ignore, update_rows
 from worklens.plans.changes import NOTIFICATION_TITLES, notification_message
 from worklens.plans.directory import own_team
-from worklens.plans.feeds import chat_feed
+from worklens.plans.feeds import visible_messages
 
 ROLE_IDS = {"admin": ADMIN, "manager": MANAGER, "employee": EMPLOYEE}
 
@@ -772,7 +772,7 @@ def mark_messages_read(t, opens: DataFrame, reads: DataFrame | None = None, k: i
     chat feed, first k) that someone else sent. One receipt per (message,
     user) with the earliest opening time; stored receipts keep their time.
     """
-    feed = chat_feed(t, k).select("team_id", F.col("viewer_id").alias("user_id"), "message_id", "sender_id")
+    feed = visible_messages(t, k).select("team_id", F.col("viewer_id").alias("user_id"), "message_id", "sender_id")
     new = (opens.select("team_id", "user_id", "ts").join(feed, ["team_id", "user_id"])
            .filter(F.col("sender_id") != F.col("user_id"))
            .groupBy("message_id", "user_id").agg(F.min("ts").alias("read_at")))
