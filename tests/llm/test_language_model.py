@@ -34,6 +34,31 @@ def test_scores(spark, documents, monkeypatch):
     assert sum(x.score for x in held_out) > 0.75 * sum(x.base_score for x in held_out)
 
 
+def test_every_word_follows_from_the_one_before(spark, documents):
+    # Four times as many equally frequent words as the classes hold, and each mostly has the same successor.
+    rng, n = random.Random(1), 4 * language_model.MODEL_WORDS
+    rows = []
+    for i in range(1500):
+        at, words = rng.randrange(n), []
+        for _ in range(60):
+            at = (at * 5 + 3) % n if rng.random() < 0.95 else rng.randrange(n)
+            words.append(f"w{at}")
+        rows.append((i, " ".join(words)))
+    found = language_model.score_texts(documents(rows), F.col("doc_id") % 10 != 0).collect()
+    held_out = [x for x in found if not x.learned]
+    assert sum(x.score for x in held_out) > 0.7 * sum(x.base_score for x in held_out)
+
+
+def test_path_probabilities_sum_to_one():
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    paths = language_model.Paths.to(rng.random(300))
+    before = rng.integers(0, 1 << 62, (2, 1))
+    logs = language_model.path_logs(paths, rng.standard_normal(1 << 12).astype(np.float32), np.arange(300), np.repeat(before, 300, axis=1))
+    assert np.isclose(np.exp(logs).sum(), 1, atol=1e-4)
+
+
 def test_probabilities_sum_to_one():
     import numpy as np
 
